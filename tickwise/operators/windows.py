@@ -182,10 +182,10 @@ def sliding_changelog(records: DataFrame, diff: int = 9, grace: int = 1, how: st
     pairs = sliding_pairs(records, diff)
     whole = Window.partitionBy("key", START)
     upto = whole.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    born = F.greatest(
-        F.min(F.when(F.col("defines"), F.col("seq"))).over(whole),
-        F.min(F.when(F.col("member"), F.col("seq"))).over(whole),
-    )
+    first_def = F.min(F.when(F.col("defines"), F.col("seq"))).over(whole)
+    first_mem = F.min(F.when(F.col("member"), F.col("seq"))).over(whole)
+    # greatest() skips nulls, so a start nobody defines must be ruled out here.
+    born = F.when(first_def.isNotNull() & first_mem.isNotNull(), F.greatest(first_def, first_mem))
     if how == "count":
         value = F.count(F.when(F.col("member"), F.lit(1))).over(upto)
     elif how == "first":

@@ -62,3 +62,53 @@ def timed_records(spark: SparkSession, folder: str, per_key: bool) -> DataFrame:
 def latest_time(records: DataFrame) -> F.Column:
     """Scalar subquery: the largest record time of ``records``."""
     return records.agg(F.max("ts_ms")).scalar()
+
+
+# --- reference SQL ----------------------------------------------------------
+# DuckDB SQL over the dataset tables (registered as views under their names),
+# written from the definitions rather than from the Spark plans: stream time
+# is a plain ordered window, sliding-window membership a range join. The tests
+# compare each query with its SQL on the small datasets.
+
+# One row per log offset of the input topic, decoded.
+DECODED_TOPIC_CTE = """
+raw AS (
+    SELECT log_offset, any_value(key) AS key, any_value(value) AS value,
+           any_value(record_ts) AS record_ts
+    FROM topic_records GROUP BY log_offset
+),
+dec AS (
+    SELECT log_offset AS seq,
+           try(decode(key)) AS key,
+           key IS NULL OR try(decode(key)) IS NOT NULL AS key_ok,
+           CAST(floor(epoch_us(record_ts) / 1000) AS BIGINT) AS ts_ms,
+           CASE WHEN octet_length(value) = 8 THEN CAST(
+               CASE WHEN CAST('0x' || hex(value) AS UBIGINT) >= 9223372036854775808
+                    THEN CAST(CAST('0x' || hex(value) AS UBIGINT) AS HUGEINT) - 18446744073709551616
+                    ELSE CAST(CAST('0x' || hex(value) AS UBIGINT) AS HUGEINT) END AS BIGINT)
+           END AS value,
+           CAST(octet_length(value) AS INTEGER) AS value_bytes
+    FROM raw
+)"""
+
+# Usable records: all keys (window topologies) or keyed ones only.
+USABLE_CTE = """
+acc AS (SELECT seq, key, ts_ms, value FROM dec WHERE value IS NOT NULL AND ts_ms >= 0)"""
+USABLE_KEYED_CTE = """
+acc AS (SELECT seq, key, ts_ms, value FROM dec
+        WHERE value IS NOT NULL AND ts_ms >= 0 AND key IS NOT NULL)"""
+
+# Stream time: largest record time among usable records up to each seq.
+STREAM_TIME_CTE = """
+st AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS stream_time_ms FROM acc)"""
+
+# First-write-wins state: first usable keyed record of each key.
+KEPT_CTE = """
+kept AS (SELECT key, min(seq) AS seq, arg_min(ts_ms, seq) AS ts_ms, arg_min(value, seq) AS value
+         FROM acc GROUP BY key)"""
+
+
+def with_ctes(*ctes: str, body: str) -> str:
+    """One DuckDB query from CTE bodies and a final SELECT."""
+    return "WITH " + ",".join(ctes) + "\n" + body

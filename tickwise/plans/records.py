@@ -15,6 +15,10 @@ from tickwise.operators.records import (
     wire_split,
 )
 from tickwise.plans.common import (
+    DECODED_TOPIC_CTE,
+    KEPT_CTE,
+    USABLE_KEYED_CTE,
+    with_ctes,
     BACKLOG_FIRST_MS,
     BACKLOG_STEP_MS,
     DUE_AS_OF_MS,
@@ -129,7 +133,8 @@ def release_lag(spark: SparkSession, folder: str, until: int = UNTIL_MS) -> Data
         "value",
         "ts_ms",
         "tick_ms",
-        (F.col("tick_ms") - F.col("value")).alias("lag_ms"),
+        # Null where the difference leaves 64 bits (due times near the minimum).
+        F.try_subtract("tick_ms", "value").alias("lag_ms"),
         (F.col("value") < F.col("ts_ms")).alias("overdue"),
     )
 
@@ -148,3 +153,90 @@ def release_backlog(
 
 def due_filter(spark: SparkSession, folder: str, as_of: int = DUE_AS_OF_MS) -> DataFrame:
     return R.due_filter(kept_records(spark, folder), as_of)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+_D = DECODED_TOPIC_CTE
+_RENDER = "'%a %b %d %H:%M:%S UTC %Y'"
+
+RECORD_SCAN_SQL = with_ctes(_D, body="SELECT seq, key, ts_ms, value, value_bytes FROM dec")
+
+REKEY_SQL = with_ctes(_D, body="SELECT seq, '1' AS key, ts_ms, value FROM dec")
+
+REJECTED_RECORDS_SQL = with_ctes(_D, body="""
+SELECT * FROM (
+    SELECT seq,
+           CASE WHEN value_bytes IS NULL THEN 'null_value'
+                WHEN value_bytes <> 8 THEN 'bad_length'
+                WHEN ts_ms < 0 THEN 'bad_time'
+                WHEN key IS NULL THEN 'null_key' END AS reason,
+           value_bytes
+    FROM dec) WHERE reason IS NOT NULL""")
+
+WIRE_INGEST_SQL = with_ctes(_D, body="""
+SELECT seq, key, ts_ms, value FROM dec
+WHERE value IS NOT NULL AND key_ok AND ts_ms >= 0""")
+
+WIRE_EXPORT_SQL = with_ctes(_D, body="""
+SELECT d.seq, r.key, r.value, make_timestamp(d.ts_ms * 1000) AS record_ts
+FROM dec d JOIN raw r ON r.log_offset = d.seq
+WHERE d.value IS NOT NULL AND d.key_ok AND d.ts_ms >= 0""")
+
+FIRST_REDUCE_SQL = with_ctes(_D, body="""
+SELECT key, min(seq) AS seq, arg_min(value, seq) AS value
+FROM dec WHERE value IS NOT NULL GROUP BY key""")
+
+COUNT_RECORDS_SQL = with_ctes(_D, body="""
+SELECT key, count(*) AS records FROM dec WHERE value IS NOT NULL GROUP BY key""")
+
+FIRST_PER_KEY_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="SELECT seq, key, ts_ms, value FROM kept")
+
+SHADOWED_RECORDS_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT a.seq, a.key, a.ts_ms, a.value, k.seq AS kept_seq, k.value AS kept_value,
+       a.value = k.value AS same_value
+FROM acc a JOIN kept k ON a.key = k.key WHERE a.seq <> k.seq""")
+
+KEY_COLLISIONS_SQL = with_ctes(_D, USABLE_KEYED_CTE, body="""
+SELECT key, count(*) AS records, count(DISTINCT value) AS distinct_values,
+       arg_min(value, seq) AS kept_value, count(DISTINCT value) - 1 AS lost_values
+FROM acc GROUP BY key HAVING count(DISTINCT value) >= 2""")
+
+RENDER_TIME_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body=f"""
+SELECT key, value,
+       CASE WHEN value BETWEEN -62135596800000 AND 253402300799999
+            THEN strftime(make_timestamp(value * 1000), {_RENDER}) END AS value_text
+FROM kept""")
+
+RELEASE_DUE_ONCE_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT key, value, ((greatest(ts_ms, value) + 999) // 1000) * 1000 AS tick_ms
+FROM kept WHERE greatest(ts_ms, value) <= 1774828800000""")
+
+RELEASE_DUE_REPEAT_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT k.key, k.value, t.tick_ms
+FROM kept k JOIN (SELECT range AS tick_ms FROM range(1774828795000, 1774828800001, 1000)) t
+  ON greatest(k.ts_ms, k.value) <= t.tick_ms""")
+
+RELEASE_AUDIT_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT k.key, k.value, t.tick_ms,
+       CASE WHEN k.value <= t.tick_ms THEN 'accepted' ELSE 'skipped' END AS decision
+FROM kept k JOIN (SELECT range AS tick_ms FROM range(1774828795000, 1774828800001, 1000)) t
+  ON k.ts_ms <= t.tick_ms""")
+
+RELEASE_LAG_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT key, value, ts_ms, tick_ms,
+       CASE WHEN CAST(tick_ms AS HUGEINT) - value <= 9223372036854775807 THEN tick_ms - value END AS lag_ms,
+       value < ts_ms AS overdue FROM (
+    SELECT key, value, ts_ms, ((greatest(ts_ms, value) + 999) // 1000) * 1000 AS tick_ms
+    FROM kept WHERE greatest(ts_ms, value) <= 1774828800000)""")
+
+RELEASE_BACKLOG_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT t.tick_ms,
+       count(k.key) AS stored,
+       count(k.key) FILTER (WHERE k.value <= t.tick_ms) AS due,
+       count(k.key) FILTER (WHERE k.value > t.tick_ms) AS waiting
+FROM (SELECT range AS tick_ms FROM range(1772409600000, 1774828800001, 3600000)) t
+LEFT JOIN kept k ON k.ts_ms <= t.tick_ms
+GROUP BY t.tick_ms""")
+
+DUE_FILTER_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
+SELECT key, value, CAST(1773014400000 AS BIGINT) AS tick_ms FROM kept WHERE value <= 1773014400000""")
