@@ -16,7 +16,7 @@ in the JVM next to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import TIMESTAMP_LIMIT_MS, is_utf8, ms_to_timestamp
@@ -44,33 +44,39 @@ def _field_type(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
 
-def parse_event_payload(payload: Column | str) -> Column:
-    """Struct ``(name, date_time, number, reason)`` for a binary payload.
+def parse_event_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``name``, ``date_time``, ``number`` and ``reason`` for a binary payload.
 
     ``reason`` is null for accepted payloads; fields are null for rejected ones
-    and for null events.
+    and for null events. The payload is parsed once into a VARIANT column and
+    the checks read that column, so long payloads are not parsed repeatedly.
     """
-    raw = F.col(payload) if isinstance(payload, str) else payload
-    text = raw.cast("string")
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    v = F.try_parse_json(text)
-    is_null_event = raw.isNull() | (trimmed == "null")
-    is_object = (
-        v.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.schema_of_variant(v).startswith("OBJECT")
+    raw = F.col(payload)
+    parsed = df.withColumn("_text", raw.cast("string")).withColumn("_v", F.try_parse_json("_text"))
+    v = F.col("_v")
+    typed = parsed.select(
+        "*",
+        _field_type(v, "name").alias("_name_t"),
+        _field_type(v, "dateTime").alias("_dt_t"),
+        _field_type(v, "number").alias("_n_t"),
+        F.try_variant_get(v, "$.dateTime", "bigint").alias("_dt_long"),
+        F.try_variant_get(v, "$.dateTime", "string").alias("_dt_text"),
+        F.try_variant_get(v, "$.number", "bigint").alias("_n_num"),
+        F.try_variant_get(v, "$.number", "string").alias("_n_text"),
     )
+    text, trimmed = F.col("_text"), F.btrim(F.col("_text"), F.lit(_JSON_SPACE))
+    is_null_event = raw.isNull() | (trimmed == "null")
+    # Parsed text that starts with "{" is an object; the closing brace rules
+    # out text after it that the VARIANT parser would ignore.
+    is_object = v.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
     unknown = F.size(
         F.array_except(F.json_object_keys(text), F.array(*[F.lit(f) for f in JSON_FIELDS]))
     ) > 0
 
-    name_t = _field_type(v, "name")
+    name_t = F.col("_name_t")
     name_ok = name_t.isNull() | name_t.isin("VOID", "STRING")
 
-    dt_t = _field_type(v, "dateTime")
-    dt_long = F.try_variant_get(v, "$.dateTime", "bigint")
-    dt_text = F.try_variant_get(v, "$.dateTime", "string")
+    dt_t, dt_long, dt_text = F.col("_dt_t"), F.col("_dt_long"), F.col("_dt_text")
     dt_iso = F.when(dt_text.rlike(_ISO_INSTANT), F.try_to_timestamp(dt_text))
     dt_ok = (
         dt_t.isNull()
@@ -78,19 +84,13 @@ def parse_event_payload(payload: Column | str) -> Column:
         | (dt_t.rlike(_INTEGRAL) & dt_long.between(-TIMESTAMP_LIMIT_MS, TIMESTAMP_LIMIT_MS))
         | ((dt_t == "STRING") & dt_iso.isNotNull())
     )
-    date_time = (
-        F.when(dt_t.rlike(_INTEGRAL), ms_to_timestamp(dt_long))
-        .when(dt_t == "STRING", dt_iso)
-    )
+    date_time = F.when(dt_t.rlike(_INTEGRAL), ms_to_timestamp(dt_long)).when(dt_t == "STRING", dt_iso)
 
-    n_t = _field_type(v, "number")
-    n_num = F.try_variant_get(v, "$.number", "bigint")
-    n_text = F.try_variant_get(v, "$.number", "string")
-    n_from_text = F.when(n_text.rlike(_INT_TEXT), n_text.try_cast("bigint"))
+    n_t, n_text = F.col("_n_t"), F.col("_n_text")
     n_long = (
         F.when(n_t.isNull() | (n_t == "VOID"), F.lit(0).cast("long"))
-        .when(n_t.rlike(_INTEGRAL) | n_t.rlike(_FRACTIONAL), n_num)
-        .when(n_t == "STRING", n_from_text)
+        .when(n_t.rlike(_INTEGRAL) | n_t.rlike(_FRACTIONAL), F.col("_n_num"))
+        .when((n_t == "STRING") & n_text.rlike(_INT_TEXT), n_text.try_cast("bigint"))
     )
     n_ok = n_long.between(_INT_MIN, _INT_MAX)
 
@@ -101,10 +101,12 @@ def parse_event_payload(payload: Column | str) -> Column:
         .when(_sure(unknown), F.lit("unknown_field"))
         .when(~(_sure(name_ok) & _sure(dt_ok) & _sure(n_ok)), F.lit("bad_type"))
     )
-    accepted = reason.isNull() & ~is_null_event
-    return F.struct(
+    checked = typed.withColumn("reason", reason)
+    accepted = F.col("reason").isNull() & ~is_null_event
+    helpers = ["_text", "_v", "_name_t", "_dt_t", "_n_t", "_dt_long", "_dt_text", "_n_num", "_n_text"]
+    return checked.select(
+        "*",
         F.when(accepted, F.try_variant_get(v, "$.name", "string")).alias("name"),
         F.when(accepted, date_time).alias("date_time"),
         F.when(accepted, n_long.cast("int")).alias("number"),
-        reason.alias("reason"),
-    )
+    ).drop(*helpers)

@@ -13,10 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import be_bytes, epoch_ms, ms_to_timestamp
-from tickwise.functions.json_event import (
-    EVENT_FIELDS,
-    parse_event_payload,
-)
+from tickwise.functions.json_event import EVENT_FIELDS, parse_event_payloads
 
 DUE_DELAY_MS = 60_000
 
@@ -79,16 +76,15 @@ def json_split(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     date_time, number`` (a null payload or JSON ``null`` gives a null event);
     rejected rows are ``log_offset, reason, payload_bytes``.
     """
-    parsed = (
-        payloads.dropDuplicates(["log_offset"])
-        .select("log_offset", "record_ts", "payload", parse_event_payload("payload").alias("_e"))
+    # Copies of an offset are equal, so parsing before the de-duplicating
+    # shuffle gives the same result and keeps the parse in the scan tasks.
+    parsed = parse_event_payloads(payloads.select("log_offset", "record_ts", "payload")).dropDuplicates(
+        ["log_offset"]
     )
-    good = parsed.where(F.col("_e.reason").isNull()).select(
-        "log_offset", "record_ts", *[F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS]
-    )
-    bad = parsed.where(F.col("_e.reason").isNotNull()).select(
+    good = parsed.where(F.col("reason").isNull()).select("log_offset", "record_ts", *EVENT_FIELDS)
+    bad = parsed.where(F.col("reason").isNotNull()).select(
         "log_offset",
-        F.col("_e.reason").alias("reason"),
+        "reason",
         F.octet_length("payload").cast("int").alias("payload_bytes"),
     )
     return good, bad
