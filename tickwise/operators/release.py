@@ -32,13 +32,11 @@ def first_per_key(records: DataFrame) -> DataFrame:
     A plain aggregate: map-side partial aggregation collapses a hot key to one
     row per task before the shuffle.
     """
-    first = F.min(F.struct("seq", "ts_ms", "value")).alias("_first")
-    return records.groupBy("key").agg(first).select(
-        F.col("_first.seq").alias("seq"),
-        "key",
-        F.col("_first.ts_ms").alias("ts_ms"),
-        F.col("_first.value").alias("value"),
-    )
+    return records.groupBy("key").agg(
+        F.min("seq").alias("seq"),
+        F.min_by("ts_ms", "seq").alias("ts_ms"),
+        F.min_by("value", "seq").alias("value"),
+    ).select("seq", "key", "ts_ms", "value")
 
 
 def shadowed_records(records: DataFrame, kept: DataFrame | None = None) -> DataFrame:

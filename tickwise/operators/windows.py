@@ -138,25 +138,43 @@ def _limit(diff: int, grace: int) -> Column:
 
 
 def sliding_aggregate(records: DataFrame, diff: int = 9, grace: int = 1) -> DataFrame:
-    """Final ``first`` and ``count`` of every live sliding window."""
+    """Final ``first`` and ``count`` of every live sliding window.
+
+    Stream time never decreases with ``seq``, so the stream time at the first
+    defining record is the smallest among defining records (likewise for
+    members). All aggregates are therefore plain ``min``/``count``/``min_by``
+    over primitive columns, which Spark runs as a hash aggregate with a
+    map-side partial step.
+    """
     pairs = sliding_pairs(records, diff)
     limit = _limit(diff, grace)
     counted = F.col("member") & (F.col(ST) < limit)
-    agg = pairs.groupBy("key", START).agg(
-        F.min(F.when(F.col("defines"), F.struct("seq", ST))).alias("_def"),
-        F.min(F.when(F.col("member"), F.struct("seq", ST))).alias("_mem"),
-        F.count(F.when(counted, F.lit(1))).alias("count"),
-        F.min(F.when(counted, F.struct("seq", "value"))).alias("_first"),
+    agg = pairs.groupBy("key", START).agg(*sliding_partials(counted))
+    return _with_end(agg.where(sliding_live(limit)), diff).select(
+        "key", START, END, F.col("first_value").alias("first"), F.col("cnt").alias("count")
     )
-    born_st = F.greatest(F.col("_def")[ST], F.col("_mem")[ST])
-    live = (
-        F.col("_def").isNotNull()
-        & F.col("_mem").isNotNull()
-        & (born_st < limit)
-        & (F.col("count") > 0)
-    )
-    return _with_end(agg.where(live), diff).select(
-        "key", START, END, F.col("_first")["value"].alias("first"), "count"
+
+
+def sliding_partials(counted: Column) -> list[Column]:
+    """Mergeable per-window aggregates of sliding-window candidate rows."""
+    return [
+        F.min(F.when(F.col("defines"), F.col("seq"))).alias("def_seq"),
+        F.min(F.when(F.col("defines"), F.col(ST))).alias("def_st"),
+        F.min(F.when(F.col("member"), F.col("seq"))).alias("mem_seq"),
+        F.min(F.when(F.col("member"), F.col(ST))).alias("mem_st"),
+        F.count(F.when(counted, F.lit(1))).alias("cnt"),
+        F.min_by("value", F.when(counted, F.col("seq"))).alias("first_value"),
+        F.min(F.when(counted, F.col("seq"))).alias("first_seq"),
+    ]
+
+
+def sliding_live(limit: Column) -> Column:
+    """A window exists once defined and joined, and is open at its birth."""
+    return (
+        F.col("def_seq").isNotNull()
+        & F.col("mem_seq").isNotNull()
+        & (F.greatest(F.col("def_st"), F.col("mem_st")) < limit)
+        & (F.col("cnt") > 0)
     )
 
 

@@ -71,8 +71,7 @@ def wire_export(spark: SparkSession, folder: str) -> DataFrame:
 def first_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """First value by arrival per key over the whole topic; keyless is a group."""
     decoded = scan(read_topic_records(spark, folder)).where(F.col("value").isNotNull())
-    first = F.min(F.struct("seq", "value")).alias("_f")
-    return decoded.groupBy("key").agg(first).select("key", F.col("_f.seq").alias("seq"), F.col("_f.value").alias("value"))
+    return decoded.groupBy("key").agg(F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"))
 
 
 def count_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,7 +124,9 @@ def sliding_first_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative sum of all sliding-count updates in changelog order."""
-    changes = window_changelog(spark, folder).select("seq", W.START, W.END, "value")
+    # The prefix sum reads the changelog three times (block sizes, block
+    # sums, final pass); a reliable checkpoint computes it once.
+    changes = window_changelog(spark, folder).select("seq", W.START, W.END, "value").checkpoint()
     return with_running_sum(changes, "value", ["seq", W.START]).select(
         "seq", W.START, W.END, "value", "running_total"
     )

@@ -72,10 +72,16 @@ class FirstWinsJob:
         spark = batch.sparkSession
         usable, rejected = self.prepare(batch)
         self.store.write(rejected, "quarantine", batch_id)
-
-        first = F.min(F.struct("seq", *self.columns)).alias("_f")
-        firsts = usable.groupBy("key").agg(first).select(
-            "key", F.col("_f.seq").alias("seq"), *[F.col(f"_f.{c}").alias(c) for c in self.columns]
+        # Several actions read the batch; keep its usable rows for them.
+        usable = usable.persist()
+        try:
+            self._process(spark, usable, batch_id)
+        finally:
+            usable.unpersist()
+
+    def _process(self, spark, usable: DataFrame, batch_id: int) -> None:
+        firsts = usable.groupBy("key").agg(
+            F.min("seq").alias("seq"), *[F.min_by(c, "seq").alias(c) for c in self.columns]
         )
         stored = self.store.read(spark, "state", self.state_schema, before=batch_id)
         fresh = firsts.join(stored.select("key"), "key", "left_anti")

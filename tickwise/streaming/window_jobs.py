@@ -25,9 +25,8 @@ from tickwise.operators.records import accepted_records, decode_records, reject_
 from tickwise.streaming.microbatch import BatchStore
 
 STATE_SCHEMA = (
-    "key string, window_start_ms bigint, first struct<seq:bigint,value:bigint>, cnt bigint, "
-    "def struct<seq:bigint,stream_time_ms:bigint>, mem struct<seq:bigint,stream_time_ms:bigint>, "
-    "touched boolean"
+    "key string, window_start_ms bigint, def_seq bigint, def_st bigint, mem_seq bigint, mem_st bigint, "
+    "cnt bigint, first_value bigint, first_seq bigint, touched boolean"
 )
 UPDATE_SCHEMA = "key string, window_start_ms bigint, window_end_ms bigint, value bigint"
 
@@ -76,35 +75,30 @@ class WindowJob:
     def _partials(self, timed: DataFrame) -> DataFrame:
         if self.kind == "sliding":
             pairs = W.sliding_pairs(timed, self.size)
-            counted = F.col("member") & (F.col(W.ST) < F.col(W.START) + F.lit(self.size + self.grace))
-            return pairs.groupBy("key", W.START).agg(
-                F.min(F.when(counted, F.struct("seq", "value"))).alias("first"),
-                F.count(F.when(counted, F.lit(1))).alias("cnt"),
-                F.min(F.when(F.col("defines"), F.struct("seq", W.ST))).alias("def"),
-                F.min(F.when(F.col("member"), F.struct("seq", W.ST))).alias("mem"),
-            )
+            counted = F.col("member") & (F.col(W.ST) < self._limit())
+            return pairs.groupBy("key", W.START).agg(*W.sliding_partials(counted))
         if self.kind == "tumbling":
             members = W.tumbling_members(timed, self.size, self.grace)
         else:
             members = W.hopping_members(timed, self.size, self.advance, self.grace)
-        nothing = F.lit(None).cast("struct<seq:bigint,stream_time_ms:bigint>")
+        nothing = F.lit(None).cast("long")
         return members.groupBy("key", W.START).agg(
-            F.min(F.struct("seq", "value")).alias("first"),
+            nothing.alias("def_seq"),
+            nothing.alias("def_st"),
+            nothing.alias("mem_seq"),
+            nothing.alias("mem_st"),
             F.count(F.lit(1)).alias("cnt"),
-            nothing.alias("def"),
-            nothing.alias("mem"),
-        ).select("key", W.START, "first", "cnt", F.col("def"), F.col("mem"))
+            F.min_by("value", "seq").alias("first_value"),
+            F.min("seq").alias("first_seq"),
+        )
+
+    def _limit(self) -> F.Column:
+        return F.col(W.START) + F.lit(self.size + self.grace).cast("long")
 
     def _live(self) -> F.Column:
         if self.kind != "sliding":
             return F.col("cnt") > 0
-        born_st = F.greatest(F.col("def")[W.ST], F.col("mem")[W.ST])
-        return (
-            F.col("def").isNotNull()
-            & F.col("mem").isNotNull()
-            & (born_st < F.col(W.START) + F.lit(self.size + self.grace))
-            & (F.col("cnt") > 0)
-        )
+        return W.sliding_live(self._limit())
 
     # -- one micro-batch ----------------------------------------------------------
 
@@ -115,7 +109,14 @@ class WindowJob:
         usable = accepted_records(decoded, keyed=self.per_key).select("seq", "key", "ts_ms", "value")
         if not self.per_key:
             usable = rekey(usable)
-
+        # Several actions read the batch; keep its decoded rows for them.
+        usable = usable.persist()
+        try:
+            self._process(spark, usable, batch_id)
+        finally:
+            usable.unpersist()
+
+    def _process(self, spark, usable: DataFrame, batch_id: int) -> None:
         progress = self.store.last_progress(spark, batch_id)
         st_prev = progress["stream_time_ms"] if progress else None
         total_prev = (progress["total"] or 0) if progress else 0
@@ -138,10 +139,13 @@ class WindowJob:
             .unionByName(partials.withColumn("touched", F.lit(True)))
             .groupBy("key", W.START)
             .agg(
-                F.min("first").alias("first"),
+                F.min("def_seq").alias("def_seq"),
+                F.min("def_st").alias("def_st"),
+                F.min("mem_seq").alias("mem_seq"),
+                F.min("mem_st").alias("mem_st"),
                 F.sum("cnt").cast("long").alias("cnt"),
-                F.min("def").alias("def"),
-                F.min("mem").alias("mem"),
+                F.min_by("first_value", "first_seq").alias("first_value"),
+                F.min("first_seq").alias("first_seq"),
                 F.max("touched").alias("touched"),
             )
         )
@@ -156,7 +160,7 @@ class WindowJob:
         self.store.write(keep, "state", batch_id)
 
         current = self.store.read_one(spark, "state", STATE_SCHEMA, batch_id)
-        value = F.col("first.value") if self.measure == "first" else F.col("cnt")
+        value = F.col("first_value") if self.measure == "first" else F.col("cnt")
         updates = current.where(F.col("touched") & self._live()).select(
             "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), value.alias("value")
         )
