@@ -74,22 +74,21 @@ def with_stream_time(
 ) -> DataFrame:
     """Add ``out`` = largest ``ts`` over rows with ``seq`` up to this row's.
 
-    Rows with equal ``seq`` are copies of one record; one copy is kept. The
-    input should hold only the records that advance stream time.
+    Rows with equal ``seq`` are copies of one record; one copy is kept. Copies
+    are dropped by an aggregate that combines them map-side, so even a record
+    replayed into a large share of the input never reaches one task whole.
+    The input should hold only the records that advance stream time.
     """
     blocks = blocks or plan_blocks(records, seq)
     if blocks is None:
         return records.withColumn(out, F.lit(None).cast("long"))
-    tagged = records.withColumn("_blk", blocks.index(F.col(seq)))
-    carry = _carry(tagged, ts, "max")
-    w = Window.partitionBy("_blk").orderBy(seq)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = records.dropDuplicates([seq]).withColumn("_blk", blocks.index(F.col(seq)))
+    carry = _carry(records.withColumn("_blk", blocks.index(F.col(seq))), ts, "max")
+    upto = Window.partitionBy("_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         tagged.join(F.broadcast(carry), "_blk", "left")
-        .withColumn("_prev", F.lag(seq).over(w))
         .withColumn(out, F.greatest(F.max(ts).over(upto), F.col("_carry")))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(seq)))
-        .drop("_blk", "_carry", "_prev")
+        .drop("_blk", "_carry")
     )
 
 
@@ -121,3 +120,35 @@ def with_running_sum(
         .withColumn(out, (F.sum(value).over(upto) + F.coalesce("_carry", F.lit(0))).cast("long"))
         .drop("_blk", "_carry")
     )
+
+
+def with_grouped_running_count(
+    df: DataFrame,
+    by: list[str],
+    flag: Column,
+    blocks: Blocks,
+    out: str,
+    seq: str = "seq",
+) -> DataFrame:
+    """Add ``out`` = rows with ``flag`` among this row and earlier ones of its group.
+
+    Rows of a group ``by`` are ordered by ``seq``. As for stream time, the
+    count runs in two levels (arrival blocks within the group, then rows
+    within a block), so one very large group is spread over its blocks
+    instead of landing in a single task.
+    """
+    tagged = df.withColumn("_blk", blocks.index(F.col(seq))).withColumn(
+        "_one", F.when(flag, F.lit(1)).otherwise(F.lit(0))
+    )
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        tagged.groupBy(*by, "_blk")
+        .agg(F.sum("_one").alias("_n"))
+        .select(*by, "_blk", F.sum("_n").over(before).alias("_carry"))
+    )
+    upto = Window.partitionBy(*by, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        tagged.join(carry, [*by, "_blk"])
+        .withColumn(out, (F.sum("_one").over(upto) + F.coalesce("_carry", F.lit(0))).cast("long"))
+        .drop("_blk", "_one", "_carry")
+    )

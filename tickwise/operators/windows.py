@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import floor_to
+from tickwise.operators.ordered import Blocks, plan_blocks, with_grouped_running_count
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -92,9 +93,16 @@ def count_per_window(members: DataFrame, size: int) -> DataFrame:
 
 
 def first_changelog(members: DataFrame, size: int) -> DataFrame:
-    """One update per member: the window's first value by arrival so far."""
-    w = Window.partitionBy("key", START).orderBy("seq")
-    out = members.withColumn("_first", F.first("value").over(w))
+    """One update per member: the window's first value by arrival so far.
+
+    The earliest member arrives before every other member, so every update
+    of a window carries the window's first value. That value comes from a
+    hash aggregate joined back to the members, which adaptive execution can
+    split when one window is hot, rather than from a window function that
+    would put the whole window in one task.
+    """
+    firsts = members.groupBy("key", START).agg(F.min_by("value", "seq").alias("_first"))
+    out = members.select("seq", "key", START).join(firsts, ["key", START])
     return _with_end(out, size).select("seq", "key", START, END, F.col("_first").alias("value"))
 
 
@@ -190,36 +198,43 @@ def sliding_count(records: DataFrame, diff: int = 9, grace: int = 1) -> DataFram
     )
 
 
-def sliding_changelog(records: DataFrame, diff: int = 9, grace: int = 1, how: str = "count") -> DataFrame:
+def sliding_changelog(
+    records: DataFrame, diff: int = 9, grace: int = 1, how: str = "count", blocks: Blocks | None = None
+) -> DataFrame:
     """Every update of every sliding window, unmerged.
 
     A window updates at its birth and at each later member's arrival while
     stream time allows; ``how`` is ``count`` (members so far) or ``first``
-    (value of the earliest member so far).
+    (value of the earliest member so far, which is the window's earliest
+    member at every update, since that member arrives no later than birth).
+    Birth comes from a hash aggregate joined back to the candidate rows, and
+    member counts from a two-level running count, so a hot window is split
+    over tasks.
     """
+    if how not in ("count", "first"):
+        raise ValueError(f"unknown measure {how!r}")
     pairs = sliding_pairs(records, diff)
-    whole = Window.partitionBy("key", START)
-    upto = whole.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_def = F.min(F.when(F.col("defines"), F.col("seq"))).over(whole)
-    first_mem = F.min(F.when(F.col("member"), F.col("seq"))).over(whole)
-    # greatest() skips nulls, so a start nobody defines must be ruled out here.
-    born = F.when(first_def.isNotNull() & first_mem.isNotNull(), F.greatest(first_def, first_mem))
+    windows = (
+        pairs.groupBy("key", START)
+        .agg(
+            F.min(F.when(F.col("defines"), F.col("seq"))).alias("_def"),
+            F.min(F.when(F.col("member"), F.col("seq"))).alias("_mem"),
+            F.min_by("value", F.when(F.col("member"), F.col("seq"))).alias("_first"),
+        )
+        .where(F.col("_def").isNotNull() & F.col("_mem").isNotNull())
+        .select("key", START, F.greatest("_def", "_mem").alias("_born"), "_first")
+    )
+    rows = pairs.join(windows, ["key", START])
     if how == "count":
-        value = F.count(F.when(F.col("member"), F.lit(1))).over(upto)
-    elif how == "first":
-        value = F.first(F.when(F.col("member"), F.col("value")), ignorenulls=True).over(upto)
+        blocks = blocks or plan_blocks(records)
+        rows = with_grouped_running_count(rows, ["key", START], F.col("member"), blocks, "_value")
     else:
-        raise ValueError(f"unknown measure {how!r}")
-    out = (
-        pairs.withColumn("_born", born)
-        .withColumn("_value", value)
-        .where(
-            F.col("_born").isNotNull()
-            & ((F.col("seq") == F.col("_born")) | (F.col("member") & (F.col("seq") > F.col("_born"))))
-            & (F.col(ST) < _limit(diff, grace))
-        )
+        rows = rows.withColumn("_value", F.col("_first"))
+    updates = rows.where(
+        ((F.col("seq") == F.col("_born")) | (F.col("member") & (F.col("seq") > F.col("_born"))))
+        & (F.col(ST) < _limit(diff, grace))
     )
-    return _with_end(out, diff).select("seq", "key", START, END, F.col("_value").cast("long").alias("value"))
+    return _with_end(updates, diff).select("seq", "key", START, END, F.col("_value").cast("long").alias("value"))
 
 
 def retained(windows: DataFrame, as_of: Column, retention: int = 300_000) -> DataFrame:
