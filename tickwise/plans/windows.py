@@ -29,6 +29,7 @@ from tickwise.plans.common import (
     keyed_records,
     latest_time,
     timed_records,
+    timed_records_and_blocks,
     topic,
 )
 from tickwise.functions.codecs import floor_to
@@ -115,7 +116,8 @@ def hopping_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of the sliding-window counts, unmerged."""
-    return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, "count")
+    timed, blocks = timed_records_and_blocks(spark, folder, False)
+    return W.sliding_changelog(timed, SLIDING_DIFF_MS, GRACE_MS, "count", blocks)
 
 
 def sliding_first_changelog(spark: SparkSession, folder: str) -> DataFrame:

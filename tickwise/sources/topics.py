@@ -35,16 +35,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Column whose hash spreads each table's rows (its first, always present column).
+SPREAD_BY = {
+    "topic_records": "log_offset",
+    "event_payloads": "log_offset",
+    "sink_records": "log_offset",
+    "event_models": "event_id",
+}
+
+
+def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as a few unsplittable files would otherwise run every step
     before the first shuffle in a few tasks. Large tables split into many
     partitions and pass through unchanged, so this adds no shuffle at scale.
+    Hashing on ``by`` keeps the split deterministic without sorting rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, by) if by else df.repartition(cores)
     return df
 
 
@@ -53,7 +63,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return spread(reader.parquet(table_path(folder, name)))
+    return spread(reader.parquet(table_path(folder, name)), SPREAD_BY.get(name))
 
 
 def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
