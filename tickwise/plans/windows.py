@@ -33,6 +33,7 @@ from tickwise.plans.common import (
     topic,
 )
 from tickwise.functions.codecs import floor_to
+from tickwise.sources.sinks import ensure_checkpoint_dir
 
 
 def tumbling_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +129,7 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative sum of all sliding-count updates in changelog order."""
     # The prefix sum reads the changelog three times (block sizes, block
     # sums, final pass); a reliable checkpoint computes it once.
+    ensure_checkpoint_dir(spark)
     changes = window_changelog(spark, folder).select("seq", W.START, W.END, "value").checkpoint()
     return with_running_sum(changes, "value", ["seq", W.START]).select(
         "seq", W.START, W.END, "value", "running_total"

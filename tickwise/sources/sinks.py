@@ -5,12 +5,13 @@ replaces that batch's partition only (dynamic partition overwrite), so a
 batch written again after a failure or restart leaves each row once.
 
 Job folders live under the session's ``spark.checkpoint.dir``, the shared
-folder a cluster names for checkpoints; nothing is written to a machine-local
-temporary folder.
+folder a cluster names for checkpoints. Only a single-machine session without
+that setting falls back to a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,26 @@ BATCH = "batch_id"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    A session on one machine (a ``local`` master) without one gets a fresh
+    folder of its own; on a cluster the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="tickwise-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable ``DataFrame.checkpoint()`` at the work root if unset."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/lineage")
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/tickwise/{job}/{uuid.uuid4().hex}"
