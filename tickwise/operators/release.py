@@ -8,7 +8,7 @@ tick once its record time has been reached, so it is due on tick ``t`` when
 ``max(ts_ms, value) <= t``.
 
 Modes: ``once`` emits a record on its first due tick only; ``repeat`` emits it
-again on every later tick, as the original service does. Batch calls bound the
+again on every later tick, never forgetting a released record. Batch calls bound the
 tick range, because ``repeat`` produces keys x ticks rows.
 """
 

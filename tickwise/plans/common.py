@@ -1,7 +1,8 @@
 """Shared inputs and settings of the service's queries.
 
-The window sizes, grace periods, retention and tick are those of the original
-delayed-release and time-window service. Report ranges are arguments of the
+The window sizes, grace periods, retention and tick are the service defaults:
+9 ms windows with 1 ms grace, 1 ms hops, five minutes of retention and a
+one-second release tick. Report ranges are arguments of the
 query functions; the defaults cover the four weeks of March 2026 that the
 topic dumps hold.
 """

@@ -14,8 +14,8 @@ new keys. Release in ``once`` mode needs no scan of all state: a record is
 released in the batch whose clock first reaches its first tick, so a batch
 releases the stored records whose due time lies between the previous and the
 new clock, plus due records among its new keys. ``repeat`` mode re-emits
-every due record on each new tick of the clock, as the original service does
-on each wall-clock second.
+every due record on each new tick of the clock, as a release service that
+never forgets a released record does on each wall-clock second.
 """
 
 from __future__ import annotations
