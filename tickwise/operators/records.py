@@ -115,3 +115,41 @@ def wire_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "log_offset", "key", "value", "record_ts", "headers", "reason"
     )
     return good, bad
+
+
+RETRY_CONTENT = ["key", "value", "record_ts", "headers"]
+
+
+def producer_retries(raw: DataFrame) -> DataFrame:
+    """Records that repeat an earlier record's key, value, time and headers.
+
+    A producer that retries a send writes the same record again at a later
+    offset; first-write-wins then ignores it, and counts see it twice. One row
+    per repeat: ``seq``, the decoded ``key``, ``ts_ms`` and ``value``,
+    ``first_seq`` (offset of the earliest identical record) and ``attempts``
+    (identical records in all). The earliest offset of each content comes
+    from an aggregate joined back with null-safe equality, which adaptive
+    execution can split when one content repeats very often.
+    """
+    distinct = raw.dropDuplicates(["log_offset"]).select("log_offset", *RETRY_CONTENT)
+    firsts = distinct.groupBy(*RETRY_CONTENT).agg(
+        F.min("log_offset").alias("first_seq"), F.count(F.lit(1)).alias("attempts")
+    )
+    f = firsts.alias("f")
+    d = distinct.alias("d")
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"f.{c}")) for c in RETRY_CONTENT]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return (
+        d.join(f, cond)
+        .where(F.col("d.log_offset") > F.col("f.first_seq"))
+        .select(
+            F.col("d.log_offset").alias("seq"),
+            utf8_text(F.col("d.key")).alias("key"),
+            epoch_ms(F.col("d.record_ts")).alias("ts_ms"),
+            be_long(F.col("d.value")).alias("value"),
+            "first_seq",
+            "attempts",
+        )
+    )

@@ -9,6 +9,7 @@ from tickwise.functions.codecs import be_bytes, ms_to_timestamp, render_ms
 from tickwise.operators import release as R
 from tickwise.operators.records import (
     distinct_records,
+    producer_retries as retries,
     record_scan as scan,
     rejected_records as rejects,
     rekey as rekey_records,
@@ -80,6 +81,11 @@ def count_records(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
 
 
+def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated sends: later records identical to an earlier one (headers included)."""
+    return retries(read_topic_records(spark, folder))
+
+
 # --- first-write-wins state and release ------------------------------------
 
 
@@ -239,3 +245,19 @@ GROUP BY t.tick_ms""")
 
 DUE_FILTER_SQL = with_ctes(_D, USABLE_KEYED_CTE, KEPT_CTE, body="""
 SELECT key, value, CAST(1773014400000 AS BIGINT) AS tick_ms FROM kept WHERE value <= 1773014400000""")
+
+PRODUCER_RETRIES_SQL = """
+WITH d AS (SELECT log_offset, any_value(key) AS key, any_value(value) AS value,
+                  any_value(record_ts) AS record_ts, any_value(headers) AS headers
+           FROM topic_records GROUP BY log_offset),
+f AS (SELECT key, value, record_ts, headers, min(log_offset) AS first_seq, count(*) AS attempts
+      FROM d GROUP BY key, value, record_ts, headers)
+SELECT d.log_offset AS seq, decode(d.key) AS key, CAST(floor(epoch_us(d.record_ts) / 1000) AS BIGINT) AS ts_ms,
+       CASE WHEN octet_length(d.value) = 8 THEN CAST(
+           CASE WHEN CAST('0x' || hex(d.value) AS UBIGINT) >= 9223372036854775808
+                THEN CAST(CAST('0x' || hex(d.value) AS UBIGINT) AS HUGEINT) - 18446744073709551616
+                ELSE CAST(CAST('0x' || hex(d.value) AS UBIGINT) AS HUGEINT) END AS BIGINT) END AS value,
+       f.first_seq, f.attempts
+FROM d JOIN f ON d.key IS NOT DISTINCT FROM f.key AND d.value IS NOT DISTINCT FROM f.value
+     AND d.record_ts IS NOT DISTINCT FROM f.record_ts AND d.headers IS NOT DISTINCT FROM f.headers
+WHERE d.log_offset > f.first_seq"""
