@@ -1,0 +1 @@
+"""DataFrame operators: decoding, stream time, windows, changelogs, release and events."""

@@ -51,7 +51,7 @@ def event_wire(events: DataFrame) -> DataFrame:
     )
 
 
-def json_payload(events: DataFrame) -> Column:
+def json_payload() -> Column:
     """Compact JSON text ``{"name":..,"dateTime":..,"number":..}``.
 
     Null fields are written as ``null``; non-ASCII text is kept as is.
@@ -66,7 +66,7 @@ def json_payload(events: DataFrame) -> Column:
 
 def json_export(events: DataFrame) -> DataFrame:
     """One JSON payload per event, keyed by ``event_id``."""
-    return events.select("event_id", json_payload(events).alias("payload"))
+    return events.select("event_id", json_payload().alias("payload"))
 
 
 def json_split(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:

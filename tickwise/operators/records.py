@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import be_long, epoch_ms, is_utf8, utf8_text
 
-RECORD_COLUMNS = ["seq", "key", "ts_ms", "value"]
-
-
 def decode_records(raw: DataFrame) -> DataFrame:
     """Typed columns of every raw row, copies included.
 

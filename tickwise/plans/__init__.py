@@ -1,0 +1 @@
+"""Queries over a dataset folder; each takes ``(spark, folder)`` and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Streaming jobs: ``foreachBatch`` handlers with durable per-batch state, and topic replay."""
