@@ -43,14 +43,18 @@ def plan_blocks(df: DataFrame, seq: str = "seq", max_blocks: int | None = None)
     Runs one small aggregate over the ``seq`` column. The default block count
     is four per shuffle partition, capped at :data:`MAX_BLOCKS`.
     """
-    spark = df.sparkSession
-    if max_blocks is None:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        max_blocks = max(1, min(MAX_BLOCKS, 4 * parts))
     row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    lo, hi = int(row["lo"]), int(row["hi"])
+    return blocks_for_span(df.sparkSession, int(row["lo"]), int(row["hi"]), max_blocks)
+
+
+def blocks_for_span(spark, lo: int, hi: int, max_blocks: int | None = None) -> Blocks:
+    """Blocks over the ``seq`` span ``[lo, hi]``, at most ``max_blocks`` of them."""
+    if max_blocks is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+        parts = int(setting) if str(setting).isdigit() else 200
+        max_blocks = max(1, min(MAX_BLOCKS, 4 * parts))
     width = max(1, -(-(hi - lo + 1) // max_blocks))
     return Blocks(lo, width)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators import windows as W
-from tickwise.operators.ordered import with_stream_time
+from tickwise.operators.ordered import blocks_for_span, with_stream_time
 from tickwise.operators.records import accepted_records, decode_records, reject_reason, rekey
 from tickwise.streaming.microbatch import BatchStore
 
@@ -122,7 +122,15 @@ class WindowJob:
         total_prev = (progress["total"] or 0) if progress else 0
         prev_batch = progress["batch_id"] if progress else None
 
-        timed = with_stream_time(usable)
+        # One pass over the batch gives both the block span and its latest time.
+        span = usable.agg(
+            F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.max("ts_ms").alias("seen")
+        ).first()
+        seen = span["seen"]
+        if span["lo"] is None:
+            timed = usable.withColumn(W.ST, F.lit(None).cast("long"))
+        else:
+            timed = with_stream_time(usable, blocks=blocks_for_span(spark, span["lo"], span["hi"]))
         if st_prev is not None:
             timed = timed.withColumn(W.ST, F.greatest(W.ST, F.lit(st_prev).cast("long")))
         partials = self._partials(timed)
@@ -149,7 +157,6 @@ class WindowJob:
                 F.max("touched").alias("touched"),
             )
         )
-        seen = usable.agg(F.max("ts_ms")).first()[0]
         known = [v for v in (st_prev, seen) if v is not None]
         st_now = max(known) if known else None
         # Windows of this batch stay one more batch so their updates publish;
