@@ -224,7 +224,8 @@ def sliding_changelog(
         .where(F.col("_def").isNotNull() & F.col("_mem").isNotNull())
         .select("key", START, F.greatest("_def", "_mem").alias("_born"), "_first")
     )
-    rows = pairs.join(windows, ["key", START])
+    # Only members and the birth row of each window can produce or count an update.
+    rows = pairs.join(windows, ["key", START]).where(F.col("member") | (F.col("seq") == F.col("_born")))
     if how == "count":
         blocks = blocks or plan_blocks(records)
         rows = with_grouped_running_count(rows, ["key", START], F.col("member"), blocks, "_value")
