@@ -68,6 +68,21 @@ def _payloads_for_event_table(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, bad
 
 
+def release_handler(root: str, mode: str | None = "once") -> FirstWinsJob:
+    """``foreachBatch`` handler of the release job over the input topic.
+
+    ``mode`` is ``once``, ``repeat`` or None (keep first-write-wins state
+    only). ``root`` is a folder every executor can reach; the handler keeps
+    its state, outputs and quarantine there.
+    """
+    return FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"], release=mode)
+
+
+def window_handler(root: str, **settings) -> WindowJob:
+    """``foreachBatch`` handler publishing window updates (see :class:`WindowJob`)."""
+    return WindowJob(root, **settings)
+
+
 def _replay_topic(spark: SparkSession, folder: str, handler, root: str, parts: int = SEGMENTS) -> None:
     table = read_topic_records(spark, folder)
     replay_segments(
@@ -77,8 +92,7 @@ def _replay_topic(spark: SparkSession, folder: str, handler, root: str, parts: i
 
 def _release_job(spark: SparkSession, folder: str, name: str, mode: str, parts: int) -> DataFrame:
     root = new_run_folder(spark, name)
-    job = FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"], release=mode)
-    _replay_topic(spark, folder, job, root, parts)
+    _replay_topic(spark, folder, release_handler(root, mode), root, parts)
     return released(spark, root)
 
 
@@ -100,8 +114,7 @@ def delayed_release_repeat_job(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """First-write-wins state kept by a streaming job, read as a table."""
     root = new_run_folder(spark, "streaming_first_per_key")
-    job = FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"])
-    _replay_topic(spark, folder, job, root)
+    _replay_topic(spark, folder, release_handler(root, None), root)
     state = BatchStore(root).read(spark, "state", KEPT_SCHEMA)
     return state.select("seq", "key", "ts_ms", "value")
 
@@ -120,7 +133,7 @@ def json_event_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _window_job(spark: SparkSession, folder: str, name: str, **settings) -> str:
     root = new_run_folder(spark, name)
-    _replay_topic(spark, folder, WindowJob(root, **settings), root)
+    _replay_topic(spark, folder, window_handler(root, **settings), root)
     return root
 
 

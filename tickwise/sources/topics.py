@@ -85,10 +85,11 @@ def read_event_models(spark: SparkSession, folder: str) -> DataFrame:
 def read_topic_stream(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Streaming read of a folder of topic log segments.
+    """Streaming read of a folder of topic log segments (Parquet files).
 
-    Segments are Parquet files that each hold a contiguous offset range; the
-    file source takes them oldest first, so micro-batches follow the log.
+    Each micro-batch takes the files added since the last one, oldest first;
+    ``files_per_trigger`` caps how many files one micro-batch takes (None
+    takes all new files). Progress is tracked in the query's checkpoint.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:

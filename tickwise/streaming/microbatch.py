@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.sources.sinks import BATCH, read_batches, write_batch
+from tickwise.sources.topics import read_topic_stream
 
 
 class BatchStore:
@@ -120,5 +121,4 @@ def replay_segments(
         if hi is not None:
             part = part.where(F.col(order) < F.lit(hi))
         part.write.mode("append").parquet(folder)
-        stream = spark.readStream.schema(schema).parquet(folder)
-        run_available(stream, handler, checkpoint)
+        run_available(read_topic_stream(spark, folder, schema, None), handler, checkpoint)
