@@ -51,3 +51,25 @@ def test_late_record_in_same_batch_changes_nothing(spark):
     job(raw(spark, [(4, "x", 200, 8)]), 1)
     got = {r["window_start_ms"]: r["value"] for r in final_windows(spark, root).collect()}
     assert got == {9: 100, 27: 300}
+
+
+def test_state_snapshots_give_the_same_state(spark):
+    batches = [
+        [(0, "a", 10, 100), (1, "b", 20, 200)],
+        [(2, "a", 11, 300), (3, "c", 30, 400)],
+        [(4, "d", 40, 500), (5, "b", 21, 600)],
+        [(6, "c", 31, 700), (7, "e", 50, 800)],
+        [(8, "a", 12, 900), (9, "f", 60, 1000)],
+    ]
+    states = []
+    for every in (0, 2):
+        root = new_run_folder(spark, f"test-snapshot-{every}")
+        job = FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"], snapshot_every=every)
+        for i, rows in enumerate(batches):
+            job(raw(spark, rows), i)
+            if i == 2:
+                job(raw(spark, rows), i)  # a retried batch
+        state = BatchStore(root).read(spark, "state", KEPT_SCHEMA)
+        states.append(sorted((r["key"], r["seq"], r["value"]) for r in state.collect()))
+    assert states[0] == states[1]
+    assert [k for k, _, _ in states[0]] == ["a", "b", "c", "d", "e", "f"]

@@ -58,6 +58,7 @@ class FirstWinsJob:
         columns: list[str],
         release: str | None = None,
         tick: int = TICK_MS,
+        snapshot_every: int = 50,
     ):
         if release not in (None, "once", "repeat"):
             raise ValueError(f"unknown release mode {release!r}")
@@ -67,6 +68,7 @@ class FirstWinsJob:
         self.columns = columns
         self.release = release
         self.tick = tick
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,18 +85,35 @@ class FirstWinsJob:
         firsts = usable.groupBy("key").agg(
             F.min("seq").alias("seq"), *[F.min_by(c, "seq").alias(c) for c in self.columns]
         )
-        stored = self.store.read(spark, "state", self.state_schema, before=batch_id)
+        progress = self.store.last_progress(spark, batch_id)
+        snapshot = progress["snapshot"] if progress else None
+        stored = self._stored(spark, batch_id, snapshot)
         fresh = firsts.join(stored.select("key"), "key", "left_anti")
         self.store.write(fresh, "state", batch_id)
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            # The full key set so far; later batches read it instead of every
+            # earlier batch folder.
+            written = self.store.read_one(spark, "state", self.state_schema, batch_id)
+            self.store.write(stored.unionByName(written).drop("batch_id"), "snapshot", batch_id)
+            snapshot = batch_id
 
-        progress = self.store.last_progress(spark, batch_id)
         clock_prev = progress["clock_ms"] if progress else None
         seen = usable.agg(F.max("ts_ms")).first()[0] if self.release else None
         known = [v for v in (clock_prev, seen) if v is not None]
         clock = max(known) if known else None
         if self.release and clock is not None:
             self._release(spark, batch_id, stored, clock_prev, clock)
-        self.store.commit(spark, batch_id, clock_ms=clock)
+        self.store.commit(spark, batch_id, clock_ms=clock, snapshot=snapshot)
+
+    def _stored(self, spark, batch_id: int, snapshot: int | None) -> DataFrame:
+        """Keys stored before ``batch_id``: the latest snapshot plus later batches."""
+        if snapshot is None:
+            return self.store.read(spark, "state", self.state_schema, before=batch_id)
+        base = self.store.read_one(spark, "snapshot", self.state_schema, snapshot)
+        since = self.store.read(spark, "state", self.state_schema, before=batch_id).where(
+            F.col("batch_id") > F.lit(int(snapshot))
+        )
+        return base.unionByName(since)
 
     def _release(self, spark, batch_id, stored, clock_prev, clock) -> None:
         new = self.store.read_one(spark, "state", self.state_schema, batch_id)

@@ -23,7 +23,7 @@ from tickwise.sources.topics import read_topic_stream
 class BatchStore:
     """Folders of one streaming job: ``<root>/<name>/batch_id=<n>``."""
 
-    PROGRESS_SCHEMA = "stream_time_ms long, clock_ms long, total long"
+    PROGRESS_SCHEMA = "stream_time_ms long, clock_ms long, total long, snapshot long"
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -51,7 +51,7 @@ class BatchStore:
         return rows[0] if rows else None
 
     def commit(self, spark: SparkSession, batch_id: int, **values: int | None) -> None:
-        row = {k: values.get(k) for k in ("stream_time_ms", "clock_ms", "total")}
+        row = {k: values.get(k) for k in ("stream_time_ms", "clock_ms", "total", "snapshot")}
         df = spark.createDataFrame([row], self.PROGRESS_SCHEMA)
         self.write(df, "progress", batch_id)
 
