@@ -78,15 +78,18 @@ def with_stream_time(
 ) -> DataFrame:
     """Add ``out`` = largest ``ts`` over rows with ``seq`` up to this row's.
 
-    Rows with equal ``seq`` are copies of one record; one copy is kept. Copies
-    are dropped by an aggregate that combines them map-side, so even a record
-    replayed into a large share of the input never reaches one task whole.
+    Rows with equal ``seq`` must be copies of one record, equal in every
+    column; one copy is kept. Copies are dropped by an aggregate that combines
+    them map-side, so even a record replayed into a large share of the input
+    never reaches one task whole.
     The input should hold only the records that advance stream time.
     """
     blocks = blocks or plan_blocks(records, seq)
     if blocks is None:
         return records.withColumn(out, F.lit(None).cast("long"))
-    tagged = records.dropDuplicates([seq]).withColumn("_blk", blocks.index(F.col(seq)))
+    # Copies are equal in every column, so distinct rows are one per offset;
+    # this groups by the columns (a hash aggregate, combined map-side).
+    tagged = records.distinct().withColumn("_blk", blocks.index(F.col(seq)))
     carry = _carry(records.withColumn("_blk", blocks.index(F.col(seq))), ts, "max")
     upto = Window.partitionBy("_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

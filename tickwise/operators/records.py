@@ -33,9 +33,21 @@ def decode_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def one_per_offset(df: DataFrame) -> DataFrame:
+    """Drop replayed copies: rows of one offset are equal in every column.
+
+    Because copies agree everywhere, removing duplicate rows keeps exactly one
+    row per offset. Grouping on the columns themselves needs no aggregate
+    buffers, so Spark runs it as a hash aggregate that combines copies
+    map-side (unlike ``dropDuplicates`` on one column, whose ``first()``
+    buffers over text and bytes force a sort-based aggregate).
+    """
+    return df.distinct()
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``seq``. Copies are equal, so any copy will do."""
-    return records.dropDuplicates(["seq"])
+    """One row per ``seq``."""
+    return one_per_offset(records)
 
 
 def record_scan(raw: DataFrame) -> DataFrame:
@@ -75,7 +87,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
         decode_records(raw)
         .select("seq", reject_reason(True).alias("reason"), F.col("value_bytes").cast("int"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -97,7 +109,7 @@ def wire_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         epoch_ms("record_ts").alias("ts_ms"),
         F.octet_length("value").alias("value_bytes"),
         is_utf8("key").alias("key_utf8"),
-    ).dropDuplicates(["seq"])
+    ).distinct()
     reason = (
         F.when(F.col("value_bytes").isNull(), F.lit("null_value"))
         .when(F.col("value_bytes") != 8, F.lit("bad_length"))
@@ -128,7 +140,7 @@ def producer_retries(raw: DataFrame) -> DataFrame:
     from an aggregate joined back with null-safe equality, which adaptive
     execution can split when one content repeats very often.
     """
-    distinct = raw.dropDuplicates(["log_offset"]).select("log_offset", *RETRY_CONTENT)
+    distinct = one_per_offset(raw.select("log_offset", *RETRY_CONTENT))
     firsts = distinct.groupBy(*RETRY_CONTENT).agg(
         F.min("log_offset").alias("first_seq"), F.count(F.lit(1)).alias("attempts")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.codecs import be_long, epoch_ms, render_ms, utf8_text
 from tickwise.operators import events as E
 from tickwise.operators import release as R
+from tickwise.operators.records import one_per_offset
 from tickwise.plans.common import TICK_MS, UNTIL_MS
 from tickwise.sources.topics import read_event_models, read_event_payloads, read_sink_records
 
@@ -49,7 +50,7 @@ def json_release_once(spark: SparkSession, folder: str, until: int = UNTIL_MS) -
 
 def result_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The whole output topic from its start, with readable due and tick times."""
-    sink = read_sink_records(spark, folder).dropDuplicates(["log_offset"])
+    sink = one_per_offset(read_sink_records(spark, folder))
     decoded = sink.select(
         F.col("log_offset").alias("seq"),
         utf8_text("key").alias("key"),

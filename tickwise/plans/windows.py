@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import windows as W
 from tickwise.operators.ordered import with_running_sum, with_stream_time
-from tickwise.operators.records import accepted_records
+from tickwise.operators.records import accepted_records, distinct_records
 from tickwise.plans.common import (
     DECODED_TOPIC_CTE,
     STREAM_TIME_CTE,
@@ -149,7 +149,7 @@ def retained_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Records and first value per key and one-minute tumbling window, no grace."""
-    records = keyed_records(spark, folder).dropDuplicates(["seq"])
+    records = distinct_records(keyed_records(spark, folder))
     start = floor_to(F.col("ts_ms"), MINUTE_MS)
     return (
         records.withColumn(W.START, start)

@@ -36,7 +36,7 @@ def topic_quarantine(decoded: DataFrame, keyed: bool) -> DataFrame:
     return (
         decoded.select("seq", reject_reason(keyed).alias("reason"), F.col("value_bytes").cast("int"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
