@@ -78,13 +78,14 @@ def json_split(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # Copies of an offset are equal, so parsing before the de-duplicating
     # shuffle gives the same result and keeps the parse in the scan tasks.
-    parsed = parse_event_payloads(payloads.select("log_offset", "record_ts", "payload")).distinct()
-    good = parsed.where(F.col("reason").isNull()).select("log_offset", "record_ts", *EVENT_FIELDS)
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "log_offset",
-        "reason",
-        F.octet_length("payload").cast("int").alias("payload_bytes"),
+    parsed = (
+        parse_event_payloads(payloads.select("log_offset", "record_ts", "payload"))
+        .withColumn("payload_bytes", F.octet_length("payload").cast("int"))
+        .drop("payload")
+        .dropDuplicates(["log_offset"])
     )
+    good = parsed.where(F.col("reason").isNull()).select("log_offset", "record_ts", *EVENT_FIELDS)
+    bad = parsed.where(F.col("reason").isNotNull()).select("log_offset", "reason", "payload_bytes")
     return good, bad
 
 
