@@ -45,3 +45,12 @@ def exact_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     ).select("text_sha256", "second", "keep_id", "group_size")
     return texts.select("doc_id", "text_sha256", "second").join(winners, ["text_sha256", "second"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text no smaller doc_id has.
+
+    Rows without a doc_id stay, as do all rows of a doc_id that stays.
+    """
+    dropped = exact_groups(docs).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_pairs, decontamination, exact_dedup, language_id, secret_scan, token_files, toxicity
+from tickwise.llm import byte_pairs, decontamination, exact_dedup, language_id, near_dedup, repeated_passages, secret_scan, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return byte_pairs.encoding_digests(_table(spark, folder, "documents"), byte_pairs.read_ranks())
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the smallest document it is linked to through near duplicates."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long passages that occur more than once."""
+    return repeated_passages.removal_digests(_table(spark, folder, "documents"))
