@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readable form of an instant, as the release service logs it:
-# day name, month name, day, time, zone and year, e.g. "Mon Jan 01 00:01:00 UTC 2024".
-LOG_TIME_PATTERN = "EEE MMM dd HH:mm:ss zzz yyyy"
+DAY_MS = 86_400_000
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z, the
 # span of instants that have a four-digit year.
@@ -68,16 +66,22 @@ def ms_to_timestamp(ms: Column | str) -> Column:
     )
 
 
-def render_ms(ms: Column | str, pattern: str = LOG_TIME_PATTERN) -> Column:
-    """Epoch milliseconds as log text in the session time zone.
+def render_ms(ms: Column | str) -> Column:
+    """Epoch milliseconds as log text in UTC, whatever the session time zone.
 
     Milliseconds are not shown; instants outside years 1 to 9999 give null.
+    The text is put together from a date and the seconds of its day, neither
+    of which depends on a zone.
     """
     ms = _col(ms)
-    return F.when(
-        ms.between(FIRST_RENDERABLE_MS, LAST_RENDERABLE_MS),
-        F.date_format(F.timestamp_millis(ms), pattern),
-    )
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    second = F.floor(F.pmod(ms, F.lit(DAY_MS).cast("long")) / F.lit(1000))
+    clock = F.concat_ws(":", *(
+        F.lpad(F.floor(part).cast("string"), 2, "0")
+        for part in (second / F.lit(3600), F.pmod(second, F.lit(3600)) / F.lit(60), F.pmod(second, F.lit(60)))
+    ))
+    text = F.concat(F.date_format(day, "EEE MMM dd "), clock, F.lit(" UTC "), F.date_format(day, "yyyy"))
+    return F.when(ms.between(FIRST_RENDERABLE_MS, LAST_RENDERABLE_MS), text)
 
 
 def floor_to(ms: Column | str, step: int) -> Column:

@@ -52,7 +52,13 @@ def parse_event_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     the checks read that column, so long payloads are not parsed repeatedly.
     """
     raw = F.col(payload)
-    parsed = df.withColumn("_text", raw.cast("string")).withColumn("_v", F.try_parse_json("_text"))
+    # The VARIANT parser ignores whatever follows the first value. Inside an array
+    # with a closing mark of its own, text after the value is an error or moves the mark.
+    mark = F.md5(raw)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get("_list", "$[1]", "string") == mark
+    parsed = (df.withColumn("_text", raw.cast("string")).withColumn("_list", listed)
+              .withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant"))))
     v = F.col("_v")
     typed = parsed.select(
         "*",
@@ -66,9 +72,7 @@ def parse_event_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
     text, trimmed = F.col("_text"), F.btrim(F.col("_text"), F.lit(_JSON_SPACE))
     is_null_event = raw.isNull() | (trimmed == "null")
-    # Parsed text that starts with "{" is an object; the closing brace rules
-    # out text after it that the VARIANT parser would ignore.
-    is_object = v.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    is_object = v.isNotNull() & trimmed.startswith("{")
     unknown = F.size(
         F.array_except(F.json_object_keys(text), F.array(*[F.lit(f) for f in JSON_FIELDS]))
     ) > 0
@@ -103,7 +107,7 @@ def parse_event_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
     checked = typed.withColumn("reason", reason)
     accepted = F.col("reason").isNull() & ~is_null_event
-    helpers = ["_text", "_v", "_name_t", "_dt_t", "_n_t", "_dt_long", "_dt_text", "_n_num", "_n_text"]
+    helpers = ["_text", "_list", "_v", "_name_t", "_dt_t", "_n_t", "_dt_long", "_dt_text", "_n_num", "_n_text"]
     return checked.select(
         "*",
         F.when(accepted, F.try_variant_get(v, "$.name", "string")).alias("name"),

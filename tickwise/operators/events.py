@@ -47,7 +47,7 @@ def event_wire(events: DataFrame) -> DataFrame:
     """Keyed records in wire form: UTF-8 name bytes and 8-byte due time."""
     keyed = to_keyed(events)
     return keyed.select(
-        "event_id", F.encode("key", "UTF-8").alias("key"), be_bytes("value").alias("value")
+        "event_id", F.col("key").cast("binary").alias("key"), be_bytes("value").alias("value")
     )
 
 

@@ -227,7 +227,7 @@ def sliding_changelog(
     # Only members and the birth row of each window can produce or count an update.
     rows = pairs.join(windows, ["key", START]).where(F.col("member") | (F.col("seq") == F.col("_born")))
     if how == "count":
-        blocks = blocks or plan_blocks(records)
+        blocks = blocks or plan_blocks(records) or Blocks(0, 1)
         rows = with_grouped_running_count(rows, ["key", START], F.col("member"), blocks, "_value")
     else:
         rows = rows.withColumn("_value", F.col("_first"))

@@ -185,7 +185,7 @@ def record_publish(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "record_publish")
     rows = record_queries.release_due_once(spark, folder)
     wire = rows.select(
-        F.encode("key", "UTF-8").alias("key"),
+        F.col("key").cast("binary").alias("key"),
         be_bytes("value").alias("value"),
         ms_to_timestamp("tick_ms").alias("record_ts"),
     )

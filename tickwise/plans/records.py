@@ -63,7 +63,7 @@ def wire_export(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = wire_split(read_topic_records(spark, folder))
     return good.select(
         "seq",
-        F.encode("key", "UTF-8").alias("key"),
+        F.col("key").cast("binary").alias("key"),
         be_bytes("value").alias("value"),
         ms_to_timestamp("ts_ms").alias("record_ts"),
     )

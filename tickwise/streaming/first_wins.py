@@ -129,7 +129,7 @@ class FirstWinsJob:
                 return
             out = stored.unionByName(new).where(due <= now).withColumn("tick_ms", now)
         wire = out.select(
-            F.encode("key", "UTF-8").alias("key"),
+            F.col("key").cast("binary").alias("key"),
             be_bytes("value").alias("value"),
             ms_to_timestamp("tick_ms").alias("record_ts"),
         )

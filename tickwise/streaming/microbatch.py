@@ -23,7 +23,7 @@ from tickwise.sources.topics import read_topic_stream
 class BatchStore:
     """Folders of one streaming job: ``<root>/<name>/batch_id=<n>``."""
 
-    PROGRESS_SCHEMA = "stream_time_ms long, clock_ms long, total long, snapshot long"
+    PROGRESS_SCHEMA = "stream_time_ms long, clock_ms long, total long, snapshot long, last_seq long"
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -51,7 +51,7 @@ class BatchStore:
         return rows[0] if rows else None
 
     def commit(self, spark: SparkSession, batch_id: int, **values: int | None) -> None:
-        row = {k: values.get(k) for k in ("stream_time_ms", "clock_ms", "total", "snapshot")}
+        row = {k: values.get(k) for k in ("stream_time_ms", "clock_ms", "total", "snapshot", "last_seq")}
         df = spark.createDataFrame([row], self.PROGRESS_SCHEMA)
         self.write(df, "progress", batch_id)
 
@@ -60,12 +60,12 @@ def run_available(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
-    timeout_s: int = 900,
+    timeout_s: int | None = None,
 ) -> None:
     """Process everything the source holds now, then stop.
 
     Restarting with the same checkpoint continues after the last committed
-    micro-batch.
+    micro-batch. A run may take as long as it needs unless ``timeout_s`` is given.
     """
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -74,7 +74,7 @@ def run_available(
         .start()
     )
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     error = query.exception()

@@ -121,6 +121,10 @@ class WindowJob:
         st_prev = progress["stream_time_ms"] if progress else None
         total_prev = (progress["total"] or 0) if progress else 0
         prev_batch = progress["batch_id"] if progress else None
+        last_seq = progress["last_seq"] if progress else None
+        if last_seq is not None:
+            # Copies of records that earlier batches have counted.
+            usable = usable.where(F.col("seq") > F.lit(last_seq))
 
         # One pass over the batch gives both the block span and its latest time.
         span = usable.agg(
@@ -140,11 +144,11 @@ class WindowJob:
             if prev_batch is not None
             else spark.createDataFrame([], STATE_SCHEMA)
         )
-        # One pass: the batch's partials are merged into the state and mark
-        # the windows this batch touched.
+        # One pass: the batch's partials are merged into the state and mark the
+        # windows that gained a member or came to life in this batch.
         merged = (
-            state.withColumn("touched", F.lit(False))
-            .unionByName(partials.withColumn("touched", F.lit(True)))
+            state.withColumn("touched", F.lit(False)).withColumn("was_live", self._live())
+            .unionByName(partials.withColumn("touched", F.lit(True)).withColumn("was_live", F.lit(False)))
             .groupBy("key", W.START)
             .agg(
                 F.min("def_seq").alias("def_seq"),
@@ -154,8 +158,11 @@ class WindowJob:
                 F.sum("cnt").cast("long").alias("cnt"),
                 F.min_by("first_value", "first_seq").alias("first_value"),
                 F.min("first_seq").alias("first_seq"),
-                F.max("touched").alias("touched"),
+                F.max(F.col("touched") & (F.col("cnt") > 0)).alias("joined"),
+                F.max("was_live").alias("was_live"),
             )
+            .withColumn("touched", self._live() & (F.col("joined") | ~F.coalesce("was_live", F.lit(False))))
+            .drop("joined", "was_live")
         )
         known = [v for v in (st_prev, seen) if v is not None]
         st_now = max(known) if known else None
@@ -168,7 +175,7 @@ class WindowJob:
 
         current = self.store.read_one(spark, "state", STATE_SCHEMA, batch_id)
         value = F.col("first_value") if self.measure == "first" else F.col("cnt")
-        updates = current.where(F.col("touched") & self._live()).select(
+        updates = current.where("touched").select(
             "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), value.alias("value")
         )
         self.store.write(updates, "updates", batch_id)
@@ -182,7 +189,7 @@ class WindowJob:
             self.store.write(
                 spark.createDataFrame([row], "batch_total long, running_total long"), "totals", batch_id
             )
-        self.store.commit(spark, batch_id, stream_time_ms=st_now, total=total)
+        self.store.commit(spark, batch_id, stream_time_ms=st_now, total=total, last_seq=span["hi"] if span["hi"] is not None else last_seq)
 
 
 def final_windows(spark, root: str) -> DataFrame:
