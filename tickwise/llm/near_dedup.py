@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def read(columns: list[list], texts: list[bytes | None]) -> dict:
         return {"doc_id": columns[0], "tasks": columns[1], "shingles": [s.tobytes() for s in shingle_sets(texts)]}
 
-    wanted = map_texts(docs.join(places, "doc_id"), ["doc_id", "tasks", "text"], "doc_id long, tasks array<long>, shingles binary", read)
+    wanted = map_texts(docs.join(places.hint("merge"), "doc_id"), ["doc_id", "tasks", "text"], "doc_id long, tasks array<long>, shingles binary", read)
     compared = wanted.select(F.explode("tasks").alias("task"), "doc_id", "shingles").repartition("task").sortWithinPartitions("task")
     roots = components(compared.mapInArrow(_links, "a long, b long").distinct(), f"{folder}/links")
 
