@@ -31,7 +31,7 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.known: dict[tuple[int, int], bool] = {}  # whether the second id may follow the first
+        self.known: dict[int, bool] = {}  # whether an id may follow another, by both in one number
         self._halves: dict[int, tuple[int, int] | None] = {}
 
     def halves(self, token: int) -> tuple[int, int] | None:
@@ -49,12 +49,12 @@ class BytePairs:
 
     def follows(self, before: int, token: int) -> bool:
         """Whether ``token`` may come right after ``before`` (-1: the start) in an encoding."""
-        pair = (before, token)
+        pair = before << 32 | token
         known = self.known.get(pair)
         if known is None:
             if len(self.known) >= _KEPT_PAIRS:
                 self.known.clear()
-            whole = all(len(self.tokens[t]) == 1 or self.halves(t) for t in pair if t >= 0)
+            whole = all(len(self.tokens[t]) == 1 or self.halves(t) for t in (before, token) if t >= 0)
             known = self.known[pair] = whole and (before < 0 or self._apart(before, token))
         return known
 
@@ -112,7 +112,7 @@ class PrefixTable:
                 token = ranks(data[start:end])
                 if token is not None:
                     before = last[start - 1] if start else -1
-                    fits = known((before, token))
+                    fits = known(before << 32 | token)
                     if self.pairs.follows(before, token) if fits is None else fits:
                         last.append(token)
                         break

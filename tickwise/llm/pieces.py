@@ -88,12 +88,14 @@ class PieceEncoder:
         ahead, back = powers(len(points) + 1)
         np.cumsum((_VALUES[points & np.uint32(0xFFFF)] + (points >> np.uint32(16)).astype(np.uint64)) * ahead[:-1], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * back[starts])
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, which = np.unique(hashes, return_inverse=True)
+        some = np.zeros(len(distinct), np.int64)  # any place of each distinct piece
+        some[which] = np.arange(len(which))
         if len(self.places) + len(distinct) > _KEPT_PIECES:
             self._clear()
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.places]
-        at = first[new]
+        at = some[new]
         for i, ids in zip(new, self.encode([joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])):
             while self.used + len(ids) > len(self.pool):
                 self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])

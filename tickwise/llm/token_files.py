@@ -28,7 +28,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 BLOCK = 256
 LONGEST_CODE = 20
-_GROUP_IDS = 1 << 20  # ids that are packed or unpacked at a time
+_GROUP_IDS = 1 << 18  # ids that are counted, packed or unpacked at a time
+_NEW_PIECES = 4096  # pieces that the tokenizer gets at a time
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -129,9 +130,15 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: str) -> PieceEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
-    return PieceEncoder(lambda new: [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)])
+
+    def encode(new: list[str]) -> list[list[int]]:
+        parts = (new[i : i + _NEW_PIECES] for i in range(0, len(new), _NEW_PIECES))
+        return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    return PieceEncoder(encode)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> DataFrame:
@@ -150,10 +157,11 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
-            part = np.bincount(ids, minlength=len(total))
-            part[: len(total)] += total
-            total = part
+            documents = [np.frombuffer(b, "<u4") for b in batch.column(0).to_pylist()]
+            for a, b in _groups([len(d) for d in documents]):
+                part = np.bincount(np.concatenate(documents[a:b]), minlength=len(total))
+                part[: len(total)] += total
+                total = part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
