@@ -22,7 +22,7 @@ from tickwise.llm.blocks import mix, powers
 _OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_KEPT_PIECES = 700_000
+_KEPT_PIECES = 1_390_000
 _VALUES = np.random.default_rng(20240608).integers(1, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

@@ -233,15 +233,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.mapInArrow(unpack, f"doc_id {kind}, part int, ids binary")
 
 
-def token_positions(tokens: DataFrame) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of documents read back.
+def token_positions(tokens: DataFrame, folder: str) -> DataFrame:
+    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of documents read from ``folder``.
 
     Running totals are taken within each part of the files; the totals of the
-    parts, one row each, shift them.
+    parts, one row each, shift them. Those come from the noted sizes, so that
+    the codes are read once.
     """
     small = tokens.select("doc_id", "part", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = small.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift"))
+    sizes = tokens.sparkSession.read.parquet(f"{folder}/codes")
+    shifts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift"))
     within = Window.partitionBy("part").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     placed = small.withColumn("before", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
     return placed.join(shifts, "part").select("doc_id", (F.col("shift") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
@@ -253,4 +255,4 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     folder = new_run_folder(spark, "token_files")
     tokenize(docs, tokenizer).write.option("compression", "zstd").parquet(f"{folder}/ids")
     write_token_files(spark.read.parquet(f"{folder}/ids"), folder)
-    return token_positions(read_token_files(spark, folder))
+    return token_positions(read_token_files(spark, folder), folder)
