@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from compare import duckdb_rows, same_rows, spark_rows
-from tickwise.plans import events, jobs, records, windows
+from tickwise.plans import audits, events, jobs, records, windows
 
-MODULES = [records, windows, events, jobs]
+MODULES = [audits, records, windows, events, jobs]
 # Streaming jobs replay the topic several times; they run on the small data only.
 STREAMING = {
     "delayed_release_job", "delayed_release_restart", "streaming_first_per_key", "json_event_load_job",
@@ -26,7 +26,7 @@ def pairs():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
                 fn = getattr(module, name, None)
-                if callable(fn):
+                if callable(fn) and fn.__module__ == module.__name__:
                     found.append((name, fn, getattr(module, attr)))
     return sorted(found, key=lambda p: p[0])
 

@@ -89,6 +89,20 @@ def json_split(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def load_until_reject(payloads: DataFrame) -> DataFrame:
+    """Events up to the first payload, in log order, that is rejected.
+
+    That payload is the last row, with its reason and no event. The offset is
+    found first, so that nothing behind it is loaded.
+    """
+    good, bad = json_split(payloads)
+    end = bad.agg(F.min("log_offset")).scalar()
+    loaded = good.where(F.coalesce(F.col("log_offset") < end, F.lit(True)))
+    stop = bad.where(F.col("log_offset") == end)
+    return loaded.select("log_offset", *EVENT_FIELDS, F.lit(None).cast("string").alias("reason")).unionByName(
+        stop.select("log_offset", "reason"), allowMissingColumns=True)
+
+
 def events_to_records(events: DataFrame) -> DataFrame:
     """Parsed events with a name and a time as records: key = name, value = due ms."""
     return events.where(F.col("name").isNotNull() & F.col("date_time").isNotNull()).select(

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 # Upper bound on the number of blocks, and so on the rows of the broadcast
 # carry table (two longs each).
 MAX_BLOCKS = 1 << 18
+# Narrower blocks would cost more in carries than they save in a task.
+MIN_WIDTH = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -37,26 +39,23 @@ class Blocks:
         return F.floor((seq - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
-def plan_blocks(df: DataFrame, seq: str = "seq", max_blocks: int | None = None) -> Blocks | None:
+def plan_blocks(df: DataFrame, seq: str = "seq", max_blocks: int = MAX_BLOCKS) -> Blocks | None:
     """Size blocks from the ``seq`` span of ``df``; None when ``df`` is empty.
 
-    Runs one small aggregate over the ``seq`` column. The default block count
-    is four per shuffle partition, capped at :data:`MAX_BLOCKS`.
+    Runs one small aggregate over the ``seq`` column.
     """
     row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
-    if row is None or row["lo"] is None:
+    if row["lo"] is None:
         return None
-    return blocks_for_span(df.sparkSession, int(row["lo"]), int(row["hi"]), max_blocks)
+    return blocks_for_span(int(row["lo"]), int(row["hi"]), max_blocks)
 
 
-def blocks_for_span(spark, lo: int, hi: int, max_blocks: int | None = None) -> Blocks:
-    """Blocks over the ``seq`` span ``[lo, hi]``, at most ``max_blocks`` of them."""
-    if max_blocks is None:
-        setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
-        parts = int(setting) if str(setting).isdigit() else 200
-        max_blocks = max(1, min(MAX_BLOCKS, 4 * parts))
-    width = max(1, -(-(hi - lo + 1) // max_blocks))
-    return Blocks(lo, width)
+def blocks_for_span(lo: int, hi: int, max_blocks: int = MAX_BLOCKS) -> Blocks:
+    """Blocks over the ``seq`` span ``[lo, hi]``, at most ``max_blocks`` of them.
+
+    A block is :data:`MIN_WIDTH` wide, or wider where that many don't suffice.
+    """
+    return Blocks(lo, max(MIN_WIDTH, -(-(hi - lo + 1) // max_blocks)))
 
 
 def _carry(tagged: DataFrame, value: str, how: str) -> DataFrame:
@@ -159,3 +158,22 @@ def with_grouped_running_count(
         .withColumn(out, (F.sum("_one").over(upto) + F.coalesce("_carry", F.lit(0))).cast("long"))
         .drop("_blk", "_one", "_carry")
     )
+
+
+def with_position(df: DataFrame, order: list[str], folder: str, out: str = "seq") -> DataFrame:
+    """Add ``out`` = position of the row, from 1, when rows are sorted by ``order``.
+
+    ``order`` must order the rows totally. They are sorted into ranges and
+    written to the new folder ``folder``, which fixes the ranges; the sizes of
+    the ranges, one row each, then shift the positions within them.
+    """
+    # The id numbers the rows of a range from 0 in its low 33 bits, with the range above them.
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_id", F.monotonically_increasing_id()).write.parquet(folder))
+    placed = df.sparkSession.read.parquet(folder).withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(shifts), "_range").select(
+        (F.col("_shift") + within + 1).alias(out), *df.columns)

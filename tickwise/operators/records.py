@@ -57,6 +57,13 @@ def record_scan(raw: DataFrame) -> DataFrame:
     )
 
 
+def partitioned_scan(raw: DataFrame) -> DataFrame:
+    """Typed records of a topic with several partitions, one per partition and offset."""
+    return one_per_offset(raw.select(
+        "topic_partition", "log_offset", utf8_text("key").alias("key"),
+        epoch_ms("record_ts").alias("ts_ms"), be_long("value").alias("value")))
+
+
 def reject_reason(keyed: bool = True) -> Column:
     """First reason a decoded record is unusable, or null when it is usable.
 

@@ -184,3 +184,43 @@ def release_backlog(kept: DataFrame, ticks: DataFrame, first_tick: int, last_tic
         )
     )
     return counted.withColumn("waiting", F.col("stored") - F.col("due"))
+
+
+def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Expected and actual releases, matched by key and value.
+
+    Both have ``key, value, tick_ms``; every row of ``actual`` is one release.
+    Both sides go through one aggregate instead of a join, so a pair that was
+    released very often is combined before the shuffle.
+    """
+    none = F.lit(None).cast("long")
+    sides = expected.select("key", "value", F.col("tick_ms").alias("expected"), none.alias("actual")).unionByName(
+        actual.select("key", "value", none.alias("expected"), F.col("tick_ms").alias("actual")))
+    return sides.groupBy("key", "value").agg(
+        F.min("expected").alias("expected_tick_ms"),
+        F.min("actual").alias("first_release_ms"),
+        F.count("actual").alias("releases"),
+    ).withColumn(
+        "status",
+        F.when(F.col("releases") == 0, F.lit("missing"))
+        .when(F.col("expected_tick_ms").isNull(), F.lit("unexpected"))
+        .otherwise(F.lit("released")),
+    )
+
+
+def missing_ticks(ticks: DataFrame, tick: int = TICK_MS, days: int = 1) -> DataFrame:
+    """Unbroken runs of ticks that ``ticks`` lacks between its first and last ``tick_ms``.
+
+    Neighbouring ticks are compared within spans of ``days`` and, from one row
+    per span, across them, so that no task gets all ticks.
+    """
+    span = F.floor(F.col("tick_ms") / _ms(days * 86_400_000))
+    present = ticks.select("tick_ms").distinct().withColumn("span", span)
+    inside = present.select("tick_ms", F.lag("tick_ms").over(Window.partitionBy("span").orderBy("tick_ms")).alias("before"))
+    edges = present.groupBy("span").agg(F.min("tick_ms").alias("tick_ms"), F.max("tick_ms").alias("last"))
+    between = edges.select("tick_ms", F.lag("last").over(Window.orderBy("span")).alias("before"))
+    return inside.unionByName(between).where(F.col("tick_ms") - F.col("before") > _ms(tick)).select(
+        (F.col("before") + _ms(tick)).alias("first_missing_ms"),
+        (F.col("tick_ms") - _ms(tick)).alias("last_missing_ms"),
+        F.expr(f"(tick_ms - before) div {int(tick)} - 1").alias("missing_ticks"),
+    )

@@ -58,6 +58,15 @@ def late_records(records: DataFrame, size: int, grace: int) -> DataFrame:
     )
 
 
+def needed_grace(records: DataFrame, size: int) -> DataFrame:
+    """How many records need which grace, at the least, to join their tumbling window.
+
+    Records have ``window_start_ms`` and stream time, as :func:`late_records` gives them.
+    """
+    grace = F.greatest(F.col(ST) - F.col(START) - _ms(size - 1), _ms(0))
+    return records.groupBy(grace.alias("grace_ms")).agg(F.count(F.lit(1)).alias("records"))
+
+
 def hopping_members(records: DataFrame, size: int, advance: int, grace: int) -> DataFrame:
     """One row per record and open hopping window that contains it.
 

@@ -61,7 +61,8 @@ def timed_records(spark: SparkSession, folder: str, per_key: bool) -> DataFrame:
 def timed_records_and_blocks(spark: SparkSession, folder: str, per_key: bool) -> tuple[DataFrame, Blocks | None]:
     """:func:`timed_records` and the arrival blocks it used, for later prefix steps."""
     records = accepted_records(topic(spark, folder), keyed=per_key).select("seq", "key", "ts_ms", "value")
-    blocks = plan_blocks(records)
+    # The span of all offsets bounds that of the usable ones and reads one column only.
+    blocks = plan_blocks(read_topic_records(spark, folder), "log_offset")
     timed = with_stream_time(records, blocks=blocks)
     return (timed if per_key else rekey(timed)), blocks
 

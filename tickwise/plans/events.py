@@ -10,6 +10,7 @@ from tickwise.operators import events as E
 from tickwise.operators import release as R
 from tickwise.operators.records import one_per_offset
 from tickwise.plans.common import TICK_MS, UNTIL_MS
+from tickwise.sources.sinks import new_run_folder, write_table
 from tickwise.sources.topics import read_event_models, read_event_payloads, read_sink_records
 
 
@@ -36,6 +37,16 @@ def json_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
+def json_strict_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load JSON events in log order and stop at the first payload that is rejected.
+
+    Returns the written table; if a payload was rejected, its row says why.
+    """
+    out = f"{new_run_folder(spark, 'json_strict_load')}/events"
+    write_table(E.load_until_reject(read_event_payloads(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
 def json_to_records(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = E.json_split(read_event_payloads(spark, folder))
     return E.events_to_records(good)
@@ -143,7 +154,7 @@ parsed AS (SELECT log_offset, record_ts, payload,
         CASE WHEN NOT null_event THEN json_extract_string(otxt, '$.name') END AS name,
         CASE WHEN NOT null_event THEN coalesce(make_timestamp(CAST(dt_ms AS BIGINT) * 1000),
                                                CAST(dt_iso AS TIMESTAMP)) END AS date_time,
-        CASE WHEN NOT null_event THEN CAST(n_val AS INTEGER) END AS number
+        CASE WHEN NOT null_event THEN TRY_CAST(n_val AS INTEGER) END AS number
       FROM k)"""
 
 JSON_INGEST_SQL = _PARSED_PAYLOADS + """
@@ -153,6 +164,13 @@ JSON_REJECTS_SQL = _PARSED_PAYLOADS + """
 SELECT log_offset, reason, CAST(octet_length(payload) AS INTEGER) AS payload_bytes
 FROM parsed WHERE reason IS NOT NULL"""
 
+JSON_STRICT_LOAD_JOB_SQL = _PARSED_PAYLOADS + """,
+stop AS (SELECT min(log_offset) AS last FROM parsed WHERE reason IS NOT NULL)
+SELECT log_offset, CASE WHEN reason IS NULL THEN name END AS name,
+       CASE WHEN reason IS NULL THEN date_time END AS date_time,
+       CASE WHEN reason IS NULL THEN number END AS number, reason
+FROM parsed, stop WHERE last IS NULL OR log_offset <= last"""
+
 JSON_TO_RECORDS_SQL = _PARSED_PAYLOADS + f"""
 SELECT log_offset AS seq, name AS key, {_MS.format(c='record_ts')} AS ts_ms,
        {_MS.format(c='date_time')} AS value

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import be_bytes, ms_to_timestamp, render_ms
 from tickwise.operators import release as R
+from tickwise.operators.ordered import with_position
 from tickwise.operators.records import (
     distinct_records,
+    partitioned_scan,
     producer_retries as retries,
     record_scan as scan,
     rejected_records as rejects,
@@ -29,7 +31,7 @@ from tickwise.plans.common import (
     keyed_records,
 )
 from tickwise.sources.sinks import new_run_folder, write_table
-from tickwise.sources.topics import read_topic_records
+from tickwise.sources.topics import read_kafka_topic, read_partitioned_records, read_topic_records
 
 
 def record_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +39,21 @@ def record_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan(read_topic_records(spark, folder))
 
 
+def kafka_record_scan(
+    spark: SparkSession, folder: str, servers: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """A topic with several partitions as typed records in one order.
+
+    Offsets count within a partition, so records are ordered by record time,
+    then partition and offset. With ``servers`` and ``topic`` the broker's
+    topic is read, otherwise its dump in ``folder``.
+    """
+    raw = read_kafka_topic(spark, servers, topic, stream=False) if servers else read_partitioned_records(spark, folder)
+    order = ["ts_ms", "topic_partition", "log_offset"]
+    placed = with_position(partitioned_scan(raw), order, f"{new_run_folder(spark, 'kafka_record_scan')}/records")
+    return placed.select("seq", "topic_partition", "log_offset", "key", "ts_ms", "value")
+
+
 def rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Every record under the constant key ``'1'``; nothing is dropped."""
     return rekey_records(record_scan(spark, folder)).select("seq", "key", "ts_ms", "value")
@@ -166,6 +183,15 @@ _RENDER = "'%a %b %d %H:%M:%S UTC %Y'"
 
 RECORD_SCAN_SQL = with_ctes(_D, body="SELECT seq, key, ts_ms, value, value_bytes FROM dec")
 
+KAFKA_RECORD_SCAN_SQL = """
+WITH one AS (SELECT DISTINCT topic_partition, log_offset, decode(key) AS key,
+                    CAST(floor(epoch_us(record_ts) / 1000) AS BIGINT) AS ts_ms,
+                    CASE WHEN octet_length(value) = 8 THEN CAST('0x' || hex(value) AS UBIGINT)::HUGEINT END AS u
+             FROM partitioned_records)
+SELECT row_number() OVER (ORDER BY ts_ms, topic_partition, log_offset) AS seq, topic_partition, log_offset, key, ts_ms,
+       CAST(CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS BIGINT) AS value
+FROM one"""
+
 REKEY_SQL = with_ctes(_D, body="SELECT seq, '1' AS key, ts_ms, value FROM dec")
 
 REJECTED_RECORDS_SQL = with_ctes(_D, body="""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import windows as W
-from tickwise.operators.ordered import with_running_sum, with_stream_time
+from tickwise.operators.ordered import plan_blocks, with_running_sum, with_stream_time
 from tickwise.operators.records import accepted_records, distinct_records
 from tickwise.plans.common import (
     DECODED_TOPIC_CTE,
@@ -34,6 +34,7 @@ from tickwise.plans.common import (
 )
 from tickwise.functions.codecs import floor_to
 from tickwise.sources.sinks import ensure_checkpoint_dir
+from tickwise.sources.topics import read_topic_records
 
 
 def tumbling_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,8 @@ def grace_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable record, keyless ones included, with its tumbling window,
     stream time at arrival and whether it came too late for the window."""
     records = accepted_records(topic(spark, folder), keyed=False).select("seq", "key", "ts_ms", "value")
-    flagged = W.late_records(with_stream_time(records), WINDOW_MS, GRACE_MS)
+    blocks = plan_blocks(read_topic_records(spark, folder), "log_offset")
+    flagged = W.late_records(with_stream_time(records, blocks=blocks), WINDOW_MS, GRACE_MS)
     return flagged.select("seq", "key", "ts_ms", "value", W.START, W.ST, "late")
 
 
@@ -121,6 +123,12 @@ def window_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return W.sliding_changelog(timed, SLIDING_DIFF_MS, GRACE_MS, "count", blocks)
 
 
+def sliding_count_changelog_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every update of the sliding-window counts of each record key, unmerged."""
+    timed, blocks = timed_records_and_blocks(spark, folder, True)
+    return W.sliding_changelog(timed, SLIDING_DIFF_MS, GRACE_MS, "count", blocks)
+
+
 def sliding_first_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, "first")
 
@@ -221,8 +229,8 @@ SELECT key, s AS window_start_ms, s + 9 AS window_end_ms, {measure} AS value
 FROM counted GROUP BY key, s""")
 
 
-def _sliding_changelog_sql(measure: str) -> str:
-    return with_ctes(*_base(False), _SLIDING, _SLIDING_UPDATES, body=f"""
+def _sliding_changelog_sql(measure: str, per_key: bool = False) -> str:
+    return with_ctes(*_base(per_key), _SLIDING, _SLIDING_UPDATES, body=f"""
 SELECT l.u AS seq, l.key, l.s AS window_start_ms, l.s + 9 AS window_end_ms, {measure} AS value
 FROM live l JOIN mem m ON m.key = l.key AND m.s = l.s AND m.seq <= l.u
 GROUP BY l.key, l.s, l.u""")
@@ -245,6 +253,7 @@ SLIDING_FIRST_PER_KEY_SQL = _sliding_sql(True, _FIRST)
 SLIDING_COUNT_PER_KEY_SQL = _sliding_sql(True, _COUNT)
 
 WINDOW_CHANGELOG_SQL = _sliding_changelog_sql("count(*)")
+SLIDING_COUNT_CHANGELOG_PER_KEY_SQL = _sliding_changelog_sql("count(*)", True)
 SLIDING_FIRST_CHANGELOG_SQL = _sliding_changelog_sql("arg_min(m.value, m.seq)")
 
 TUMBLING_CHANGELOG_SQL = with_ctes(*_base(False), _TUMBLING, body="""

@@ -20,6 +20,8 @@ TOPIC_RECORDS_SCHEMA = (
 EVENT_PAYLOADS_SCHEMA = "log_offset bigint, key binary, payload binary, record_ts timestamp"
 # Output topic of the release job: released key, due time, release tick.
 SINK_RECORDS_SCHEMA = "log_offset bigint, key binary, value binary, record_ts timestamp"
+# Input topic with several partitions; offsets count within a partition.
+PARTITIONED_RECORDS_SCHEMA = "log_offset bigint, topic_partition bigint, key binary, value binary, record_ts timestamp"
 # Typed events before they are published.
 EVENT_MODELS_SCHEMA = "event_id bigint, name string, date_time timestamp, number int"
 
@@ -27,6 +29,7 @@ SCHEMAS = {
     "topic_records": TOPIC_RECORDS_SCHEMA,
     "event_payloads": EVENT_PAYLOADS_SCHEMA,
     "sink_records": SINK_RECORDS_SCHEMA,
+    "partitioned_records": PARTITIONED_RECORDS_SCHEMA,
     "event_models": EVENT_MODELS_SCHEMA,
 }
 
@@ -59,6 +62,10 @@ def read_event_models(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "event_models")
 
 
+def read_partitioned_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "partitioned_records")
+
+
 def read_topic_stream(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = 1
 ) -> DataFrame:
@@ -79,8 +86,8 @@ def read_kafka_topic(
 ) -> DataFrame:
     """A Kafka topic with the column names of the topic dumps.
 
-    Offsets order one Kafka partition only; with several partitions the caller
-    must supply a total order. Needs the Kafka connector on the class path.
+    Offsets order one Kafka partition only; for several partitions see
+    :func:`tickwise.operators.records.partitioned_scan`. Needs the Kafka connector on the class path.
     """
     reader = spark.readStream if stream else spark.read
     raw = (
@@ -88,12 +95,30 @@ def read_kafka_topic(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("includeHeaders", "true")
         .load()
     )
     return raw.select(
         F.col("offset").alias("log_offset"),
+        F.col("partition").cast("long").alias("topic_partition"),
         "key",
         "value",
         F.col("timestamp").alias("record_ts"),
         F.col("headers").cast("array<struct<key:string, value:binary>>").alias("headers"),
     )
+
+
+def write_kafka_topic(records: DataFrame, servers: str, topic: str) -> None:
+    """Append the key and value bytes of ``records`` to a Kafka topic.
+
+    The broker or its client sets the record time. Needs the Kafka connector
+    on the class path. A task that is run again sends its records again, so
+    readers should expect repeats at new offsets.
+    """
+    (
+        records.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )

@@ -134,7 +134,7 @@ class WindowJob:
         if span["lo"] is None:
             timed = usable.withColumn(W.ST, F.lit(None).cast("long"))
         else:
-            timed = with_stream_time(usable, blocks=blocks_for_span(spark, span["lo"], span["hi"]))
+            timed = with_stream_time(usable, blocks=blocks_for_span(span["lo"], span["hi"]))
         if st_prev is not None:
             timed = timed.withColumn(W.ST, F.greatest(W.ST, F.lit(st_prev).cast("long")))
         partials = self._partials(timed)
