@@ -14,6 +14,7 @@ from tickwise.plans import audits, events, jobs, records, windows
 MODULES = [audits, records, windows, events, jobs]
 # Streaming jobs replay the topic several times; they run on the small data only.
 STREAMING = {
+    "broker_release_job",
     "delayed_release_job", "delayed_release_restart", "streaming_first_per_key", "json_event_load_job",
     "tumbling_window_job", "hopping_window_job", "sliding_window_job", "sliding_count_total_job",
 }

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import AnalysisException
 
 from tickwise.sources.sinks import new_run_folder
-from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA
-from tickwise.streaming.first_wins import FirstWinsJob, released
+from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
+from tickwise.streaming.first_wins import released
 from tickwise.streaming.microbatch import BatchStore
-from tickwise.streaming.window_jobs import WindowJob, final_windows
-from tickwise.plans.jobs import KEPT_SCHEMA, _topic_for_release
+from tickwise.streaming.window_jobs import WindowJob, final_windows, published_updates, running_totals
+from tickwise.plans.jobs import release_job
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -26,21 +27,58 @@ def raw(spark, rows):
     return spark.createDataFrame(data, TOPIC_RECORDS_SCHEMA)
 
 
-def test_release_batch_retry_and_restart(spark):
+def replay(spark, root, job, batches):
+    """Give each of ``batches`` to ``job`` as a segment of its own; ``job()`` makes a new one, as a restart does."""
+    for rows in batches:
+        raw(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        job().run_available(read_topic_stream(spark, f"{root}/source", TOPIC_RECORDS_SCHEMA, None))
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_release_over_restarts(spark):
     root = new_run_folder(spark, "test-release")
-    job = FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"], release="once")
-    first = raw(spark, [(0, "a", 2000, 100), (1, "b", 5000, 200), (2, None, 1, 300)])
-    job(first, 0)
-    job(first, 0)  # the same batch again, as after a failure before commit
-    second = raw(spark, [(3, "a", 100, 2500), (4, "c", 0, 6100)])
-    job(second, 1)
-    out = sorted(tuple(r) for r in released(spark, root).collect())
-    # The clock ends at 6100 ms: a and b are due; c arrives at 6100, so its first tick 7000 is not reached.
-    assert out == [("a", 2000, 2000), ("b", 5000, 5000)]
-    state = BatchStore(root).read(spark, "state", KEPT_SCHEMA)
-    assert sorted((r["key"], r["value"]) for r in state.collect()) == [("a", 2000), ("b", 5000), ("c", 0)]
+    replay(spark, root, lambda: release_job(root), [
+        [(0, "a", 2000, 100), (1, "b", 5000, 200), (2, None, 1, 300)],
+        [(0, "a", 2000, 100), (3, "a", 100, 2500), (4, "c", 0, 2600)],  # offset 0 again: a copy
+        [(5, "d", 9000, 6100), (6, "b", 1, 6000)],
+    ])
+    # The clock ends at 6100 ms, so d isn't due. c is due at its own record time.
+    assert rows(released(spark, root)) == [(0, "a", 2000, 2000), (0, "b", 5000, 5000), (0, "c", 0, 3000)]
+    assert rows(release_job(root).state(spark).select("key", "seq", "value")) == [("a", 0, 2000), ("b", 1, 5000), ("c", 4, 0), ("d", 5, 9000)]
     quarantine = BatchStore(root).read(spark, "quarantine", "seq long, reason string, value_bytes int")
-    assert [(r["seq"], r["reason"]) for r in quarantine.collect()] == [(2, "null_key")]
+    assert rows(quarantine.select("seq", "reason")) == [(2, "null_key")]
+
+
+def test_batch_that_runs_again_releases_once(spark):
+    root = new_run_folder(spark, "test-retry")
+    job = release_job(root)
+    schema = "topic_partition long, key string, seq long, ts_ms long, value long, last_seq long, last_ts_ms long"
+    first = spark.createDataFrame([(0, "a", 0, 100, 2000, 0, 100), (1, "a", 0, 2500, 1, 0, 2500)], schema)
+    second = spark.createDataFrame([(0, "a", 0, 100, 2000, 7, 4000), (1, "b", 1, 300, 1, 1, 300)], schema)
+    for batch, batch_id in ((first, 0), (first, 0), (second, 1), (second, 1)):
+        job.keep(batch, batch_id)
+    assert rows(released(spark, root)) == [(0, "a", 2000, 2000), (1, "a", 1, 3000), (1, "b", 1, 1000)]
+
+
+def test_lost_job_folder_is_an_error(spark):
+    job = release_job(new_run_folder(spark, "test-lost"))
+    schema = "topic_partition long, key string, seq long, ts_ms long, value long, last_seq long, last_ts_ms long"
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job.keep(spark.createDataFrame([], schema), 3)
+
+
+def test_repeat_mode_emits_all_due_records_on_each_new_tick(spark):
+    root = new_run_folder(spark, "test-repeat")
+    replay(spark, root, lambda: release_job(root, "repeat"), [
+        [(0, "a", 500, 1100)],
+        [(1, "b", 500, 1900)],
+        [(2, "c", 500, 3100)],
+    ])
+    # a is due at 1100 ms, after tick 1000. The second batch reaches no new tick.
+    assert rows(released(spark, root).select("key", "tick_ms")) == [("a", 3000), ("b", 3000)]
 
 
 def test_late_record_in_same_batch_changes_nothing(spark):
@@ -53,23 +91,12 @@ def test_late_record_in_same_batch_changes_nothing(spark):
     assert got == {9: 100, 27: 300}
 
 
-def test_state_snapshots_give_the_same_state(spark):
-    batches = [
-        [(0, "a", 10, 100), (1, "b", 20, 200)],
-        [(2, "a", 11, 300), (3, "c", 30, 400)],
-        [(4, "d", 40, 500), (5, "b", 21, 600)],
-        [(6, "c", 31, 700), (7, "e", 50, 800)],
-        [(8, "a", 12, 900), (9, "f", 60, 1000)],
-    ]
-    states = []
-    for every in (0, 2):
-        root = new_run_folder(spark, f"test-snapshot-{every}")
-        job = FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"], snapshot_every=every)
-        for i, rows in enumerate(batches):
-            job(raw(spark, rows), i)
-            if i == 2:
-                job(raw(spark, rows), i)  # a retried batch
-        state = BatchStore(root).read(spark, "state", KEPT_SCHEMA)
-        states.append(sorted((r["key"], r["seq"], r["value"]) for r in state.collect()))
-    assert states[0] == states[1]
-    assert [k for k, _, _ in states[0]] == ["a", "b", "c", "d", "e", "f"]
+def test_sliding_updates_and_totals_per_batch(spark):
+    root = new_run_folder(spark, "test-sliding")
+    job = WindowJob(root, kind="sliding", measure="count", running_total=True)
+    job(raw(spark, [(0, "x", 1, 100)]), 0)
+    job(raw(spark, [(0, "x", 1, 100), (1, "x", 1, 105)]), 1)  # offset 0 again: a copy
+    job(raw(spark, [(2, "x", 1, 200), (3, "x", 1, 100)]), 2)  # offset 3 is too late for its windows
+    got = rows(published_updates(spark, root).select("batch_id", "window_start_ms", "value"))
+    assert got == [(0, 91, 1), (1, 96, 2), (1, 101, 1), (2, 191, 1)]
+    assert rows(running_totals(spark, root).select("batch_id", "batch_total", "running_total")) == [(0, 1, 1), (1, 3, 4), (2, 1, 5)]

@@ -21,9 +21,11 @@ def decode_records(raw: DataFrame) -> DataFrame:
     """Typed columns of every raw row, copies included.
 
     Adds ``value_bytes`` (length of the value, null for a null value) and
-    ``key_utf8`` (whether the key bytes are valid UTF-8).
+    ``key_utf8`` (whether the key bytes are valid UTF-8). ``topic_partition``
+    is kept where there is one.
     """
     return raw.select(
+        *[c for c in raw.columns if c == "topic_partition"],
         F.col("log_offset").alias("seq"),
         utf8_text("key").alias("key"),
         epoch_ms("record_ts").alias("ts_ms"),

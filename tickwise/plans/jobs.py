@@ -1,18 +1,21 @@
 """Streaming and publishing jobs over the dataset tables.
 
-Streaming jobs replay a topic table as a stream: the table is appended to a
-source folder in arrival segments and the job catches up after each one,
-restarting from its checkpoint. All job folders live in a fresh run folder
+Streaming jobs read a topic table as a stream. Where the output shows restarts
+or single micro-batches, the table is first appended to a source folder in
+arrival segments, and the job catches up after each one. All job folders live in a fresh run folder
 under the session's checkpoint directory. Each function returns what the job
 left in its output, read back from storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.codecs import be_bytes, ms_to_timestamp
+from tickwise.functions.codecs import be_bytes, epoch_ms, ms_to_timestamp
+from tickwise.functions.json_event import parse_event_payloads
 from tickwise.operators import events as E
 from tickwise.operators.ordered import plan_blocks
 from tickwise.operators.records import accepted_records, decode_records
@@ -32,14 +35,14 @@ from tickwise.plans.common import (
 )
 from tickwise.sources.sinks import BATCH, new_run_folder, read_batches, write_batch
 from tickwise.sources.topics import (
-    EVENT_PAYLOADS_SCHEMA,
-    TOPIC_RECORDS_SCHEMA,
     read_event_models,
-    read_event_payloads,
+    read_kafka_topic,
+    read_table_stream,
     read_topic_records,
+    write_kafka_topic,
 )
 from tickwise.streaming.first_wins import FirstWinsJob, released
-from tickwise.streaming.microbatch import BatchStore, replay_segments
+from tickwise.streaming.microbatch import replay_segments, run_available
 from tickwise.streaming.window_jobs import (
     WindowJob,
     final_windows,
@@ -48,34 +51,31 @@ from tickwise.streaming.window_jobs import (
     topic_quarantine,
 )
 
-KEPT_SCHEMA = "key string, seq bigint, ts_ms bigint, value bigint"
-EVENT_TABLE_SCHEMA = "key string, seq bigint, date_time timestamp, number int"
-# Arrival segments a replayed topic is cut into (each one restarts the job).
+# Arrival segments of the jobs whose output shows every micro-batch.
 SEGMENTS = 3
 
 
-def _topic_for_release(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    decoded = decode_records(batch)
-    usable = accepted_records(decoded, keyed=True).select("seq", "key", "ts_ms", "value")
-    return usable, topic_quarantine(decoded, keyed=True)
+def _topic_for_release(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    decoded = decode_records(raw)
+    return accepted_records(decoded, keyed=True).drop("value_bytes", "key_utf8"), topic_quarantine(decoded, keyed=True)
 
 
-def _payloads_for_event_table(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    good, bad = E.json_split(batch)
-    usable = good.where(F.col("name").isNotNull()).select(
-        F.col("name").alias("key"), F.col("log_offset").alias("seq"), "date_time", "number"
+def _payloads_for_event_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = parse_event_payloads(raw)
+    usable = parsed.where(F.col("reason").isNull() & F.col("name").isNotNull()).select(
+        F.col("name").alias("key"), F.col("log_offset").alias("seq"), epoch_ms("record_ts").alias("ts_ms"), "date_time", "number"
     )
-    return usable, bad
+    return usable, E.json_split(raw)[1]
 
 
-def release_handler(root: str, mode: str | None = "once") -> FirstWinsJob:
-    """``foreachBatch`` handler of the release job over the input topic.
+def release_job(root: str, mode: str | None = "once", publish: Callable[[DataFrame], None] | None = None) -> FirstWinsJob:
+    """The release job over an input topic.
 
     ``mode`` is ``once``, ``repeat`` or None (keep first-write-wins state
-    only). ``root`` is a folder every executor can reach; the handler keeps
-    its state, outputs and quarantine there.
+    only). ``root`` is a folder every executor can reach; the job keeps its
+    checkpoint, outputs and quarantine there.
     """
-    return FirstWinsJob(root, _topic_for_release, KEPT_SCHEMA, ["ts_ms", "value"], release=mode)
+    return FirstWinsJob(root, _topic_for_release, "ts_ms long, value long", release=mode, publish=publish)
 
 
 def window_handler(root: str, **settings) -> WindowJob:
@@ -83,57 +83,71 @@ def window_handler(root: str, **settings) -> WindowJob:
     return WindowJob(root, **settings)
 
 
-def _replay_topic(spark: SparkSession, folder: str, handler, root: str, parts: int = SEGMENTS) -> None:
-    table = read_topic_records(spark, folder)
-    replay_segments(
-        spark, table, f"{root}/source", TOPIC_RECORDS_SCHEMA, handler, f"{root}/checkpoint", parts
-    )
-
-
-def _release_job(spark: SparkSession, folder: str, name: str, mode: str, parts: int) -> DataFrame:
-    root = new_run_folder(spark, name)
-    _replay_topic(spark, folder, release_handler(root, mode), root, parts)
-    return released(spark, root)
-
-
 def delayed_release_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming release: each key's first record, released once when due."""
-    return _release_job(spark, folder, "delayed_release", "once", SEGMENTS)
+    root = new_run_folder(spark, "delayed_release")
+    release_job(root).run_available(read_table_stream(spark, folder, "topic_records"))
+    return released(spark, root).drop("topic_partition")
 
 
 def delayed_release_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The release job stopped at the median offset and restarted from its checkpoint."""
-    return _release_job(spark, folder, "delayed_release_restart", "once", 2)
+    root = new_run_folder(spark, "delayed_release_restart")
+    replay_segments(read_topic_records(spark, folder), f"{root}/source", lambda stream: release_job(root).run_available(stream), 2)
+    return released(spark, root).drop("topic_partition")
 
 
 def delayed_release_repeat_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The release job in repeat mode: all due records again on every new clock tick."""
-    return _release_job(spark, folder, "delayed_release_repeat", "repeat", SEGMENTS)
+    """The release job in repeat mode: all due records again on new clock ticks, one tick per micro-batch at most."""
+    root = new_run_folder(spark, "delayed_release_repeat")
+    job = release_job(root, "repeat")
+    replay_segments(read_topic_records(spark, folder), f"{root}/source", job.run_available, SEGMENTS)
+    return released(spark, root).drop("topic_partition")
+
+
+def broker_release_job(
+    spark: SparkSession, folder: str, servers: str | None = None, topic: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The release job on a topic of several partitions, each with state of its own.
+
+    With ``servers``, the broker's ``topic`` is read and released records go to
+    its topic ``output`` as well; otherwise the topic's dump in ``folder`` is read.
+    """
+    root = new_run_folder(spark, "broker_release")
+    if servers:
+        stream, publish = read_kafka_topic(spark, servers, topic), lambda rows: write_kafka_topic(rows, servers, output)
+    else:
+        stream, publish = read_table_stream(spark, folder, "partitioned_records"), None
+    release_job(root, publish=publish).run_available(stream)
+    return released(spark, root)
 
 
 def streaming_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """First-write-wins state kept by a streaming job, read as a table."""
-    root = new_run_folder(spark, "streaming_first_per_key")
-    _replay_topic(spark, folder, release_handler(root, None), root)
-    state = BatchStore(root).read(spark, "state", KEPT_SCHEMA)
-    return state.select("seq", "key", "ts_ms", "value")
+    job = release_job(new_run_folder(spark, "streaming_first_per_key"), None)
+    job.run_available(read_table_stream(spark, folder, "topic_records"))
+    return job.state(spark).select("seq", "key", "ts_ms", "value")
 
 
 def json_event_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed JSON events merged into a table keyed by name, first arrival wins."""
     root = new_run_folder(spark, "json_event_load")
-    job = FirstWinsJob(root, _payloads_for_event_table, EVENT_TABLE_SCHEMA, ["date_time", "number"])
-    table = read_event_payloads(spark, folder)
-    replay_segments(
-        spark, table, f"{root}/source", EVENT_PAYLOADS_SCHEMA, job, f"{root}/checkpoint", SEGMENTS
-    )
-    state = BatchStore(root).read(spark, "state", EVENT_TABLE_SCHEMA)
-    return state.select(F.col("key").alias("name"), F.col("seq").alias("log_offset"), "date_time", "number")
+    job = FirstWinsJob(root, _payloads_for_event_table, "date_time timestamp, number int")
+    job.run_available(read_table_stream(spark, folder, "event_payloads"))
+    return job.state(spark).select(F.col("key").alias("name"), F.col("seq").alias("log_offset"), "date_time", "number")
 
 
-def _window_job(spark: SparkSession, folder: str, name: str, **settings) -> str:
+def _window_job(spark: SparkSession, folder: str, name: str, parts: int = 1, **settings) -> str:
     root = new_run_folder(spark, name)
-    _replay_topic(spark, folder, window_handler(root, **settings), root)
+    handler = window_handler(root, **settings)
+
+    def run(stream: DataFrame) -> None:
+        run_available(stream, handler, f"{root}/checkpoint")
+
+    if parts == 1:
+        run(read_table_stream(spark, folder, "topic_records"))
+    else:
+        replay_segments(read_topic_records(spark, folder), f"{root}/source", run, parts)
     return root
 
 
@@ -155,26 +169,24 @@ def sliding_window_job(spark: SparkSession, folder: str) -> DataFrame:
     return final_windows(spark, root)
 
 
-def _sliding_count_job(spark: SparkSession, folder: str, name: str) -> str:
-    return _window_job(spark, folder, name, kind="sliding", measure="count",
+def _sliding_count_job(spark: SparkSession, folder: str, name: str, parts: int) -> str:
+    return _window_job(spark, folder, name, parts, kind="sliding", measure="count",
                        size=SLIDING_DIFF_MS, grace=GRACE_MS, running_total=True)
 
 
 def sliding_count_total_job(spark: SparkSession, folder: str) -> DataFrame:
     """Final sliding counts of the streaming count job (its totals are a side output)."""
-    return final_windows(spark, _sliding_count_job(spark, folder, "sliding_count_total"))
+    return final_windows(spark, _sliding_count_job(spark, folder, "sliding_count_total", 1))
 
 
 def streaming_window_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding-count updates as the streaming job published them, per micro-batch."""
-    root = _sliding_count_job(spark, folder, "streaming_window_changelog")
-    return published_updates(spark, root)
+    return published_updates(spark, _sliding_count_job(spark, folder, "streaming_window_changelog", SEGMENTS))
 
 
 def streaming_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of published sliding-count updates, per micro-batch."""
-    root = _sliding_count_job(spark, folder, "streaming_running_total")
-    return running_totals(spark, root)
+    return running_totals(spark, _sliding_count_job(spark, folder, "streaming_running_total", SEGMENTS))
 
 
 # --- publishing ------------------------------------------------------------------
@@ -250,6 +262,17 @@ SELECT key, value, ((greatest(ts_ms, value) + 999) // 1000) * 1000 AS tick_ms
 FROM kept
 WHERE greatest(ts_ms, value) <= (SELECT max(ts_ms) FROM acc) - (((SELECT max(ts_ms) FROM acc) % 1000 + 1000) % 1000)""")
 DELAYED_RELEASE_RESTART_SQL = DELAYED_RELEASE_JOB_SQL
+BROKER_RELEASE_JOB_SQL = """
+WITH raw AS (SELECT topic_partition, log_offset, decode(key) AS key,
+                    CAST(floor(epoch_us(record_ts) / 1000) AS BIGINT) AS ts_ms,
+                    CAST('0x' || hex(value) AS UBIGINT)::HUGEINT AS u
+             FROM partitioned_records WHERE key IS NOT NULL AND octet_length(value) = 8),
+acc AS (SELECT * EXCLUDE u, CAST(CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS BIGINT) AS value
+        FROM raw WHERE ts_ms >= 0),
+kept AS (SELECT topic_partition, key, arg_min(value, log_offset) AS value,
+                greatest(arg_min(ts_ms, log_offset), arg_min(value, log_offset)) AS due FROM acc GROUP BY ALL)
+SELECT topic_partition, key, value, ((due + 999) // 1000) * 1000 AS tick_ms
+FROM kept WHERE due <= (SELECT max(ts_ms) // 1000 * 1000 FROM acc)"""
 STREAMING_FIRST_PER_KEY_SQL = record_queries.FIRST_PER_KEY_SQL
 TUMBLING_WINDOW_JOB_SQL = window_queries.TUMBLING_FIRST_SQL
 HOPPING_WINDOW_JOB_SQL = window_queries.HOPPING_FIRST_SQL

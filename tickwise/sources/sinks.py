@@ -1,8 +1,8 @@
 """Folder sinks with idempotent batch writes, and the job work area.
 
 Outputs are Parquet folders partitioned by ``batch_id``. Writing a batch
-replaces that batch's partition only (dynamic partition overwrite), so a
-batch written again after a failure or restart leaves each row once.
+replaces that batch's partition only, so a batch written again after a failure
+or restart leaves each row once.
 
 Job folders live under the session's ``spark.checkpoint.dir``, the shared
 folder a cluster names for checkpoints. Only a single-machine session without
@@ -49,13 +49,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of ``folder``, replacing any earlier copy."""
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(folder)
-    )
+    df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={int(batch_id)}")
 
 
 def write_table(df: DataFrame, folder: str) -> None:
@@ -72,7 +66,9 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
     full = f"{schema}, {BATCH} long"
     try:
         df = spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(int(before)))
@@ -80,5 +76,5 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
 
 
 def read_batch(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
-    """One batch of ``folder``; empty when it was never written."""
-    return read_batches(spark, folder, schema).where(F.col(BATCH) == F.lit(int(batch_id)))
+    """One batch of ``folder``, which must have been written."""
+    return spark.read.schema(schema).parquet(f"{folder}/{BATCH}={int(batch_id)}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Input topic: arrival offset, key and value bytes, producer time and headers.
 TOPIC_RECORDS_SCHEMA = (
@@ -67,7 +68,7 @@ def read_partitioned_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_topic_stream(
-    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, schema: str | StructType, files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Streaming read of a folder of topic log segments (Parquet files).
 
@@ -81,6 +82,14 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Streaming read of one table of a dataset folder; its files form one micro-batch.
+
+    The braces make the path a pattern, which may name a single file as well as a folder.
+    """
+    return read_topic_stream(spark, f"{folder.rstrip('/')}/{{{name}.parquet}}", SCHEMAS[name], None)
+
+
 def read_kafka_topic(
     spark: SparkSession, servers: str, topic: str, stream: bool = True
 ) -> DataFrame:
@@ -112,13 +121,15 @@ def write_kafka_topic(records: DataFrame, servers: str, topic: str) -> None:
     """Append the key and value bytes of ``records`` to a Kafka topic.
 
     The broker or its client sets the record time. Needs the Kafka connector
-    on the class path. A task that is run again sends its records again, so
-    readers should expect repeats at new offsets.
+    on the class path. A record counts as written when all replicas have it. A
+    task that is run again sends its records again, so readers should expect
+    repeats at new offsets.
     """
     (
         records.select("key", "value")
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
+        .option("kafka.acks", "all")
         .option("topic", topic)
         .save()
     )

@@ -1,145 +1,159 @@
 """Streaming first-write-wins state, with optional delayed release.
 
-Per micro-batch:
-
-1. decode the batch and quarantine records the state cannot use;
-2. take the first record of every key in the batch (an aggregate, combined
-   map-side, so a hot key costs one row per task);
-3. keep only keys not stored by earlier batches (anti-join with the state)
-   and append them to the state as this batch's partition;
-4. advance the clock (the largest record time seen) and release what fell due.
-
-Earlier state is never rewritten: first write wins, so state only grows by
-new keys. Release in ``once`` mode needs no scan of all state: a record is
-released in the batch whose clock first reaches its first tick, so a batch
-releases the stored records whose due time lies between the previous and the
-new clock, plus due records among its new keys. ``repeat`` mode re-emits
-every due record on each new tick of the clock, as a release service that
-never forgets a released record does on each wall-clock second.
+The first record of every key is a streaming aggregate that Spark keeps in its
+state store, inside the query's checkpoint. Each micro-batch yields the keys
+it touched; a key is new when its first record lies behind everything earlier
+batches have read of its partition. So no batch looks up stored keys.
+
+New first records are appended to a table, sorted by due time. A release reads
+only the ranges of it that fell due since the last batch: in ``once`` mode a
+record is released in the batch whose clock (the largest record time seen)
+first reaches its tick. ``repeat`` mode emits every due record again whenever
+the clock has reached another tick, at most once per micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
-from tickwise.functions.codecs import (
-    be_bytes,
-    be_long,
-    ceil_to,
-    epoch_ms,
-    floor_to,
-    ms_to_timestamp,
-    utf8_text,
-)
+from tickwise.functions.codecs import be_bytes, be_long, ceil_to, epoch_ms, floor_to, ms_to_timestamp, utf8_text
 from tickwise.operators.release import TICK_MS
-from tickwise.streaming.microbatch import BatchStore
+from tickwise.streaming.microbatch import BatchStore, finish, start_stream
 
-# prepare(batch) -> (usable rows with key, seq, ts_ms and payload columns; quarantine rows)
+# prepare(rows) -> (usable rows with key, seq, ts_ms and payload columns; quarantine rows).
+# The usable rows come from a stream, so they must not need state of their own.
 Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+PARTITION = "topic_partition"
+MARKS_SCHEMA = f"{PARTITION} long, last_seq long, last_ts_ms long"
+OUTPUT_SCHEMA = f"{PARTITION} long, key binary, value binary, record_ts timestamp"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, so keys need not fit in memory."""
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROVIDER, before)
+
+
+def first_records(records: DataFrame, columns: list[str]) -> DataFrame:
+    """First record of every key in each partition of a topic, and the last offset and time seen with the key."""
+    return records.groupBy(PARTITION, "key").agg(
+        F.min("seq").alias("seq"), *[F.min_by(c, "seq").alias(c) for c in columns],
+        F.max("seq").alias("last_seq"), F.max("ts_ms").alias("last_ts_ms"))
 
-class FirstWinsJob:
-    """``foreachBatch`` handler keeping the first row of every key.
 
-    ``columns`` are the payload columns kept with a key; ``state_schema``
-    declares them with ``key`` and ``seq``. With ``release`` set to ``once``
-    or ``repeat`` (payload ``ts_ms`` and ``value`` required), due records are
-    appended to the ``output`` folder as wire records.
+class FirstWinsJob:
+    """Streaming job that keeps the first record of every key.
+
+    ``columns`` declares the payload columns kept with a key, as in ``"value
+    long"``. Records without a ``topic_partition`` form one partition. Within a
+    partition, records must arrive in the order of ``seq``; copies of earlier
+    records may come at any time. With ``release`` set to ``once`` or
+    ``repeat`` (columns ``ts_ms`` and ``value`` required), due records are
+    appended to the ``output`` folder as wire records, and given to ``publish``
+    as well if that is set. A batch that is run again replaces its output but
+    publishes again.
     """
 
     def __init__(
         self,
         root: str,
         prepare: Prepare,
-        state_schema: str,
-        columns: list[str],
+        columns: str,
         release: str | None = None,
         tick: int = TICK_MS,
-        snapshot_every: int = 50,
+        publish: Callable[[DataFrame], None] | None = None,
     ):
         if release not in (None, "once", "repeat"):
             raise ValueError(f"unknown release mode {release!r}")
         self.store = BatchStore(root)
         self.prepare = prepare
-        self.state_schema = state_schema
-        self.columns = columns
+        self.columns = [c.split()[0] for c in columns.split(",")]
+        self.state_schema = f"{PARTITION} long, key string, seq long, {columns}" + (", due_ms long" if release else "")
         self.release = release
         self.tick = tick
-        self.snapshot_every = snapshot_every
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        usable, rejected = self.prepare(batch)
-        self.store.write(rejected, "quarantine", batch_id)
-        # Several actions read the batch; keep its usable rows for them.
-        usable = usable.persist()
+        self.publish = publish
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        """Start the job on a raw topic stream: one query for the state, one for the quarantine."""
+        usable = self.prepare(stream)[0]
+        if PARTITION not in usable.columns:
+            usable = usable.withColumn(PARTITION, F.lit(0).cast("long"))
+        with state_on_disk(stream.sparkSession):
+            return [
+                start_stream(first_records(usable, self.columns), self.keep, self.store.path("checkpoint/keys"), **trigger),
+                start_stream(stream, self.reject, self.store.path("checkpoint/rejects"), **trigger),
+            ]
+
+    def run_available(self, stream: DataFrame) -> None:
+        """Process everything the source holds now, then stop."""
+        finish(self.start(stream, availableNow=True))
+
+    def state(self, spark: SparkSession) -> DataFrame:
+        """The first record of every key so far."""
+        return self.store.read(spark, "state", self.state_schema)
+
+    def reject(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.write(self.prepare(batch)[1], "quarantine", batch_id)
+
+    def keep(self, touched: DataFrame, batch_id: int) -> None:
+        """Store the new keys among ``touched`` (see :func:`first_records`) and release what fell due."""
+        spark = touched.sparkSession
+        touched = touched.persist()
         try:
-            self._process(spark, usable, batch_id)
+            marks = self.store.read_previous(spark, "marks", MARKS_SCHEMA, batch_id)
+            seen = marks.unionByName(touched.select(marks.columns)).groupBy(PARTITION).agg(
+                F.max("last_seq").alias("last_seq"), F.max("last_ts_ms").alias("last_ts_ms"))
+            done = marks.select(PARTITION, F.col("last_seq").alias("done"))
+            fresh = touched.drop("last_seq", "last_ts_ms").join(done, PARTITION, "left").where(
+                F.col("done").isNull() | (F.col("seq") > F.col("done"))).drop("done")
+            if self.release:
+                fresh = fresh.withColumn("due_ms", F.greatest("ts_ms", "value"))
+                fresh = fresh.repartitionByRange("due_ms", "key").sortWithinPartitions("due_ms")
+            self.store.write(fresh, "state", batch_id)
+            self.store.write(seen, "marks", batch_id)
         finally:
-            usable.unpersist()
-
-    def _process(self, spark, usable: DataFrame, batch_id: int) -> None:
-        firsts = usable.groupBy("key").agg(
-            F.min("seq").alias("seq"), *[F.min_by(c, "seq").alias(c) for c in self.columns]
-        )
-        progress = self.store.last_progress(spark, batch_id)
-        snapshot = progress["snapshot"] if progress else None
-        stored = self._stored(spark, batch_id, snapshot)
-        fresh = firsts.join(stored.select("key"), "key", "left_anti")
-        self.store.write(fresh, "state", batch_id)
-        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
-            # The full key set so far; later batches read it instead of every
-            # earlier batch folder.
-            written = self.store.read_one(spark, "state", self.state_schema, batch_id)
-            self.store.write(stored.unionByName(written).drop("batch_id"), "snapshot", batch_id)
-            snapshot = batch_id
-
-        clock_prev = progress["clock_ms"] if progress else None
-        seen = usable.agg(F.max("ts_ms")).first()[0] if self.release else None
-        known = [v for v in (clock_prev, seen) if v is not None]
-        clock = max(known) if known else None
-        if self.release and clock is not None:
-            self._release(spark, batch_id, stored, clock_prev, clock)
-        self.store.commit(spark, batch_id, clock_ms=clock, snapshot=snapshot)
-
-    def _stored(self, spark, batch_id: int, snapshot: int | None) -> DataFrame:
-        """Keys stored before ``batch_id``: the latest snapshot plus later batches."""
-        if snapshot is None:
-            return self.store.read(spark, "state", self.state_schema, before=batch_id)
-        base = self.store.read_one(spark, "snapshot", self.state_schema, snapshot)
-        since = self.store.read(spark, "state", self.state_schema, before=batch_id).where(
-            F.col("batch_id") > F.lit(int(snapshot))
-        )
-        return base.unionByName(since)
-
-    def _release(self, spark, batch_id, stored, clock_prev, clock) -> None:
-        new = self.store.read_one(spark, "state", self.state_schema, batch_id)
-        due = F.greatest("ts_ms", "value")
-        now = floor_to(F.lit(clock).cast("long"), self.tick)
+            touched.unpersist()
+        if self.release:
+            self._release(spark, batch_id, self._clock(marks), self._clock(self.store.read_one(spark, "marks", MARKS_SCHEMA, batch_id)))
+
+    def _clock(self, marks: DataFrame) -> int | None:
+        """The last tick that the clock has reached."""
+        return marks.agg(floor_to(F.max("last_ts_ms"), self.tick)).first()[0]
+
+    def _release(self, spark: SparkSession, batch_id: int, before: int | None, now: int | None) -> None:
+        due = F.col("due_ms") <= F.lit(now).cast("long")
+        new = self.store.read_one(spark, "state", self.state_schema, batch_id).where(due)
+        old = self.store.read(spark, "state", self.state_schema, before=batch_id).where(due).drop("batch_id")
         if self.release == "once":
-            before = None if clock_prev is None else floor_to(F.lit(clock_prev).cast("long"), self.tick)
-            late = stored if before is None else stored.where(due > before)
-            out = late.where(due <= now).unionByName(new.where(due <= now))
-            out = out.withColumn("tick_ms", ceil_to(due, self.tick))
+            old = old.where(F.col("due_ms") > F.lit(before).cast("long"))
+            out = old.unionByName(new).withColumn("tick_ms", ceil_to(F.col("due_ms"), self.tick))
         else:
-            if clock_prev is not None and (clock // self.tick) == (clock_prev // self.tick):
-                return
-            out = stored.unionByName(new).where(due <= now).withColumn("tick_ms", now)
+            out = old.unionByName(new).withColumn("tick_ms", F.lit(now).cast("long")).where(F.lit(now != before))
         wire = out.select(
+            PARTITION,
             F.col("key").cast("binary").alias("key"),
             be_bytes("value").alias("value"),
             ms_to_timestamp("tick_ms").alias("record_ts"),
         )
         self.store.write(wire, "output", batch_id)
+        if self.publish:
+            self.publish(self.store.read_one(spark, "output", OUTPUT_SCHEMA, batch_id))
 
 
-def released(spark, root: str) -> DataFrame:
-    """Everything a release job published, decoded: key, value, tick_ms."""
-    store = BatchStore(root)
-    wire = store.read(spark, "output", "key binary, value binary, record_ts timestamp")
-    return wire.select(
-        utf8_text("key").alias("key"), be_long("value").alias("value"), epoch_ms("record_ts").alias("tick_ms")
-    )
+def released(spark: SparkSession, root: str) -> DataFrame:
+    """Everything a release job published, decoded: topic_partition, key, value, tick_ms."""
+    return BatchStore(root).read(spark, "output", OUTPUT_SCHEMA).select(
+        PARTITION, utf8_text("key").alias("key"), be_long("value").alias("value"), epoch_ms("record_ts").alias("tick_ms"))

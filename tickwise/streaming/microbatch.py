@@ -15,15 +15,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
-from tickwise.sources.sinks import BATCH, read_batches, write_batch
+from tickwise.sources.sinks import read_batch, read_batches, write_batch
 from tickwise.sources.topics import read_topic_stream
 
 
 class BatchStore:
     """Folders of one streaming job: ``<root>/<name>/batch_id=<n>``."""
 
-    PROGRESS_SCHEMA = "stream_time_ms long, clock_ms long, total long, snapshot long, last_seq long"
+    PROGRESS_SCHEMA = "stream_time_ms long, total long, last_seq long"
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -38,22 +39,43 @@ class BatchStore:
         return read_batches(spark, self.path(name), schema, before)
 
     def read_one(self, spark: SparkSession, name: str, schema: str, batch_id: int) -> DataFrame:
-        return self.read(spark, name, schema).where(F.col(BATCH) == F.lit(int(batch_id)))
+        return read_batch(spark, self.path(name), schema, batch_id)
+
+    def read_previous(self, spark: SparkSession, name: str, schema: str, batch_id: int) -> DataFrame:
+        """What the batch before ``batch_id`` wrote; empty for the first batch.
+
+        Fails when a later batch finds nothing, as the job's folders are lost then.
+        """
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        return self.read_one(spark, name, schema, batch_id - 1)
 
     def last_progress(self, spark: SparkSession, batch_id: int) -> Row | None:
-        """Progress committed by the latest batch before ``batch_id``."""
-        rows = (
-            self.read(spark, "progress", self.PROGRESS_SCHEMA, before=batch_id)
-            .orderBy(F.col(BATCH).desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0] if rows else None
+        """Progress committed by the batch before ``batch_id``."""
+        return self.read_previous(spark, "progress", self.PROGRESS_SCHEMA, batch_id).first()
 
     def commit(self, spark: SparkSession, batch_id: int, **values: int | None) -> None:
-        row = {k: values.get(k) for k in ("stream_time_ms", "clock_ms", "total", "snapshot", "last_seq")}
-        df = spark.createDataFrame([row], self.PROGRESS_SCHEMA)
-        self.write(df, "progress", batch_id)
+        row = {k: values.get(k) for k in ("stream_time_ms", "total", "last_seq")}
+        self.write(spark.createDataFrame([row], self.PROGRESS_SCHEMA), "progress", batch_id)
+
+
+def start_stream(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, **trigger
+) -> StreamingQuery:
+    """Start a query that gives ``handler`` each micro-batch; an aggregate gives the groups it changed."""
+    writer = stream.writeStream.foreachBatch(handler).outputMode("update").option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def finish(queries: list[StreamingQuery], timeout_s: int | None = None) -> None:
+    """Wait until all ``queries`` have ended; when one fails or takes too long, stop the others."""
+    try:
+        for query in queries:
+            if query.awaitTermination(timeout_s) is False:
+                raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def run_available(
@@ -67,19 +89,7 @@ def run_available(
     Restarting with the same checkpoint continues after the last committed
     micro-batch. A run may take as long as it needs unless ``timeout_s`` is given.
     """
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    finished = query.awaitTermination(timeout_s)
-    if timeout_s is not None and not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(str(error))
+    finish([start_stream(stream, handler, checkpoint, availableNow=True)], timeout_s)
 
 
 def offset_bounds(df: DataFrame, parts: int, order: str = "log_offset") -> list[int]:
@@ -97,28 +107,24 @@ def offset_bounds(df: DataFrame, parts: int, order: str = "log_offset") -> list[
 
 
 def replay_segments(
-    spark: SparkSession,
     table: DataFrame,
     folder: str,
-    schema: str,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint: str,
+    run: Callable[[DataFrame], None],
     parts: int,
     order: str = "log_offset",
 ) -> None:
     """Replay a topic dump as a stream, one arrival segment at a time.
 
-    Each segment (a contiguous offset range) is appended to ``folder`` and the
-    stream is then run until it has caught up, restarting from
-    ``checkpoint`` each time, as a job does when new log segments arrive.
+    Each segment (a contiguous offset range) is appended to ``folder``, and
+    ``run`` then gets a stream of the folder, to continue from its checkpoint
+    as a job does when new log segments arrive.
     """
     bounds = offset_bounds(table, parts, order)
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
+    for lo, hi in zip([None, *bounds], [*bounds, None]):
         part = table
         if lo is not None:
             part = part.where(F.col(order) >= F.lit(lo))
         if hi is not None:
             part = part.where(F.col(order) < F.lit(hi))
         part.write.mode("append").parquet(folder)
-        run_available(read_topic_stream(spark, folder, schema, None), handler, checkpoint)
+        run(read_topic_stream(table.sparkSession, folder, table.schema, None))

@@ -120,7 +120,6 @@ class WindowJob:
         progress = self.store.last_progress(spark, batch_id)
         st_prev = progress["stream_time_ms"] if progress else None
         total_prev = (progress["total"] or 0) if progress else 0
-        prev_batch = progress["batch_id"] if progress else None
         last_seq = progress["last_seq"] if progress else None
         if last_seq is not None:
             # Copies of records that earlier batches have counted.
@@ -139,11 +138,7 @@ class WindowJob:
             timed = timed.withColumn(W.ST, F.greatest(W.ST, F.lit(st_prev).cast("long")))
         partials = self._partials(timed)
 
-        state = (
-            self.store.read_one(spark, "state", STATE_SCHEMA, prev_batch).drop("batch_id")
-            if prev_batch is not None
-            else spark.createDataFrame([], STATE_SCHEMA)
-        )
+        state = self.store.read_previous(spark, "state", STATE_SCHEMA, batch_id)
         # One pass: the batch's partials are merged into the state and mark the
         # windows that gained a member or came to life in this batch.
         merged = (
