@@ -33,3 +33,10 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_stream_time_window_is_partitioned_by_block(spark, small):
     text = plan(windows.tumbling_first(spark, small))
     assert "hashpartitioning(_blk" in text
+
+
+def test_sliding_windows_shuffle_records_before_they_are_spread_over_starts(spark, small):
+    text = plan(windows.sliding_count(spark, small))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("bucket" in line for line in exchanges)
+    assert not any("window_start_ms" in line for line in exchanges)

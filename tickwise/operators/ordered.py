@@ -134,6 +134,7 @@ def with_grouped_running_count(
     flag: Column,
     blocks: Blocks,
     out: str,
+    folder: str,
     seq: str = "seq",
 ) -> DataFrame:
     """Add ``out`` = rows with ``flag`` among this row and earlier ones of its group.
@@ -141,11 +142,14 @@ def with_grouped_running_count(
     Rows of a group ``by`` are ordered by ``seq``. As for stream time, the
     count runs in two levels (arrival blocks within the group, then rows
     within a block), so one very large group is spread over its blocks
-    instead of landing in a single task.
+    instead of landing in a single task. The rows are written to the new folder
+    ``folder`` in between: both levels read them, and neither inherits a
+    partitioning by group.
     """
-    tagged = df.withColumn("_blk", blocks.index(F.col(seq))).withColumn(
+    df.withColumn("_blk", blocks.index(F.col(seq))).withColumn(
         "_one", F.when(flag, F.lit(1)).otherwise(F.lit(0))
-    )
+    ).write.parquet(folder)
+    tagged = df.sparkSession.read.parquet(folder)
     before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         tagged.groupBy(*by, "_blk")

@@ -15,7 +15,7 @@ first member. Because stream time never decreases in arrival order,
 stream time at ``max(seq_m, born)`` is the larger of the stream times at the
 two, so a member counts when both its own stream time and the window's birth
 stream time are below ``s + diff + grace``. Every quantity is then an ordinary
-aggregate per ``(key, s)``, which Spark combines map-side before the shuffle.
+aggregate per ``(key, s)``.
 
 No operator here partitions by key alone: groups are ``(key, window start)``,
 so one hot key (or the constant key used by re-keyed topologies) spreads over
@@ -29,10 +29,13 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import floor_to
 from tickwise.operators.ordered import Blocks, plan_blocks, with_grouped_running_count
+from tickwise.sources.sinks import new_run_folder
 
 START = "window_start_ms"
 END = "window_end_ms"
 ST = "stream_time_ms"
+# Span of sliding-window starts that are worked out together.
+BUCKET_MS = 4096
 
 
 def _ms(n: int) -> Column:
@@ -154,37 +157,55 @@ def _limit(diff: int, grace: int) -> Column:
     return F.col(START) + _ms(diff + grace)
 
 
+def sliding_partials(records: DataFrame, diff: int, grace: int) -> DataFrame:
+    """Mergeable aggregates of every candidate window, per ``key`` and start.
+
+    These are the first defining record and the first member with their stream
+    times, and the number, first value and first offset of the members that
+    came in time.
+
+    Records of one key and millisecond are combined first, apart by how far
+    stream time is ahead of them; beyond the last window that could take them,
+    the distance no longer matters. So a millisecond has few rows however many
+    records it had, and these go to at most two buckets of window starts. Only
+    there are they spread over their ``diff + 2`` candidate starts.
+    """
+    t, length = F.col("ts_ms"), max(BUCKET_MS, diff + 2)
+    ahead = F.least(F.col(ST) - t, _ms(diff + grace + 1)).alias("ahead")
+    combined = records.groupBy("key", "ts_ms", ahead).agg(
+        F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"), F.count(F.lit(1)).alias("n"))
+    buckets = F.array_distinct(F.array(floor_to(t - _ms(diff), length), floor_to(t + _ms(1), length)))
+    placed = combined.withColumn("bucket", F.explode(buckets)).repartition("key", "bucket")
+    starts = F.sequence(F.greatest(t - _ms(diff), F.col("bucket")), F.least(t + _ms(1), F.col("bucket") + _ms(length - 1)))
+    pairs = placed.withColumn(START, F.explode(starts))
+
+    time, member = t + F.col("ahead"), F.col(START) <= t
+    defines = F.col(START).isin(t - _ms(diff), t + _ms(1))
+    counted = member & (time < _limit(diff, grace))
+    return pairs.groupBy("key", "bucket", START).agg(
+        F.min(F.when(defines, F.col("seq"))).alias("def_seq"),
+        F.min(F.when(defines, time)).alias("def_st"),
+        F.min(F.when(member, F.col("seq"))).alias("mem_seq"),
+        F.min(F.when(member, time)).alias("mem_st"),
+        F.sum(F.when(counted, F.col("n")).otherwise(_ms(0))).alias("cnt"),
+        F.min_by("value", F.when(counted, F.col("seq"))).alias("first_value"),
+        F.min(F.when(counted, F.col("seq"))).alias("first_seq"),
+    ).drop("bucket")
+
+
 def sliding_aggregate(records: DataFrame, diff: int = 9, grace: int = 1) -> DataFrame:
     """Final ``first`` and ``count`` of every live sliding window.
 
     Stream time never decreases with ``seq``, so the stream time at the first
     defining record is the smallest among defining records (likewise for
-    members). All aggregates are therefore plain ``min``/``count``/``min_by``
-    over primitive columns, which Spark runs as a hash aggregate with a
-    map-side partial step.
+    members).
     """
-    pairs = sliding_pairs(records, diff)
-    limit = _limit(diff, grace)
-    counted = F.col("member") & (F.col(ST) < limit)
-    agg = pairs.groupBy("key", START).agg(*sliding_partials(counted))
-    return _with_end(agg.where(sliding_live(limit)), diff).select(
+    live = sliding_partials(records, diff, grace).where(sliding_live(_limit(diff, grace)))
+    return _with_end(live, diff).select(
         "key", START, END, F.col("first_value").alias("first"), F.col("cnt").alias("count")
     )
 
 
-def sliding_partials(counted: Column) -> list[Column]:
-    """Mergeable per-window aggregates of sliding-window candidate rows."""
-    return [
-        F.min(F.when(F.col("defines"), F.col("seq"))).alias("def_seq"),
-        F.min(F.when(F.col("defines"), F.col(ST))).alias("def_st"),
-        F.min(F.when(F.col("member"), F.col("seq"))).alias("mem_seq"),
-        F.min(F.when(F.col("member"), F.col(ST))).alias("mem_st"),
-        F.count(F.when(counted, F.lit(1))).alias("cnt"),
-        F.min_by("value", F.when(counted, F.col("seq"))).alias("first_value"),
-        F.min(F.when(counted, F.col("seq"))).alias("first_seq"),
-    ]
-
-
 def sliding_live(limit: Column) -> Column:
     """A window exists once defined and joined, and is open at its birth."""
     return (
@@ -233,17 +254,18 @@ def sliding_changelog(
         .where(F.col("_def").isNotNull() & F.col("_mem").isNotNull())
         .select("key", START, F.greatest("_def", "_mem").alias("_born"), "_first")
     )
-    # Only members and the birth row of each window can produce or count an update.
-    rows = pairs.join(windows, ["key", START]).where(F.col("member") | (F.col("seq") == F.col("_born")))
+    # Members and the birth row of each window count, while the window is open;
+    # stream time never decreases, so what comes later can't change earlier counts.
+    rows = pairs.join(windows, ["key", START]).where(
+        (F.col("member") | (F.col("seq") == F.col("_born"))) & (F.col(ST) < _limit(diff, grace)))
     if how == "count":
         blocks = blocks or plan_blocks(records) or Blocks(0, 1)
-        rows = with_grouped_running_count(rows, ["key", START], F.col("member"), blocks, "_value")
+        folder = new_run_folder(records.sparkSession, "sliding_changelog")
+        rows = with_grouped_running_count(
+            rows.select("seq", "key", START, "member", "_born"), ["key", START], F.col("member"), blocks, "_value", folder)
     else:
         rows = rows.withColumn("_value", F.col("_first"))
-    updates = rows.where(
-        ((F.col("seq") == F.col("_born")) | (F.col("member") & (F.col("seq") > F.col("_born"))))
-        & (F.col(ST) < _limit(diff, grace))
-    )
+    updates = rows.where((F.col("seq") == F.col("_born")) | (F.col("member") & (F.col("seq") > F.col("_born"))))
     return _with_end(updates, diff).select("seq", "key", START, END, F.col("_value").cast("long").alias("value"))
 
 

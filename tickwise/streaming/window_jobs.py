@@ -74,9 +74,7 @@ class WindowJob:
 
     def _partials(self, timed: DataFrame) -> DataFrame:
         if self.kind == "sliding":
-            pairs = W.sliding_pairs(timed, self.size)
-            counted = F.col("member") & (F.col(W.ST) < self._limit())
-            return pairs.groupBy("key", W.START).agg(*W.sliding_partials(counted))
+            return W.sliding_partials(timed, self.size, self.grace)
         if self.kind == "tumbling":
             members = W.tumbling_members(timed, self.size, self.grace)
         else:
