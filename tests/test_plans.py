@@ -38,5 +38,5 @@ def test_stream_time_window_is_partitioned_by_block(spark, small):
 def test_sliding_windows_shuffle_records_before_they_are_spread_over_starts(spark, small):
     text = plan(windows.sliding_count(spark, small))
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    assert any("bucket" in line for line in exchanges)
+    assert any("(place" in line for line in exchanges)
     assert not any("window_start_ms" in line for line in exchanges)

@@ -175,14 +175,15 @@ def sliding_partials(records: DataFrame, diff: int, grace: int) -> DataFrame:
     combined = records.groupBy("key", "ts_ms", ahead).agg(
         F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"), F.count(F.lit(1)).alias("n"))
     buckets = F.array_distinct(F.array(floor_to(t - _ms(diff), length), floor_to(t + _ms(1), length)))
-    placed = combined.withColumn("bucket", F.explode(buckets)).repartition("key", "bucket")
+    # One column places a key's bucket, as a constant key can't be part of a partitioning.
+    placed = combined.withColumn("bucket", F.explode(buckets)).withColumn("place", F.xxhash64("key", "bucket")).repartition("place")
     starts = F.sequence(F.greatest(t - _ms(diff), F.col("bucket")), F.least(t + _ms(1), F.col("bucket") + _ms(length - 1)))
     pairs = placed.withColumn(START, F.explode(starts))
 
     time, member = t + F.col("ahead"), F.col(START) <= t
     defines = F.col(START).isin(t - _ms(diff), t + _ms(1))
     counted = member & (time < _limit(diff, grace))
-    return pairs.groupBy("key", "bucket", START).agg(
+    return pairs.groupBy("key", "place", START).agg(
         F.min(F.when(defines, F.col("seq"))).alias("def_seq"),
         F.min(F.when(defines, time)).alias("def_st"),
         F.min(F.when(member, F.col("seq"))).alias("mem_seq"),
@@ -190,7 +191,7 @@ def sliding_partials(records: DataFrame, diff: int, grace: int) -> DataFrame:
         F.sum(F.when(counted, F.col("n")).otherwise(_ms(0))).alias("cnt"),
         F.min_by("value", F.when(counted, F.col("seq"))).alias("first_value"),
         F.min(F.when(counted, F.col("seq"))).alias("first_seq"),
-    ).drop("bucket")
+    ).drop("place")
 
 
 def sliding_aggregate(records: DataFrame, diff: int = 9, grace: int = 1) -> DataFrame:
