@@ -162,12 +162,12 @@ def release_backlog(kept: DataFrame, ticks: DataFrame, first_tick: int, last_tic
         idx = F.ceil((at - _ms(first_tick)) / F.lit(step)).cast("long")
         return F.greatest(idx, F.lit(0).cast("long"))
 
-    stored = kept.where(F.col("ts_ms") <= _ms(last_tick)).select(position(F.col("ts_ms")).alias("pos"))
-    due = kept.where(due_at(kept) <= _ms(last_tick)).select(position(due_at(kept)).alias("pos"))
+    # Both times of a key come from one row, so the keys are read once.
+    times = F.create_map(F.lit("stored"), F.col("ts_ms"), F.lit("due"), due_at(kept))
     hist = (
-        stored.withColumn("kind", F.lit("stored"))
-        .unionByName(due.withColumn("kind", F.lit("due")))
-        .groupBy("pos")
+        kept.select(F.explode(times).alias("kind", "at"))
+        .where(F.col("at") <= _ms(last_tick))
+        .groupBy(position(F.col("at")).alias("pos"))
         .pivot("kind", ["stored", "due"])
         .count()
     )

@@ -67,9 +67,9 @@ def timed_records_and_blocks(spark: SparkSession, folder: str, per_key: bool) ->
     return (timed if per_key else rekey(timed)), blocks
 
 
-def latest_time(records: DataFrame) -> F.Column:
-    """Scalar subquery: the largest record time of ``records``."""
-    return records.agg(F.max("ts_ms")).scalar()
+def latest_time(spark: SparkSession, folder: str) -> F.Column:
+    """Scalar subquery: the largest record time of the usable records, keyless ones included."""
+    return accepted_records(topic(spark, folder), keyed=False).agg(F.max("ts_ms")).scalar()
 
 
 # --- reference SQL ----------------------------------------------------------

@@ -29,6 +29,7 @@ from tickwise.plans.common import (
     TICK_MS,
     UNTIL_MS,
     keyed_records,
+    topic,
 )
 from tickwise.sources.sinks import new_run_folder, write_table
 from tickwise.sources.topics import read_kafka_topic, read_partitioned_records, read_topic_records
@@ -88,7 +89,7 @@ def wire_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """First value by arrival per key over the whole topic; keyless is a group."""
-    decoded = scan(read_topic_records(spark, folder)).where(F.col("value").isNotNull())
+    decoded = topic(spark, folder).where(F.col("value").isNotNull())  # copies change no minimum
     return decoded.groupBy("key").agg(F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"))
 
 

@@ -147,12 +147,12 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
 def retained_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Tumbling first values whose window starts within retention of the latest time."""
     timed = timed_records(spark, folder, False)
-    return W.retained(W.tumbling_first(timed, WINDOW_MS, GRACE_MS), latest_time(timed), RETENTION_MS)
+    return W.retained(W.tumbling_first(timed, WINDOW_MS, GRACE_MS), latest_time(spark, folder), RETENTION_MS)
 
 
 def retained_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     timed = timed_records(spark, folder, False)
-    return W.retained(W.sliding_count(timed, SLIDING_DIFF_MS, GRACE_MS), latest_time(timed), RETENTION_MS)
+    return W.retained(W.sliding_count(timed, SLIDING_DIFF_MS, GRACE_MS), latest_time(spark, folder), RETENTION_MS)
 
 
 def group_by_key(spark: SparkSession, folder: str) -> DataFrame:
