@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,9 +30,6 @@ def spark():
         .config("spark.ui.enabled", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests on one machine keep job folders in a fresh local folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickwise-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
