@@ -6,7 +6,9 @@ the next few bytes picks, so that equal strings are cut at equal places. A
 string belongs to the cut that has the smallest hash near its start. Only cuts
 that are followed by the same text elsewhere go on; whole phrases that recur
 with all their surroundings are settled by their digest, and just the distinct
-surroundings that remain are compared byte string by byte string.
+surroundings that remain are compared byte string by byte string. One task
+compares those of a rare cut; the strings of a common cut are counted by their
+hashes across all tasks, as its surroundings grow with the corpus.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import map_texts, mix, prefix_sums, span_hashes
@@ -26,6 +28,7 @@ _GRAM = 16  # bytes that decide about a cut
 _REACH = 192  # a string's cut lies among its first so many positions
 _COMMON = LENGTH - _REACH  # bytes from a cut on that all of its strings hold
 _PLACE_BITS = np.uint64(30)
+_TOGETHER = 1000  # distinct surroundings of a cut that one task may compare
 
 
 def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,15 +56,21 @@ def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return first, final, common.view(np.int64), whole.view(np.int64)
 
 
-def repeated_strings(contexts: list[bytes]) -> list[list[tuple[int, int]]]:
-    """For distinct surroundings of one cut, the ranges of starts whose strings occur in another of them."""
+def string_hashes(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string in ``contexts``, the number of its context, its start there and its hash."""
     data = np.frombuffer(b"".join(contexts), np.uint8)
     sizes = np.array([len(c) - LENGTH + 1 for c in contexts])
     begins = np.cumsum([0, *map(len, contexts[:-1])])
     owner = np.repeat(np.arange(len(contexts)), sizes)
     offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     starts = begins[owner] + offset
-    _, which, seen = np.unique(span_hashes(prefix_sums(data), starts, starts + LENGTH), return_inverse=True, return_counts=True)
+    return owner, offset, span_hashes(prefix_sums(data), starts, starts + LENGTH)
+
+
+def repeated_strings(contexts: list[bytes]) -> list[list[tuple[int, int]]]:
+    """For distinct surroundings of one cut, the ranges of starts whose strings occur in another of them."""
+    owner, offset, hashes = string_hashes(contexts)
+    _, which, seen = np.unique(hashes, return_inverse=True, return_counts=True)
     again = np.flatnonzero(seen[which] > 1)
     out: list[list[tuple[int, int]]] = [[] for _ in contexts]
     for run in np.split(again, np.flatnonzero((np.diff(again) > 1) | (np.diff(owner[again]) > 0)) + 1):
@@ -89,6 +98,21 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield close()
 
 
+def _counted(contexts: DataFrame, folder: str) -> DataFrame:
+    """What :func:`_compared` finds, from counts of all strings, so that no task holds the surroundings of a cut."""
+    def hashed(columns: list[list], texts: list[bytes | None]) -> dict:
+        owner, offset, hashes = string_hashes(texts)
+        return {"common": np.array(columns[0])[owner], "whole": np.array(columns[1])[owner], "at": offset, "string": hashes.view(np.int64)}
+
+    map_texts(contexts, ["common", "whole", "context"], "common long, whole long, at long, string long", hashed).write.parquet(f"{folder}/strings")
+    strings = contexts.sparkSession.read.parquet(f"{folder}/strings")
+    # Written first, so that Spark can split the join where a string is very common.
+    strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string").write.parquet(f"{folder}/shared")
+    again = strings.join(contexts.sparkSession.read.parquet(f"{folder}/shared"), "string")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("common", "whole").orderBy("at"))
+    return again.withColumn("run", run).groupBy("common", "whole", "run").agg(F.min("at").alias("a"), F.max("at").alias("b")).drop("run")
+
+
 def covered(marks: list[dict] | None) -> list[tuple[int, int]]:
     """Maximal runs of bytes that the ranges of starts in ``marks`` cover."""
     runs: list[list[int]] = []
@@ -118,25 +142,33 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
               f"doc_id {kind}, seal long, a array<int>, b array<int>, common array<long>, whole array<long>", parse).write.parquet(f"{folder}/parse")
     cuts = spark.read.parquet(f"{folder}/parse").select("doc_id", "seal", F.explode(F.arrays_zip("a", "b", "common", "whole")).alias("c")).select("doc_id", "seal", "c.*")
     again = cuts.groupBy("common").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    cuts.join(again.select("common", (F.col("low") != F.col("high")).alias("mixed")), "common").write.parquet(f"{folder}/repeated")
+    # Written first, like the other tables by cut, so that Spark can split the join where a cut is very common.
+    again.select("common", (F.col("low") != F.col("high")).alias("mixed")).write.parquet(f"{folder}/again")
+    cuts.join(spark.read.parquet(f"{folder}/again"), "common").write.parquet(f"{folder}/repeated")
     cuts = spark.read.parquet(f"{folder}/repeated")
 
     kinds = cuts.where("mixed").groupBy("common", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "seal", "a", "b")).alias("at"))
     kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
-    open_cuts = kinds.groupBy("common").agg(F.min("n").alias("least")).where("least = 1").select("common")
-    wanted = kinds.join(open_cuts, "common").groupBy("at.doc_id", "at.seal").agg(F.collect_list(F.struct("common", "whole", "at.a", "at.b")).alias("cuts"))
+    open_cuts = kinds.groupBy("common").agg(F.min("n").alias("least"), (F.count(F.lit(1)) > _TOGETHER).alias("many")).where("least = 1")
+    open_cuts.select("common", "many").write.parquet(f"{folder}/open")
+    wanted = kinds.join(spark.read.parquet(f"{folder}/open"), "common").groupBy("at.doc_id", "at.seal").agg(
+        F.collect_list(F.struct("common", "whole", "many", "at.a", "at.b")).alias("cuts"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 yield pa.RecordBatch.from_arrays([
                     pa.array([c["common"] for c in cuts], pa.int64()), pa.array([c["whole"] for c in cuts], pa.int64()),
-                    pa.array([text[c["a"] : c["b"] + LENGTH] for c in cuts], pa.binary())], ["common", "whole", "context"])
+                    pa.array([c["many"] for c in cuts], pa.bool_()),
+                    pa.array([text[c["a"] : c["b"] + LENGTH] for c in cuts], pa.binary())], ["common", "whole", "many", "context"])
 
     same = keyed.alias("d").join(wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.seal") == F.col("w.seal")))
-    contexts = same.select("text", "cuts").mapInArrow(cut_out, "common long, whole long, context binary").dropDuplicates(["common", "whole"])
-    found = contexts.repartition("common").sortWithinPartitions("common").mapInArrow(_compared, "common long, whole long, a long, b long")
+    contexts = same.select("text", "cuts").mapInArrow(cut_out, "common long, whole long, many boolean, context binary")
+    contexts.dropDuplicates(["common", "whole"]).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    few = contexts.where("not many").select("common", "whole", "context").repartition("common").sortWithinPartitions("common")
+    found = few.mapInArrow(_compared, "common long, whole long, a long, b long").union(_counted(contexts.where("many"), folder))
 
     settled = cuts.where("not mixed").select("doc_id", "seal", "a", "b")
     mixed = cuts.where("mixed").select("doc_id", "seal", "a", "b", "common", "whole")
