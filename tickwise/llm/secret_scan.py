@@ -25,9 +25,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _HINTS = ("passw", "secret", "token", "apikey", "api_key")
 
 # A name, an assignment sign, and a quoted literal, another name or a bare value.
+# All may have any length; they never give back what they took, so the scan stays linear.
 _PAIR = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]{0,127})["']?[ \t]*(?::=|=>|[:=](?!=))[ \t]*"""
-    r"""(?:(?P<quote>["'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.){1,4096})(?P=quote)|(?P<bare>[^\s"',;(){}\[\]]{1,4096}))""", re.A)
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=](?!=))[ \t]*"""
+    r"""(?:(?P<quote>["'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)++)(?P=quote)|(?P<bare>[^\s"',;(){}\[\]]++))""", re.A)
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.-]*", re.A)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 # How sensitive the parts of a name are; a name counts as the sum of its parts.
