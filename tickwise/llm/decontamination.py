@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.blocks import WORD, block_bounds, hashed_words
 
 WINDOW = 10
+SLOP = 1  # places that a word of a near match may be off, as beside an inserted word
 ITEM_BLOCK_BYTES = 4 << 20
 _CANDIDATES = 1 << 21  # phrase starts that are held at a time
 _SPAN = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("length", pa.int32()), ("exact", pa.bool_())]))
@@ -79,10 +80,10 @@ class PhraseMatcher:
                     near = exact if not self.slop else exact | (
                         postings[np.searchsorted(postings, wanted - self.slop)] <= wanted + self.slop)
                     phrase, start, exact = phrase[near], start[near], exact[near]
-                found += self._merged(start, owners[phrase], exact, length, text_begins)
+                found += self._merged(start, owners[phrase], exact, length, text_begins, counts)
         return counts, found
 
-    def _merged(self, start, item, exact, length, text_begins) -> Iterator[tuple[int, str, int, int, bool]]:
+    def _merged(self, start, item, exact, length, text_begins, counts) -> Iterator[tuple[int, str, int, int, bool]]:
         order = np.lexsort((start, item, exact))
         start, item, exact = start[order], item[order], exact[order]
         new = np.ones(len(start), bool)
@@ -90,9 +91,10 @@ class PhraseMatcher:
         heads = np.flatnonzero(new)
         ends = start[np.append(heads[1:], len(start))[: len(heads)] - 1] + length
         text = np.searchsorted(text_begins, start[heads] + self.slop, side="right") - 1
+        # With slop, a match can seem to reach beyond its text.
+        first, ends = np.maximum(start[heads] - text_begins[text], 0), np.minimum(ends - text_begins[text], counts[text])
         for i, head in enumerate(heads):
-            yield (int(text[i]), self.item_ids[item[head]], int(start[head] - text_begins[text[i]]),
-                   int(ends[i] - start[head]), bool(exact[head]))
+            yield int(text[i]), self.item_ids[item[head]], int(first[i]), int(ends[i] - first[i]), bool(exact[head])
 
 
 def _chunks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -148,20 +150,25 @@ def _searcher(matcher: PhraseMatcher):
     return search
 
 
-def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = SLOP) -> DataFrame:
     """Per document, how many of its words lie in benchmark phrases, and of which items.
 
     items_sha256 is the digest of the item_ids, sorted as text and joined by commas.
+    Only exact phrases count. near lists the places (item_id, start, length) where
+    all words of a phrase occur, but some lie up to ``slop`` places off.
     """
-    found = benchmark_matches(docs, items, window).select(
-        "doc_id", F.col("n_words").cast("long").alias("n_words"),
+    found = benchmark_matches(docs, items, window, slop).select(
+        "doc_id", "n_words", F.filter("matches", lambda m: m["exact"]).alias("matches"),
+        F.transform(F.filter("matches", lambda m: ~m["exact"]), lambda m: m.dropFields("exact")).alias("near"),
+    ).select(
+        "doc_id", "near", F.col("n_words").cast("long").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.transform(
             "matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"]))).alias("items"),
     )
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
