@@ -11,6 +11,7 @@ blocks of bounded size, one pass over the documents for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +129,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, s
     rows are searched one by one.
     """
     found = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.array().cast(_SPAN_SQL).alias("matches"))
-    matchers = list(phrase_matchers(items, window, slop, block_bytes)) or [PhraseMatcher([], [], window, slop)]
-    for matcher in matchers:
+    # One at a time, so that the benchmark is never held as a whole. Without items, words are still counted.
+    matchers = phrase_matchers(items, window, slop, block_bytes)
+    for matcher in chain([next(matchers, None) or PhraseMatcher([], [], window, slop)], matchers):
         found = found.mapInArrow(_searcher(matcher), found.schema)
     return found.select("doc_id", "n_words", "matches")
 
