@@ -3,7 +3,8 @@
 Each document is the set of its five-word shingles. Every permutation of the
 shingles yields two signature values, its minimum and its maximum, so half as
 many hashes are evaluated as with minima alone. Documents that agree in a band
-of values become candidates. Candidates are never paired off in the shuffle:
+of values become candidates, as do short ones that share a large enough part of
+their sets; that finds every pair of short documents. Candidates are never paired off in the shuffle:
 each bucket sends its members to its smallest document, where their full sets
 are compared, and only the links that hold a group together come back.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,9 @@ from tickwise.llm.blocks import WHITE, hashed_words, map_texts, mix
 from tickwise.sources.sinks import new_run_folder
 
 SHINGLE = 5
-BANDS, ROWS = 28, 4  # a pair with similarity 0.75 shares no band in 2 of 100,000 cases
+BANDS, ROWS = 28, 4  # a pair with similarity 0.75 shares no band in 2 to 5 of 100,000 cases, if one set isn't small
 LEAST_PERCENT = 75
+SMALL = 11  # shingles of a small set; it has at most 67 parts that a near duplicate can share
 # Shingles that are compared in one task; a document counts as _LEAST_WEIGHT at least.
 _BLOCK_WEIGHT, _LEAST_WEIGHT = 4 << 20, 2048
 
@@ -61,14 +65,36 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
     return mix((values * _ROWS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+@cache
+def _parts(n: int) -> np.ndarray:
+    """Rows of 0 and 1 that pick every part of ``n`` shingles with at least LEAST_PERCENT of them."""
+    left_out = [c for k in range(n * (100 - LEAST_PERCENT) // 100 + 1) for c in combinations(range(n), k)]
+    picked = np.ones((len(left_out), n), np.uint64)
+    for row, c in zip(picked, left_out):
+        row[list(c)] = 0
+    return picked
+
+
+def candidate_keys(shingles: np.ndarray) -> np.ndarray:
+    """The bands of a set that isn't empty and, if it is small, hashes of its large parts.
+
+    What two near duplicates have in common is such a part of both.
+    """
+    bands = min_max_bands(shingles)
+    if len(shingles) > SMALL:
+        return bands
+    parts = (_parts(len(shingles)) * shingles).sum(axis=1, dtype=np.uint64)
+    return np.concatenate([bands, mix(parts + np.uint64(BANDS)).view(np.int64)])
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id (a digest of the whole set) and bands of every row."""
+    """doc_id, n_shingles, set_id (a digest of the whole set) and bands (its candidate keys) of every row."""
     def sketch(columns: list[list], texts: list[bytes | None]) -> dict:
         sets = shingle_sets(texts)
         return {
             "doc_id": columns[0], "n_shingles": [len(s) for s in sets],
             "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "bands": [min_max_bands(s) if len(s) else None for s in sets],
+            "bands": [candidate_keys(s) if len(s) else None for s in sets],
         }
 
     return map_texts(docs, ["doc_id", "text"], "doc_id long, n_shingles long, set_id binary, bands array<long>", sketch)
