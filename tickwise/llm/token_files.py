@@ -129,7 +129,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(content: str) -> PieceEncoder:
+def piece_encoder(content: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
@@ -144,7 +144,7 @@ def _tokenizer(content: str) -> PieceEncoder:
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> DataFrame:
     """doc_id and ids (little-endian 32-bit) of every row, the end id appended; null texts count as empty."""
     def encode(columns: list[list], texts: list[bytes | None]) -> dict:
-        ids, counts = _tokenizer(tokenizer).ids([(t or b"").decode() for t in texts])
+        ids, counts = piece_encoder(tokenizer).ids([(t or b"").decode() for t in texts])
         parts = np.split(ids, np.cumsum(counts)[:-1])
         return {"doc_id": columns[0], "ids": [np.append(p, end).astype("<u4").tobytes() for p in parts]}
 
