@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickwise.llm.blocks import block_bounds
+from tickwise.llm.pieces import PieceEncoder, split_before_spaces
 from tickwise.llm.token_files import piece_encoder
 from tickwise.sources.sinks import new_run_folder
 
@@ -59,6 +60,10 @@ class TokenPair:
     def __init__(self, byte_level: str, piece_model: bytes):
         self.encode_a = piece_encoder(byte_level)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        names = (self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size()))
+        if any(_SPACE_MARK in name.lstrip(_SPACE_MARK) for name in names):
+            raise ValueError("the model has pieces that span words, so words can't be encoded one by one")
+        self.encode_b = PieceEncoder(self._encode_words, split_before_spaces)
         vocabulary, alphabet = Tokenizer.from_str(byte_level).get_vocab(), byte_level_alphabet()
         names = {i: t for t, i in vocabulary.items()}
         self.bytes_a = [bytes(alphabet.get(c, 0x3F) for c in names.get(i, "")) for i in range(max(names) + 1)]
@@ -70,17 +75,24 @@ class TokenPair:
         name = self.pieces.id_to_piece(i)
         return bytes([int(name[3:-1], 16)]) if self.pieces.is_byte(i) else name.replace(_SPACE_MARK, " ").encode()
 
+    def _encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words with the spaces before them, the first of which the model adds by itself."""
+        ids = self.pieces.encode([w[1:] for w in new], num_threads=1)
+        # The model adds no space to an empty text.
+        ids = [found or [self.pieces.piece_to_id(_SPACE_MARK)] for found in ids]
+        return np.array([i for part in ids for i in part], np.uint32), np.array([len(part) for part in ids], np.int64)
+
     def encode(self, texts: list[bytes | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers for each text after a space; none where either doesn't give back its bytes."""
-        words = [(t or b"").decode() for t in texts]
-        ids, counts = self.encode_a.ids([" " + w for w in words])
         out = []
-        for text, word, a in zip(texts, words, np.split(ids, np.cumsum(counts)[:-1])):
-            b = np.array(self.pieces.encode(word) if text else [], np.uint32)
-            whole = b" " + (text or b"")
-            kept = text and all(b"".join(map(table.__getitem__, part.tolist())) == whole
-                                for table, part in ((self.bytes_b, b), (self.bytes_a, a)))
-            out.append((a, b) if kept else (a[:0], b[:0]))
+        for start, end in block_bounds(texts, 1 << 20):
+            part = texts[start:end]
+            words = [" " + t.decode() if t else "" for t in part]
+            sides = [np.split(ids, np.cumsum(counts)[:-1]) for ids, counts in (self.encode_a.ids(words), self.encode_b.ids(words))]
+            for text, a, b in zip(part, *sides):
+                whole = b" " + text if text else b""
+                kept = all(b"".join(map(table.__getitem__, ids.tolist())) == whole for table, ids in ((self.bytes_b, b), (self.bytes_a, a)))
+                out.append((a, b) if kept else (a[:0], b[:0]))
         return out
 
 

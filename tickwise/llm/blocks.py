@@ -7,6 +7,7 @@ that is longer than a block forms a block of its own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 2 << 20
+LONG = 256
 
 # Bytes that separate words when only white space does: 0x20 and 0x09 to 0x0D.
 WHITE = np.zeros(256, dtype=bool)
@@ -108,6 +110,16 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
+def seal_long(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: Callable[[int, int], bytes]) -> np.ndarray:
+    """``hashes`` of the strings [start, end), with a stronger hash for the long ones.
+
+    Polynomial hashes modulo 2**64 can agree for chosen strings of a thousand symbols.
+    """
+    for i in np.flatnonzero(ends - starts >= LONG):
+        hashes[i] = int.from_bytes(hashlib.blake2b(text(starts[i], ends[i]), digest_size=8).digest(), "little")
+    return hashes
+
+
 def word_spans(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of bytes for which ``inside`` is true."""
     flags = np.zeros(len(data) + 2, np.int8)
@@ -126,4 +138,5 @@ def hashed_words(texts: list[bytes | None], inside: np.ndarray) -> tuple[np.ndar
     starts, ends = word_spans(data, inside)
     lengths = np.fromiter((len(t or b"") for t in texts), np.int64, len(texts))
     begins = np.concatenate([[0], np.cumsum(lengths + 1)])
-    return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, begins)
+    hashes = seal_long(span_hashes(prefix_sums(data), starts, ends), starts, ends, lambda a, b: data[a:b].tobytes())
+    return hashes, np.searchsorted(starts, begins)

@@ -21,7 +21,7 @@ from tickwise.llm.blocks import map_texts
 from tickwise.llm.pieces import PieceEncoder, gather
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-_KEPT_PAIRS = 1_000_000
+_KEPT_PAIRS = 300_000
 
 
 class BytePairs:
@@ -162,12 +162,16 @@ class ByteLevelEncoder:
 
     def __init__(self, ranks: bytes):
         self.pairs = BytePairs({base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
-        self.pieces = PieceEncoder(lambda new: self.pairs.encode([p.encode() for p in new]))
+        self.pieces = PieceEncoder(self._encode_pieces)
         tokens = [self.pairs.tokens.get(i, b"") for i in range(max(self.pairs.tokens) + 1)]
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.sizes = np.array([len(t) for t in tokens])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def _encode_pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.pairs.encode([p.encode() for p in new])
+        return np.array([i for part in ids for i in part], np.uint32), np.array([len(part) for part in ids], np.int64)
+
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         ids, counts = self.pieces.ids([(t or b"").decode() for t in texts])

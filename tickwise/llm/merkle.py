@@ -115,8 +115,19 @@ def prove(leaves: DataFrame, folder: str, levels: int = BLOCK_LEVELS) -> DataFra
     placed = _placed(leaves, f"{folder}/leaves")
     height = placed.agg(F.max("height")).first()[0] or 0
     nodes = _nodes(placed, height, f"{folder}/nodes", levels)
-    roots = nodes.where("level = height AND digest IS NOT NULL").select("tree", F.col("digest").alias("root"))
-    return placed.join(_jumped(nodes, height, f"{folder}/paths", levels), ["tree", "pos"]).join(roots, "tree")
+    roots = nodes.where("level = height AND digest IS NOT NULL").select("tree", "leaves", F.col("digest").alias("root"))
+    found = placed.join(_jumped(nodes, height, f"{folder}/paths", levels), ["tree", "pos"])
+    return _join_trees(found, roots, levels)
+
+
+def _join_trees(rows: DataFrame, trees: DataFrame, levels: int) -> DataFrame:
+    """``rows`` with the columns of their tree, which also has its number of ``leaves``.
+
+    A tree can hold most rows, so they are joined block by block.
+    """
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(F.col("leaves") - 1, levels))).alias("block")
+    return rows.withColumn("block", F.shiftright("pos", levels)).join(
+        trees.select("*", blocks).drop("leaves"), ["tree", "block"]).drop("block")
 
 
 def fold(leaf: Column, pos: Column, leaves: Column, height: Column, siblings: Column) -> Column:
@@ -149,11 +160,11 @@ def manifest(leaves: DataFrame, group: str, key: str, levels: int = BLOCK_LEVELS
     # Sorting looks at its input twice, so the digests are stored first.
     named.write.parquet(f"{folder}/digests")
     rows = prove(leaves.sparkSession.read.parquet(f"{folder}/digests"), f"{folder}/groups", levels)
-    groups = rows.where("pos = 0").select(F.lit("all").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("leaf"))
+    groups = rows.where("pos = 0").select(F.lit("all").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("leaf"), F.col("leaves").alias("size"))
     above = prove(groups, f"{folder}/top", levels).select(
-        F.col("key").alias("tree"), F.col("root").alias("whole"), F.col("siblings").alias("further"),
+        F.col("key").alias("tree"), F.col("size"), F.col("root").alias("whole"), F.col("siblings").alias("further"),
         F.struct("pos", "leaves", "height").alias("above"))
-    return rows.join(above, "tree").select(
+    return _join_trees(rows, above.withColumnRenamed("size", "leaves"), levels).select(
         "row.*", "leaf", F.col("root").alias("subroot"), F.col("whole").alias("root"),
         F.concat("siblings", "further").alias("siblings"),
         F.struct(F.struct("pos", "leaves", "height").alias("group"), F.col("above"),

@@ -15,6 +15,7 @@ itself which of its words are in the mix.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -121,26 +122,35 @@ class SourceMix:
         self.wanted = target * self.blocks / size if size else 0.0
         self.ends: list[int] = []  # blocks taken up to the end of each shard
 
-    def spans(self, start: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Shard, first word and end word of each part of a document that is taken.
+    def edge(self, block: np.ndarray) -> np.ndarray:
+        """First word of a block; the first blocks have the words that are left over."""
+        words, more = divmod(self.size, self.blocks)
+        return block * words + np.minimum(block, more)
 
-        The document has ``size`` words, from word ``start`` of its source on.
+    def block_of(self, word: np.ndarray) -> np.ndarray:
+        words, more = divmod(self.size, self.blocks)
+        return np.where(word < more * (words + 1), word // (words + 1), more + (word - more * (words + 1)) // max(words, 1))
+
+    def spans(self, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Document, shard, first word and end word of each part that is taken of some documents.
+
+        They have ``size`` words each, from word ``start`` of the source on.
         """
-        taken = self.ends[-1] if self.ends else 0
-        if not size or not taken:
-            return (np.zeros(0, np.int64),) * 3
-        # Block b has the words from b * size // blocks on.
-        first = start * self.blocks // self.size
-        last = ((start + size) * self.blocks - 1) // self.size
-        blocks = np.arange(first, last + 1)
-        edges = np.array([b * self.size // self.blocks for b in range(first, last + 2)]) - start
-        rank = permuted(blocks, self.blocks, self.key)
-        passes = [np.flatnonzero(rank + p * self.blocks < taken) for p in range(-(-taken // self.blocks))]
-        award = np.concatenate([rank[at] + p * self.blocks for p, at in enumerate(passes)])
+        taken, some = self.ends[-1] if self.ends else 0, np.flatnonzero(size)
+        if not taken or not some.size:
+            return (np.zeros(0, np.int64),) * 4
+        first = self.block_of(start[some])
+        n = self.block_of(start[some] + size[some] - 1) - first + 1
+        document = np.repeat(some, n)
+        block = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
+        rank = permuted(block, self.blocks, self.key)
+        passes = [np.flatnonzero(rank < taken - p * self.blocks) for p in range(-(-taken // self.blocks))]
         at = np.concatenate(passes)
-        begin, end = edges[:-1][at].clip(0, size), edges[1:][at].clip(0, size)
-        some = end > begin
-        return np.searchsorted(self.ends, award, side="right")[some], begin[some], end[some]
+        award = rank[at] + np.repeat(np.arange(len(passes)) * self.blocks, [len(p) for p in passes])
+        document, block = document[at], block[at]
+        begin = (self.edge(block) - start[document]).clip(0)
+        end = np.minimum(self.edge(block + 1) - start[document], size[document])
+        return document, np.searchsorted(self.ends, award, side="right"), begin, end
 
 
 def plan_mix(
@@ -204,11 +214,18 @@ def mix_sources(docs: DataFrame, weigh, share: float, seed: int = 0, **settings)
         for batch in batches:
             ids, sources, sizes, begins = (batch.column(i) for i in range(4))
             sources = [s[1:] if s[0] == "1" else None for s in sources.to_pylist()]
-            spans = [plan[s].spans(b, n) for s, n, b in zip(sources, sizes.to_pylist(), begins.to_pylist())]
-            ends = np.concatenate([[0], np.cumsum([len(s[0]) for s in spans])]).astype(np.int32)
-            parts = [np.concatenate(c) for c in zip(*spans)] if spans else [np.zeros(0, np.int64)] * 3
+            members = defaultdict(list)
+            for i, s in enumerate(sources):
+                members[s].append(i)
+            parts = [(np.zeros(0, np.int64),) * 4]
+            for s, rows in members.items():
+                document, *rest = plan[s].spans(begins.to_numpy()[rows], sizes.to_numpy()[rows])
+                parts.append((np.array(rows)[document], *rest))
+            document, shard, begin, end = (np.concatenate(c) for c in zip(*parts))
+            order = np.lexsort((begin, document))
+            ends = np.searchsorted(document[order], np.arange(len(sources) + 1)).astype(np.int32)
             structs = pa.StructArray.from_arrays(
-                [pa.array(parts[0], pa.int32()), pa.array(parts[1], pa.int64()), pa.array(parts[2], pa.int64())], ["shard", "start", "end"])
+                [pa.array(shard[order].astype(np.int32)), pa.array(begin[order]), pa.array(end[order])], ["shard", "start", "end"])
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sources, pa.string()), sizes, pa.array([plan[s].size for s in sources], pa.int64()),
                  pa.array([plan[s].target for s in sources], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), structs)],

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickwise.llm.blocks import map_texts
-from tickwise.llm.pieces import PieceEncoder
+from tickwise.llm.pieces import PieceEncoder, gather
 from tickwise.sources.sinks import new_run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -130,13 +130,40 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def piece_encoder(content: str) -> PieceEncoder:
+    """Encoder of whole texts by the byte-level tokenizer file with this content."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
-
-    def encode(new: list[str]) -> list[list[int]]:
-        parts = (new[i : i + _NEW_PIECES] for i in range(0, len(new), _NEW_PIECES))
-        return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+    vocabulary = tokenizer.get_vocab()
+    octets = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has one character for each byte
+    octets[list(vocabulary.values())] = [len(t) for t in vocabulary]
+
+    def one_by_one(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        return np.array([i for part in ids for i in part], np.uint32), np.array([len(part) for part in ids], np.int64)
+
+    def words(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words that begin with a space are split alike when they follow each other, so they go as one text."""
+        ids = np.array(tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, np.uint32)
+        ends, reached = np.cumsum([len(w.encode()) for w in new]), np.cumsum(octets[ids])
+        last = np.searchsorted(reached, ends)
+        if not np.array_equal(reached[last.clip(max=len(ids) - 1)], ends):
+            return one_by_one(new)  # the tokenizer knows other letters than Python does
+        return ids, np.diff(last + 1, prepend=0)
+
+    def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        word = np.array([p[0] == " " and p[1:].isalpha() for p in new])
+        ids, sizes = [], np.zeros(len(new), np.int64)
+        order = np.argsort(~word, kind="stable")
+        for kind, how in ((order[: word.sum()], words), (order[word.sum() :], one_by_one)):
+            for start in range(0, len(kind), _NEW_PIECES):
+                part = kind[start : start + _NEW_PIECES]
+                found, sizes[part] = how([new[i] for i in part])
+                ids.append(found)
+        pool = np.concatenate(ids)
+        starts = np.zeros(len(new), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return gather(pool, starts, sizes), sizes
 
     return PieceEncoder(encode)
 
