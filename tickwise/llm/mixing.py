@@ -80,7 +80,7 @@ def apportion(wanted: list[float], limits: list[int], seats: int) -> list[int]:
         if not low < middle < high:
             break
         low, high = (low, middle) if sum(above(middle)) <= seats else (middle, high)
-    dealt = above(high)
+    dealt = above(high * (1 + 1e-9))  # clear of rounding, so that ties are left for the queue
     queue = [(-w / (2 * n + 1), i) for i, (w, n) in enumerate(zip(wanted, dealt)) if w > 0 and n < limits[i]]
     heapq.heapify(queue)
     for _ in range(seats - sum(dealt)):
