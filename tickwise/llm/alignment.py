@@ -14,7 +14,6 @@ once for a block, not once for each of its links.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +32,8 @@ from tickwise.llm.token_files import piece_encoder
 from tickwise.sources.sinks import new_run_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+# Ids of the first tokenizer that are aligned at once, in bytes; a longer text is aligned by itself.
+_ALIGNED_BYTES = 1 << 19
 _SPACE_MARK = "▁"
 _ROWS = "doc_id {0}, block long, a binary, b binary, pairs binary, counts binary"
 
@@ -101,6 +102,12 @@ def _token_pair(byte_level: str, piece_model: bytes) -> TokenPair:
     return TokenPair(byte_level, piece_model)
 
 
+def token_sizes(byte_level: str, piece_model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Number of bytes of each token of both tokenizers."""
+    both = _token_pair(byte_level, piece_model)
+    return both.sizes_a, both.sizes_b
+
+
 def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all overlapping tokens of two tokenizations, given their ends in the same bytes.
 
@@ -130,10 +137,6 @@ def _packed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << 32 | b.astype(np.int64)
 
 
-def _tokens(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(t, "<u4") for t in column.to_pylist()]
-
-
 def tokenize_both(docs: DataFrame, byte_level: str, piece_model: bytes, folder: str) -> DataFrame:
     """Write the ids of both tokenizers to ``folder``: a row for every document, and one with the pairs of each block."""
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
@@ -198,6 +201,35 @@ def group_texts(a: np.ndarray, b: np.ndarray, label_a: np.ndarray, label_b: np.n
     return ["".join(parts[start:end])[:-1] for start, end in zip([0, *ends.tolist()], ends.tolist())]
 
 
+def align_texts(
+    texts_a: list[bytes], texts_b: list[bytes], sizes: tuple[np.ndarray, np.ndarray], known: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> dict[str, np.ndarray | list[str]]:
+    """Columns of :func:`align_documents` for texts given by their ids (little-endian, 4 bytes each).
+
+    ``sizes`` are the bytes of each tokenizer's tokens; ``known`` are packed pairs in
+    ascending order, their links in the corpus and whether they are the best of their second id.
+    """
+    keys, links, best = known
+    a, b = (np.frombuffer(b"".join(texts), "<u4") for texts in (texts_a, texts_b))
+    n_a, n_b = (np.array([len(t) // 4 for t in texts]) for texts in (texts_a, texts_b))
+    ends_a, ends_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
+    at_a, at_b = overlaps(ends_a, ends_b)
+    at = np.searchsorted(keys, _packed(a[at_a], b[at_b]))
+    label_a, label_b = group_labels(ends_a, ends_b)
+
+    def summed(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Sums over each text of values that belong to tokens of the second tokenizer at ``places``."""
+        total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+        return np.diff(total[np.searchsorted(places, np.concatenate([[0], np.cumsum(n_b)]))])
+
+    tokens = np.arange(len(b))
+    return {
+        "n_a": n_a, "n_b": n_b, "n_groups": summed(label_b == tokens, tokens), "n_links": summed(np.ones(len(at)), at_b),
+        "n_best": summed(best[at], at_b), "count_sum": summed(links[at], at_b),
+        "groups": group_texts(a, b, label_a, label_b, np.cumsum(n_a + n_b)),
+    }
+
+
 def align_documents(docs: DataFrame, byte_level: str, piece_model: bytes) -> DataFrame:
     """Token groups and links of every document under two tokenizers.
 
@@ -218,31 +250,17 @@ def align_documents(docs: DataFrame, byte_level: str, piece_model: bytes) -> Dat
     known = pairs.drop("links").join(pair_statistics(pairs), ["a_id", "b_id"])
     kind = tokens.select("doc_id").schema[0].dataType.simpleString()
 
+    # A block's tokenizers would outweigh its tokens, so only the lengths of tokens travel to it.
+    sizes = token_sizes(byte_level, piece_model)
+
     def describe(documents: pa.Table, pairs: pa.Table) -> pa.Table:
-        both = _token_pair(byte_level, piece_model)
         keys = _packed(pairs.column("a_id").to_numpy(), pairs.column("b_id").to_numpy())
         order = np.argsort(keys)
-        keys, links, best = keys[order], pairs.column("links").to_numpy()[order], pairs.column("best").to_numpy()[order]
-        texts_a, texts_b = _tokens(documents.column("a")), _tokens(documents.column("b"))
-        a, b = np.concatenate(texts_a), np.concatenate(texts_b)
-        n_a, n_b = np.array([len(t) for t in texts_a]), np.array([len(t) for t in texts_b])
-        ends_a, ends_b = np.cumsum(both.sizes_a[a]), np.cumsum(both.sizes_b[b])
-        at_a, at_b = overlaps(ends_a, ends_b)
-        at = np.searchsorted(keys, _packed(a[at_a], b[at_b]))
-        label_a, label_b = group_labels(ends_a, ends_b)
-
-        def summed(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-            """Sums over each text of values that belong to tokens of the second tokenizer at ``places``."""
-            total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-            return np.diff(total[np.searchsorted(places, np.concatenate([[0], np.cumsum(n_b)]))])
-
-        tokens = np.arange(len(b))
-        columns = {
-            "n_a": n_a, "n_b": n_b, "n_groups": summed(label_b == tokens, tokens), "n_links": summed(np.ones(len(at)), at_b),
-            "n_best": summed(best[at], at_b), "count_sum": summed(links[at], at_b),
-            "groups": group_texts(a, b, label_a, label_b, np.cumsum(n_a + n_b)),
-        }
-        return pa.table({"doc_id": documents.column("doc_id"), **columns})
+        known = keys[order], pairs.column("links").to_numpy()[order], pairs.column("best").to_numpy()[order]
+        a, b = documents.column("a").to_pylist(), documents.column("b").to_pylist()
+        parts = [align_texts(a[i:j], b[i:j], sizes, known) for i, j in block_bounds(a, _ALIGNED_BYTES)]
+        return pa.table({"doc_id": documents.column("doc_id"), **{
+            c: pa.chunked_array([pa.array(part[c]) for part in parts]) for c in parts[0]}})
 
     return tokens.where("pairs IS NULL").select("doc_id", "block", "a", "b").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         describe, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
