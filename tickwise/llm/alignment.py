@@ -33,7 +33,7 @@ from tickwise.sources.sinks import new_run_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 # Ids of the first tokenizer that are aligned at once, in bytes; a longer text is aligned by itself.
-_ALIGNED_BYTES = 1 << 19
+_ALIGNED_BYTES = 1 << 18
 _SPACE_MARK = "▁"
 _ROWS = "doc_id {0}, block long, a binary, b binary, pairs binary, counts binary"
 
@@ -108,6 +108,11 @@ def token_sizes(byte_level: str, piece_model: bytes) -> tuple[np.ndarray, np.nda
     return both.sizes_a, both.sizes_b
 
 
+def id_type(sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.dtype:
+    """How ids are stored: in 2 bytes if both vocabularies allow it, in 4 otherwise."""
+    return np.dtype("<u2" if max(len(sizes_a), len(sizes_b)) <= 1 << 16 else "<u4")
+
+
 def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all overlapping tokens of two tokenizations, given their ends in the same bytes.
 
@@ -143,6 +148,7 @@ def tokenize_both(docs: DataFrame, byte_level: str, piece_model: bytes, folder:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, block = _token_pair(byte_level, piece_model), TaskContext.get().partitionId() << 32
+        kept = id_type(both.sizes_a, both.sizes_b)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             for start, end in block_bounds(texts, 4 << 20):
@@ -155,8 +161,8 @@ def tokenize_both(docs: DataFrame, byte_level: str, piece_model: bytes, folder:
                 yield pa.RecordBatch.from_arrays([
                     pa.concat_arrays([batch.column(0)[start:end], pa.nulls(1, batch.column(0).type)]),
                     pa.array([block] * (n + 1), pa.int64()),
-                    pa.array([*(a.astype("<u4").tobytes() for a, _ in tokens), None], pa.binary()),
-                    pa.array([*(b.astype("<u4").tobytes() for _, b in tokens), None], pa.binary()),
+                    pa.array([*(a.astype(kept).tobytes() for a, _ in tokens), None], pa.binary()),
+                    pa.array([*(b.astype(kept).tobytes() for _, b in tokens), None], pa.binary()),
                     pa.array([None] * n + [distinct.astype("<i8").tobytes()], pa.binary()),
                     pa.array([None] * n + [counts.astype("<i8").tobytes()], pa.binary()),
                 ], ["doc_id", "block", "a", "b", "pairs", "counts"])
@@ -204,14 +210,15 @@ def group_texts(a: np.ndarray, b: np.ndarray, label_a: np.ndarray, label_b: np.n
 def align_texts(
     texts_a: list[bytes], texts_b: list[bytes], sizes: tuple[np.ndarray, np.ndarray], known: tuple[np.ndarray, np.ndarray, np.ndarray]
 ) -> dict[str, np.ndarray | list[str]]:
-    """Columns of :func:`align_documents` for texts given by their ids (little-endian, 4 bytes each).
+    """Columns of :func:`align_documents` for texts given by their ids (see :func:`id_type`).
 
     ``sizes`` are the bytes of each tokenizer's tokens; ``known`` are packed pairs in
     ascending order, their links in the corpus and whether they are the best of their second id.
     """
     keys, links, best = known
-    a, b = (np.frombuffer(b"".join(texts), "<u4") for texts in (texts_a, texts_b))
-    n_a, n_b = (np.array([len(t) // 4 for t in texts]) for texts in (texts_a, texts_b))
+    kept = id_type(*sizes)
+    a, b = (np.frombuffer(b"".join(texts), kept) for texts in (texts_a, texts_b))
+    n_a, n_b = (np.array([len(t) // kept.itemsize for t in texts]) for texts in (texts_a, texts_b))
     ends_a, ends_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
     at_a, at_b = overlaps(ends_a, ends_b)
     at = np.searchsorted(keys, _packed(a[at_a], b[at_b]))
