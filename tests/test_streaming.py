@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,9 +11,10 @@ from pyspark.errors import AnalysisException
 from tickwise.sources.sinks import new_run_folder
 from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
 from tickwise.streaming.first_wins import released
-from tickwise.streaming.microbatch import BatchStore
+from tickwise.streaming.microbatch import BatchStore, run_available
 from tickwise.streaming.window_jobs import WindowJob, final_windows, published_updates, running_totals
-from tickwise.plans.jobs import release_job
+from compare import duckdb_rows, same_rows, spark_rows
+from tickwise.plans.jobs import BROKER_WINDOW_COUNTS_SQL, arrival_stream, broker_window_job, clock_release, release_job
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -27,6 +29,13 @@ def raw(spark, rows):
     return spark.createDataFrame(data, TOPIC_RECORDS_SCHEMA)
 
 
+def partitioned(spark, rows):
+    """As :func:`raw`, each row led by its partition."""
+    numbers = spark.createDataFrame([(r[0], r[1], i) for i, r in enumerate(rows)], "topic_partition long, log_offset long, i int")
+    wire = raw(spark, [(i, *r[2:]) for i, r in enumerate(rows)]).withColumnRenamed("log_offset", "i")
+    return numbers.join(wire, "i").drop("i")
+
+
 def replay(spark, root, job, batches):
     """Give each of ``batches`` to ``job`` as a segment of its own; ``job()`` makes a new one, as a restart does."""
     for rows in batches:
@@ -46,7 +55,7 @@ def test_release_over_restarts(spark):
         [(5, "d", 9000, 6100), (6, "b", 1, 6000)],
     ])
     # The clock ends at 6100 ms, so d isn't due. c is due at its own record time.
-    assert rows(released(spark, root)) == [(0, "a", 2000, 2000), (0, "b", 5000, 5000), (0, "c", 0, 3000)]
+    assert rows(released(spark, root).drop("ts_ms")) == [(0, "a", 2000, 2000), (0, "b", 5000, 5000), (0, "c", 0, 3000)]
     assert rows(release_job(root).state(spark).select("key", "seq", "value")) == [("a", 0, 2000), ("b", 1, 5000), ("c", 4, 0), ("d", 5, 9000)]
     quarantine = BatchStore(root).read(spark, "quarantine", "seq long, reason string, value_bytes int")
     assert rows(quarantine.select("seq", "reason")) == [(2, "null_key")]
@@ -60,7 +69,7 @@ def test_batch_that_runs_again_releases_once(spark):
     second = spark.createDataFrame([(0, "a", 0, 100, 2000, 7, 4000), (1, "b", 1, 300, 1, 1, 300)], schema)
     for batch, batch_id in ((first, 0), (first, 0), (second, 1), (second, 1)):
         job.keep(batch, batch_id)
-    assert rows(released(spark, root)) == [(0, "a", 2000, 2000), (1, "a", 1, 3000), (1, "b", 1, 1000)]
+    assert rows(released(spark, root).drop("ts_ms")) == [(0, "a", 2000, 2000), (1, "a", 1, 3000), (1, "b", 1, 1000)]
 
 
 def test_lost_job_folder_is_an_error(spark):
@@ -100,3 +109,61 @@ def test_sliding_updates_and_totals_per_batch(spark):
     got = rows(published_updates(spark, root).select("batch_id", "window_start_ms", "value"))
     assert got == [(0, 91, 1), (1, 96, 2), (1, 101, 1), (2, 191, 1)]
     assert rows(running_totals(spark, root).select("batch_id", "batch_total", "running_total")) == [(0, 1, 1), (1, 3, 4), (2, 1, 5)]
+
+
+def test_partitions_lose_no_record_to_each_other(spark):
+    root = new_run_folder(spark, "test-partitions")
+    # Partition 1 is slow: its offsets and times lie far behind those of partition 0.
+    WindowJob(root, kind="tumbling", measure="count")(partitioned(spark, [
+        (0, 7, "x", 1, 900), (0, 8, "x", 2, 901), (1, 3, "x", 3, 902)]), 0)
+    job = WindowJob(root, kind="tumbling", measure="count")  # as after a restart
+    job(partitioned(spark, [(1, 4, "x", 4, 903), (2, 0, "x", 5, 904), (0, 8, "x", 2, 901), (0, 9, "x", 6, 5_000_000)]), 1)
+    job(partitioned(spark, [(1, 5, "x", 7, 905), (0, 10, "x", 8, 906)]), 2)  # too late in partition 0 only
+    assert rows(job.windows(spark)) == [("1", 900, 909, 6, 5), ("1", 4_999_995, 5_000_004, 1, 6)]
+    assert rows(published_updates(spark, root).where("window_start_ms = 900").select("batch_id", "value")) == [(0, 3), (1, 5), (2, 6)]
+    assert rows(job.open_windows(spark, 2).select("window_start_ms")) == [(4_999_995,)]
+
+
+def test_broker_windows_match_their_sql(spark, small):
+    got = spark_rows(broker_window_job(spark, small).drop("first_value"))
+    ok, diff = same_rows(got, duckdb_rows(small, BROKER_WINDOW_COUNTS_SQL))
+    assert ok, diff
+
+
+def test_clock_releases_while_the_topic_is_quiet(spark):
+    root = new_run_folder(spark, "test-clock")
+
+    def read(records):
+        log, job = clock_release(root)
+        raw(spark, records).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        run_available(read_topic_stream(spark, f"{root}/source", TOPIC_RECORDS_SCHEMA, None), log, f"{root}/arrivals/checkpoint")
+        job.run_available(arrival_stream(spark, root))
+
+    read([(0, "a", 2000, 100), (1, "b", 9000, 5500), (2, "c", 1, 300)])
+    clock_release(root)[1].tick(spark, 5999, 0)
+    clock_release(root)[1].tick(spark, None, 1)
+    # c arrived when the clock stood at 5500.
+    first = [("a", 2000, 2000, 100)]
+    assert rows(released(spark, root).drop("topic_partition")) == first
+    clock_release(root)[1].tick(spark, 9100, 2)
+    assert rows(released(spark, root).drop("topic_partition")) == first + [("b", 9000, 9000, 5500), ("c", 1, 6000, 5500)]
+    # d was due before the last tick, but is stored only now.
+    read([(3, "d", 6000, 6100), (4, "a", 9500, 6200)])
+    clock_release(root)[1].tick(spark, 8000, 3)
+    assert rows(released(spark, root).drop("topic_partition"))[-1] == ("d", 6000, 7000, 6100)
+
+
+def test_wall_clock_needs_no_new_record(spark):
+    root = new_run_folder(spark, "test-wall-clock")
+    log, job = clock_release(root)
+    now = int(time.time() * 1000)
+    log(raw(spark, [(0, "soon", now + 3000, now), (1, "later", now + 3_600_000, now)]), 0)
+    job.run_available(arrival_stream(spark, root))
+    query = job.start_clock(spark)
+    try:
+        deadline = time.time() + 90
+        while not released(spark, root).count() and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [r["key"] for r in released(spark, root).collect()] == ["soon"]

@@ -58,13 +58,13 @@ def blocks_for_span(lo: int, hi: int, max_blocks: int = MAX_BLOCKS) -> Blocks:
     return Blocks(lo, max(MIN_WIDTH, -(-(hi - lo + 1) // max_blocks)))
 
 
-def _carry(tagged: DataFrame, value: str, how: str) -> DataFrame:
-    agg = F.max if how == "max" else F.sum
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+def _carry(tagged: DataFrame, value: str, how: str, by: list[str] | None = None) -> DataFrame:
+    agg, by = F.max if how == "max" else F.sum, by or []
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        tagged.groupBy("_blk")
+        tagged.groupBy(*by, "_blk")
         .agg(agg(value).alias("_part"))
-        .select("_blk", agg("_part").over(before).alias("_carry"))
+        .select(*by, "_blk", agg("_part").over(before).alias("_carry"))
     )
 
 
@@ -74,25 +74,29 @@ def with_stream_time(
     seq: str = "seq",
     ts: str = "ts_ms",
     blocks: Blocks | None = None,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out`` = largest ``ts`` over rows with ``seq`` up to this row's.
 
+    With ``by`` (the partition of a topic), each group has a stream time and offsets of
+    its own; the ``blocks`` of all groups together must stay below :data:`MAX_BLOCKS`.
+
     Rows with equal ``seq`` must be copies of one record, equal in every
     column; one copy is kept. Copies are dropped by an aggregate that combines
     them map-side, so even a record replayed into a large share of the input
     never reaches one task whole.
     The input should hold only the records that advance stream time.
     """
-    blocks = blocks or plan_blocks(records, seq)
+    blocks, by = blocks or plan_blocks(records, seq), by or []
     if blocks is None:
         return records.withColumn(out, F.lit(None).cast("long"))
     # Copies are equal in every column, so distinct rows are one per offset;
     # this groups by the columns (a hash aggregate, combined map-side).
     tagged = records.distinct().withColumn("_blk", blocks.index(F.col(seq)))
-    carry = _carry(records.withColumn("_blk", blocks.index(F.col(seq))), ts, "max")
-    upto = Window.partitionBy("_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carry = _carry(records.withColumn("_blk", blocks.index(F.col(seq))), ts, "max", by)
+    upto = Window.partitionBy(*by, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        tagged.join(F.broadcast(carry), "_blk", "left")
+        tagged.join(F.broadcast(carry), [*by, "_blk"], "left")
         .withColumn(out, F.greatest(F.max(ts).over(upto), F.col("_carry")))
         .drop("_blk", "_carry")
     )

@@ -171,3 +171,13 @@ def producer_retries(raw: DataFrame) -> DataFrame:
             "attempts",
         )
     )
+
+
+def topic_quarantine(decoded: DataFrame, keyed: bool) -> DataFrame:
+    """Records a job cannot use, one per partition and offset, with the first reason."""
+    partition = [c for c in decoded.columns if c == "topic_partition"]
+    return (
+        decoded.select(*partition, "seq", reject_reason(keyed).alias("reason"), F.col("value_bytes").cast("int"))
+        .where(F.col("reason").isNotNull())
+        .distinct()
+    )

@@ -18,7 +18,7 @@ from tickwise.functions.codecs import be_bytes, epoch_ms, ms_to_timestamp
 from tickwise.functions.json_event import parse_event_payloads
 from tickwise.operators import events as E
 from tickwise.operators.ordered import plan_blocks
-from tickwise.operators.records import accepted_records, decode_records
+from tickwise.operators.records import accepted_records, decode_records, topic_quarantine
 from tickwise.plans import events as event_queries
 from tickwise.plans import records as record_queries
 from tickwise.plans import windows as window_queries
@@ -29,6 +29,7 @@ from tickwise.plans.common import (
     HOP_GRACE_MS,
     KEPT_CTE,
     SLIDING_DIFF_MS,
+    STREAM_TIME_CTE,
     USABLE_KEYED_CTE,
     WINDOW_MS,
     with_ctes,
@@ -39,8 +40,10 @@ from tickwise.sources.topics import (
     read_kafka_topic,
     read_table_stream,
     read_topic_records,
+    read_topic_stream,
     write_kafka_topic,
 )
+from tickwise.streaming.arrivals import STREAM_TIME, ArrivalLog
 from tickwise.streaming.first_wins import FirstWinsJob, released
 from tickwise.streaming.microbatch import replay_segments, run_available
 from tickwise.streaming.window_jobs import (
@@ -48,11 +51,12 @@ from tickwise.streaming.window_jobs import (
     final_windows,
     published_updates,
     running_totals,
-    topic_quarantine,
 )
 
 # Arrival segments of the jobs whose output shows every micro-batch.
 SEGMENTS = 3
+# The clock of the quiet topic runs on until 2026-04-02 00:00:00 UTC.
+CLOCK_UNTIL_MS = 1775088000000
 
 
 def _topic_for_release(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,14 +91,14 @@ def delayed_release_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming release: each key's first record, released once when due."""
     root = new_run_folder(spark, "delayed_release")
     release_job(root).run_available(read_table_stream(spark, folder, "topic_records"))
-    return released(spark, root).drop("topic_partition")
+    return released(spark, root).drop("topic_partition", "ts_ms")
 
 
 def delayed_release_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The release job stopped at the median offset and restarted from its checkpoint."""
     root = new_run_folder(spark, "delayed_release_restart")
     replay_segments(read_topic_records(spark, folder), f"{root}/source", lambda stream: release_job(root).run_available(stream), 2)
-    return released(spark, root).drop("topic_partition")
+    return released(spark, root).drop("topic_partition", "ts_ms")
 
 
 def delayed_release_repeat_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +106,7 @@ def delayed_release_repeat_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "delayed_release_repeat")
     job = release_job(root, "repeat")
     replay_segments(read_topic_records(spark, folder), f"{root}/source", job.run_available, SEGMENTS)
-    return released(spark, root).drop("topic_partition")
+    return released(spark, root).drop("topic_partition", "ts_ms")
 
 
 def broker_release_job(
@@ -119,7 +123,35 @@ def broker_release_job(
     else:
         stream, publish = read_table_stream(spark, folder, "partitioned_records"), None
     release_job(root, publish=publish).run_available(stream)
-    return released(spark, root)
+    return released(spark, root).drop("ts_ms")
+
+
+def clock_release(root: str) -> tuple[ArrivalLog, FirstWinsJob]:
+    """The release job driven by a clock, in two parts that share the folder ``root``.
+
+    The first is a ``foreachBatch`` handler for the input topic. It logs records with
+    the time of their arrival; the second reads the log (see :func:`arrival_stream`) and
+    releases records on ticks of its clock.
+    """
+    def stamped(log: DataFrame) -> tuple[DataFrame, None]:
+        return log.select("topic_partition", "seq", "key", F.col(STREAM_TIME).alias("ts_ms"), "value"), None
+
+    return ArrivalLog(f"{root}/arrivals"), FirstWinsJob(root, stamped, "ts_ms long, value long", release="clock")
+
+
+def arrival_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The log of :func:`clock_release` as a stream."""
+    return read_topic_stream(spark, f"{root}/arrivals/records", ArrivalLog.SCHEMA, None)
+
+
+def clock_release_job(spark: SparkSession, folder: str, until: int = CLOCK_UNTIL_MS) -> DataFrame:
+    """Release each key's first record on time after the topic has gone quiet, up to ``until`` (epoch ms)."""
+    root = new_run_folder(spark, "clock_release")
+    log, job = clock_release(root)
+    run_available(read_table_stream(spark, folder, "topic_records"), log, f"{root}/arrivals/checkpoint")
+    job.run_available(arrival_stream(spark, root))
+    job.tick(spark, until, 0)
+    return released(spark, root).select("key", "value", F.col("ts_ms").alias("arrival_ms"), "tick_ms")
 
 
 def streaming_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +201,18 @@ def sliding_window_job(spark: SparkSession, folder: str) -> DataFrame:
     return final_windows(spark, root)
 
 
+def broker_window_job(spark: SparkSession, folder: str, servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Records and first value of each tumbling window over a topic of several partitions.
+
+    Reads the broker's ``topic`` if ``servers`` is given, and its dump in ``folder`` otherwise.
+    """
+    root = new_run_folder(spark, "broker_window")
+    job = window_handler(root, kind="tumbling", measure="count", size=WINDOW_MS, grace=GRACE_MS)
+    stream = read_kafka_topic(spark, servers, topic) if servers else read_table_stream(spark, folder, "partitioned_records")
+    run_available(stream, job, f"{root}/checkpoint")
+    return job.windows(spark)
+
+
 def _sliding_count_job(spark: SparkSession, folder: str, name: str, parts: int) -> str:
     return _window_job(spark, folder, name, parts, kind="sliding", measure="count",
                        size=SLIDING_DIFF_MS, grace=GRACE_MS, running_total=True)
@@ -262,17 +306,28 @@ SELECT key, value, ((greatest(ts_ms, value) + 999) // 1000) * 1000 AS tick_ms
 FROM kept
 WHERE greatest(ts_ms, value) <= (SELECT max(ts_ms) FROM acc) - (((SELECT max(ts_ms) FROM acc) % 1000 + 1000) % 1000)""")
 DELAYED_RELEASE_RESTART_SQL = DELAYED_RELEASE_JOB_SQL
-BROKER_RELEASE_JOB_SQL = """
+CLOCK_RELEASE_JOB_SQL = with_ctes(DECODED_TOPIC_CTE, USABLE_KEYED_CTE, STREAM_TIME_CTE, """
+kept AS (SELECT key, arg_min(value, seq) AS value, arg_min(stream_time_ms, seq) AS arrival_ms FROM st GROUP BY key)""", body="""
+SELECT key, value, arrival_ms, ((greatest(arrival_ms, value) + 999) // 1000) * 1000 AS tick_ms
+FROM kept WHERE greatest(arrival_ms, value) <= 1775088000000""")
+_PARTITIONED_CTES = """
 WITH raw AS (SELECT topic_partition, log_offset, decode(key) AS key,
                     CAST(floor(epoch_us(record_ts) / 1000) AS BIGINT) AS ts_ms,
                     CAST('0x' || hex(value) AS UBIGINT)::HUGEINT AS u
-             FROM partitioned_records WHERE key IS NOT NULL AND octet_length(value) = 8),
+             FROM partitioned_records WHERE octet_length(value) = 8),
 acc AS (SELECT * EXCLUDE u, CAST(CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS BIGINT) AS value
-        FROM raw WHERE ts_ms >= 0),
+        FROM raw WHERE ts_ms >= 0)"""
+BROKER_RELEASE_JOB_SQL = _PARTITIONED_CTES.replace("octet_length(value) = 8", "octet_length(value) = 8 AND key IS NOT NULL") + """,
 kept AS (SELECT topic_partition, key, arg_min(value, log_offset) AS value,
                 greatest(arg_min(ts_ms, log_offset), arg_min(value, log_offset)) AS due FROM acc GROUP BY ALL)
 SELECT topic_partition, key, value, ((due + 999) // 1000) * 1000 AS tick_ms
 FROM kept WHERE due <= (SELECT max(ts_ms) // 1000 * 1000 FROM acc)"""
+# Columns of broker_window_job that don't depend on which partition's first value is shown.
+BROKER_WINDOW_COUNTS_SQL = _PARTITIONED_CTES + """,
+st AS (SELECT *, ts_ms // 9 * 9 AS s, max(ts_ms) OVER (PARTITION BY topic_partition ORDER BY log_offset) AS stream_time_ms
+       FROM (SELECT DISTINCT * FROM acc))
+SELECT '1' AS key, s AS window_start_ms, s + 9 AS window_end_ms, count(*) AS records
+FROM st WHERE s + 9 > stream_time_ms - 1 GROUP BY s"""
 STREAMING_FIRST_PER_KEY_SQL = record_queries.FIRST_PER_KEY_SQL
 TUMBLING_WINDOW_JOB_SQL = window_queries.TUMBLING_FIRST_SQL
 HOPPING_WINDOW_JOB_SQL = window_queries.HOPPING_FIRST_SQL

@@ -9,7 +9,9 @@ New first records are appended to a table, sorted by due time. A release reads
 only the ranges of it that fell due since the last batch: in ``once`` mode a
 record is released in the batch whose clock (the largest record time seen)
 first reaches its tick. ``repeat`` mode emits every due record again whenever
-the clock has reached another tick, at most once per micro-batch.
+the clock has reached another tick, at most once per micro-batch. In ``clock``
+mode a stream of clock ticks releases records, so that they go out on time even
+while the topic is quiet.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ from tickwise.streaming.microbatch import BatchStore, finish, start_stream
 
 # prepare(rows) -> (usable rows with key, seq, ts_ms and payload columns; quarantine rows).
 # The usable rows come from a stream, so they must not need state of their own.
-Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# None in place of the quarantine if the stream holds usable rows only.
+Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
 
 PARTITION = "topic_partition"
 MARKS_SCHEMA = f"{PARTITION} long, last_seq long, last_ts_ms long"
 OUTPUT_SCHEMA = f"{PARTITION} long, key binary, value binary, record_ts timestamp"
+CLOCK_SCHEMA = "clock_ms long, stored long"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -60,11 +64,11 @@ class FirstWinsJob:
     ``columns`` declares the payload columns kept with a key, as in ``"value
     long"``. Records without a ``topic_partition`` form one partition. Within a
     partition, records must arrive in the order of ``seq``; copies of earlier
-    records may come at any time. With ``release`` set to ``once`` or
-    ``repeat`` (columns ``ts_ms`` and ``value`` required), due records are
+    records may come at any time. With ``release`` set to ``once``,
+    ``repeat`` or ``clock`` (columns ``ts_ms`` and ``value`` required), due records are
     appended to the ``output`` folder as wire records, and given to ``publish``
     as well if that is set. A batch that is run again replaces its output but
-    publishes again.
+    publishes again. In ``clock`` mode, :meth:`start_clock` or :meth:`tick` releases them, once.
     """
 
     def __init__(
@@ -76,26 +80,26 @@ class FirstWinsJob:
         tick: int = TICK_MS,
         publish: Callable[[DataFrame], None] | None = None,
     ):
-        if release not in (None, "once", "repeat"):
+        if release not in (None, "once", "repeat", "clock"):
             raise ValueError(f"unknown release mode {release!r}")
         self.store = BatchStore(root)
         self.prepare = prepare
         self.columns = [c.split()[0] for c in columns.split(",")]
         self.state_schema = f"{PARTITION} long, key string, seq long, {columns}" + (", due_ms long" if release else "")
         self.release = release
-        self.tick = tick
+        self.tick_ms = tick
         self.publish = publish
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the job on a raw topic stream: one query for the state, one for the quarantine."""
-        usable = self.prepare(stream)[0]
+        usable, rejected = self.prepare(stream)
         if PARTITION not in usable.columns:
             usable = usable.withColumn(PARTITION, F.lit(0).cast("long"))
         with state_on_disk(stream.sparkSession):
-            return [
-                start_stream(first_records(usable, self.columns), self.keep, self.store.path("checkpoint/keys"), **trigger),
-                start_stream(stream, self.reject, self.store.path("checkpoint/rejects"), **trigger),
-            ]
+            queries = [start_stream(first_records(usable, self.columns), self.keep, self.store.path("checkpoint/keys"), **trigger)]
+            if rejected is not None:
+                queries.append(start_stream(stream, self.reject, self.store.path("checkpoint/rejects"), **trigger))
+            return queries
 
     def run_available(self, stream: DataFrame) -> None:
         """Process everything the source holds now, then stop."""
@@ -126,12 +130,12 @@ class FirstWinsJob:
             self.store.write(seen, "marks", batch_id)
         finally:
             touched.unpersist()
-        if self.release:
+        if self.release in ("once", "repeat"):
             self._release(spark, batch_id, self._clock(marks), self._clock(self.store.read_one(spark, "marks", MARKS_SCHEMA, batch_id)))
 
     def _clock(self, marks: DataFrame) -> int | None:
         """The last tick that the clock has reached."""
-        return marks.agg(floor_to(F.max("last_ts_ms"), self.tick)).first()[0]
+        return marks.agg(floor_to(F.max("last_ts_ms"), self.tick_ms)).first()[0]
 
     def _release(self, spark: SparkSession, batch_id: int, before: int | None, now: int | None) -> None:
         due = F.col("due_ms") <= F.lit(now).cast("long")
@@ -139,21 +143,54 @@ class FirstWinsJob:
         old = self.store.read(spark, "state", self.state_schema, before=batch_id).where(due).drop("batch_id")
         if self.release == "once":
             old = old.where(F.col("due_ms") > F.lit(before).cast("long"))
-            out = old.unionByName(new).withColumn("tick_ms", ceil_to(F.col("due_ms"), self.tick))
+            out = old.unionByName(new).withColumn("tick_ms", ceil_to(F.col("due_ms"), self.tick_ms))
         else:
             out = old.unionByName(new).withColumn("tick_ms", F.lit(now).cast("long")).where(F.lit(now != before))
+        self._emit(out, batch_id)
+
+    def start_clock(self, spark: SparkSession, **trigger) -> StreamingQuery:
+        """Start a stream of wall-clock ticks, which releases records whether or not new ones arrive."""
+        def tick(batch: DataFrame, batch_id: int) -> None:
+            self.tick(spark, batch.agg(F.unix_millis(F.max("timestamp"))).first()[0], batch_id)
+
+        trigger = trigger or {"processingTime": f"{self.tick_ms} milliseconds"}
+        return start_stream(spark.readStream.format("rate").load(), tick, self.store.path("checkpoint/clock"), **trigger)
+
+    def tick(self, spark: SparkSession, now: int | None, batch_id: int) -> None:
+        """Release every stored record that is due at ``now`` (epoch ms) and wasn't released by an earlier tick.
+
+        Ticks are numbered from 0 by ``batch_id``; the clock never goes back. A record that was
+        stored after its due time had passed is released by the next tick. None releases nothing.
+        """
+        last = self.store.read_previous(spark, "clock", CLOCK_SCHEMA, batch_id).first()
+        before, done = (last["clock_ms"], last["stored"]) if last else (None, -1)
+        stored = done
+        if now is not None:
+            now = max(now // self.tick_ms * self.tick_ms, before or 0)
+            # A batch of new keys is complete once its marks are there.
+            marks = self.store.read(spark, "marks", MARKS_SCHEMA).where(F.col("batch_id") >= done)
+            stored = max(done, marks.agg(F.max("batch_id")).first()[0] or 0) if marks.take(1) else done
+        kept, due = F.col("batch_id"), F.col("due_ms")
+        waiting = ((kept <= done) & (due > F.lit(before).cast("long"))) | ((kept > done) & (kept <= stored))
+        out = self.store.read(spark, "state", self.state_schema).where((due <= F.lit(now).cast("long")) & waiting)
+        self._emit(out.withColumn("tick_ms", ceil_to(due, self.tick_ms)), batch_id)
+        self.store.write(spark.createDataFrame([(now if now is not None else before, stored)], CLOCK_SCHEMA), "clock", batch_id)
+
+    def _emit(self, out: DataFrame, batch_id: int) -> None:
+        """Write released records in wire form, with the time at which they arrived."""
         wire = out.select(
             PARTITION,
             F.col("key").cast("binary").alias("key"),
             be_bytes("value").alias("value"),
             ms_to_timestamp("tick_ms").alias("record_ts"),
+            "ts_ms",
         )
         self.store.write(wire, "output", batch_id)
         if self.publish:
-            self.publish(self.store.read_one(spark, "output", OUTPUT_SCHEMA, batch_id))
+            self.publish(self.store.read_one(out.sparkSession, "output", OUTPUT_SCHEMA, batch_id))
 
 
 def released(spark: SparkSession, root: str) -> DataFrame:
-    """Everything a release job published, decoded: topic_partition, key, value, tick_ms."""
-    return BatchStore(root).read(spark, "output", OUTPUT_SCHEMA).select(
-        PARTITION, utf8_text("key").alias("key"), be_long("value").alias("value"), epoch_ms("record_ts").alias("tick_ms"))
+    """Everything a release job published, decoded: topic_partition, key, value, tick_ms and ts_ms (arrival)."""
+    return BatchStore(root).read(spark, "output", f"{OUTPUT_SCHEMA}, ts_ms long").select(
+        PARTITION, utf8_text("key").alias("key"), be_long("value").alias("value"), epoch_ms("record_ts").alias("tick_ms"), "ts_ms")

@@ -1,8 +1,8 @@
 """Durable per-batch state for ``foreachBatch`` jobs, and stream runners.
 
 A job keeps everything it carries between micro-batches in folders under its
-work root, one partition per batch id: state, outputs, quarantine and a
-one-row progress record (stream time, clock, totals). A batch replaces its
+work root, one partition per batch id: state, outputs, quarantine and how
+far it has got (offsets, stream time, totals). A batch replaces its
 own partitions when it runs again, and reads only what earlier batches
 committed, so a retried or restarted batch gives the same result and no row
 is written twice. Structured Streaming's checkpoint decides which batch runs
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
 
@@ -24,8 +24,6 @@ from tickwise.sources.topics import read_topic_stream
 class BatchStore:
     """Folders of one streaming job: ``<root>/<name>/batch_id=<n>``."""
 
-    PROGRESS_SCHEMA = "stream_time_ms long, total long, last_seq long"
-
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
@@ -50,14 +48,6 @@ class BatchStore:
             return spark.createDataFrame([], schema)
         return self.read_one(spark, name, schema, batch_id - 1)
 
-    def last_progress(self, spark: SparkSession, batch_id: int) -> Row | None:
-        """Progress committed by the batch before ``batch_id``."""
-        return self.read_previous(spark, "progress", self.PROGRESS_SCHEMA, batch_id).first()
-
-    def commit(self, spark: SparkSession, batch_id: int, **values: int | None) -> None:
-        row = {k: values.get(k) for k in ("stream_time_ms", "total", "last_seq")}
-        self.write(spark.createDataFrame([row], self.PROGRESS_SCHEMA), "progress", batch_id)
-
 
 def start_stream(
     stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, **trigger

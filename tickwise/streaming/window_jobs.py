@@ -2,51 +2,47 @@
 
 Window state is a table of mergeable partial aggregates per ``(key, start)``:
 the earliest member (``first``), the member count, and for sliding windows the
-earliest defining record and earliest member with their stream times. A
-micro-batch computes the same partials for its own records, with stream time
-carried in from earlier batches, merges them with the retained state, and
-publishes the windows it touched. Late records never change a window, even
-when they share a micro-batch with newer records, because each record is
-judged by stream time at its own arrival.
-
-State older than the retention (five minutes of stream time by default) is
-dropped; a record can only join windows that end after stream time minus the
-grace, so dropped windows can never change again.
+earliest defining record and earliest member with their stream times. Each
+micro-batch appends the partials of its own records and merges them with
+earlier ones of the same windows, read by their range of starts; windows that
+got no record are neither read nor written again. Late records never change a
+window, even when they share a micro-batch with newer records, because each
+record is judged by stream time at its own arrival.
+
+A topic may have several partitions, each with offsets and a stream time of its
+own. A window takes the records of all of them, so that a slow partition loses
+none to another one's progress. A sliding window exists once any partition has
+defined it in time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.codecs import floor_to
 from tickwise.operators import windows as W
-from tickwise.operators.ordered import blocks_for_span, with_stream_time
-from tickwise.operators.records import accepted_records, decode_records, reject_reason, rekey
+from tickwise.operators.records import accepted_records, decode_records, rekey, topic_quarantine
+from tickwise.streaming.arrivals import MARKS_SCHEMA, PARTITION, stamp_arrivals, with_partition
 from tickwise.streaming.microbatch import BatchStore
 
-STATE_SCHEMA = (
+PARTS_SCHEMA = (
     "key string, window_start_ms bigint, def_seq bigint, def_st bigint, mem_seq bigint, mem_st bigint, "
-    "cnt bigint, first_value bigint, first_seq bigint, touched boolean"
+    "cnt bigint, first_value bigint, first_seq bigint"
 )
+TOTALS_SCHEMA = "batch_total long, running_total long"
+# At most so many stretches of time tell which earlier partials a micro-batch needs.
+_STRETCHES = 4096
 UPDATE_SCHEMA = "key string, window_start_ms bigint, window_end_ms bigint, value bigint"
 
 
-def topic_quarantine(decoded: DataFrame, keyed: bool) -> DataFrame:
-    """Records a job cannot use, one per offset, with the first reason."""
-    return (
-        decoded.select("seq", reject_reason(keyed).alias("reason"), F.col("value_bytes").cast("int"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
-
-
 class WindowJob:
     """``foreachBatch`` handler for one windowed aggregation.
 
     ``kind`` is ``tumbling``, ``hopping`` or ``sliding``; ``measure`` is
     ``first`` or ``count``. Records are re-keyed to ``'1'`` unless
     ``per_key``. With ``running_total`` the job also keeps the sum of all
-    published values in its progress and a ``totals`` side output.
+    published values in a ``totals`` side output.
     """
 
     def __init__(
@@ -57,7 +53,6 @@ class WindowJob:
         size: int = 9,
         advance: int = 1,
         grace: int = 1,
-        retention: int = 300_000,
         per_key: bool = False,
         running_total: bool = False,
     ):
@@ -66,7 +61,6 @@ class WindowJob:
         self.store = BatchStore(root)
         self.kind, self.measure = kind, measure
         self.size, self.advance, self.grace = size, advance, grace
-        self.retention = retention
         self.per_key = per_key
         self.running_total = running_total
 
@@ -90,99 +84,69 @@ class WindowJob:
             F.min("seq").alias("first_seq"),
         )
 
-    def _limit(self) -> F.Column:
-        return F.col(W.START) + F.lit(self.size + self.grace).cast("long")
+    def _merged(self, parts: DataFrame, *more: F.Column) -> DataFrame:
+        """All partials of each window as one, where the window exists."""
+        limit = F.col(W.START) + F.lit(self.size + self.grace).cast("long")
+        merged = parts.groupBy("key", W.START).agg(
+            F.min("def_seq").alias("def_seq"), F.min("def_st").alias("def_st"),
+            F.min("mem_seq").alias("mem_seq"), F.min("mem_st").alias("mem_st"),
+            F.sum("cnt").cast("long").alias("cnt"), F.min_by("first_value", "first_seq").alias("first_value"), *more)
+        return merged.where(W.sliding_live(limit) if self.kind == "sliding" else F.col("cnt") > 0)
 
-    def _live(self) -> F.Column:
-        if self.kind != "sliding":
-            return F.col("cnt") > 0
-        return W.sliding_live(self._limit())
+    def windows(self, spark: SparkSession) -> DataFrame:
+        """Every window so far: key, start, end, records and first_value.
+
+        Of records that have the same offset in different partitions, either may count as the first.
+        """
+        return self._merged(self.store.read(spark, "parts", PARTS_SCHEMA)).select(
+            "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), F.col("cnt").alias("records"), "first_value")
+
+    def open_windows(self, spark: SparkSession, batch_id: int, retention: int = 300_000) -> DataFrame:
+        """Windows that start within ``retention`` of the latest stream time after micro-batch ``batch_id``."""
+        latest = self.store.read_one(spark, "marks", MARKS_SCHEMA, batch_id).agg(F.max(W.ST)).scalar()
+        return W.retained(self.windows(spark), latest, retention)
 
     # -- one micro-batch ----------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = decode_records(batch)
         self.store.write(topic_quarantine(decoded, self.per_key), "quarantine", batch_id)
-        usable = accepted_records(decoded, keyed=self.per_key).select("seq", "key", "ts_ms", "value")
+        usable = with_partition(accepted_records(decoded, keyed=self.per_key)).select(PARTITION, "seq", "key", "ts_ms", "value")
         if not self.per_key:
             usable = rekey(usable)
         # Several actions read the batch; keep its decoded rows for them.
         usable = usable.persist()
         try:
-            self._process(spark, usable, batch_id)
+            partials = self._partials(stamp_arrivals(self.store, usable, batch_id))
+            self.store.write(partials.select(*(c.split()[0] for c in PARTS_SCHEMA.split(", "))), "parts", batch_id)
         finally:
             usable.unpersist()
-
-    def _process(self, spark, usable: DataFrame, batch_id: int) -> None:
-        progress = self.store.last_progress(spark, batch_id)
-        st_prev = progress["stream_time_ms"] if progress else None
-        total_prev = (progress["total"] or 0) if progress else 0
-        last_seq = progress["last_seq"] if progress else None
-        if last_seq is not None:
-            # Copies of records that earlier batches have counted.
-            usable = usable.where(F.col("seq") > F.lit(last_seq))
-
-        # One pass over the batch gives both the block span and its latest time.
-        span = usable.agg(
-            F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.max("ts_ms").alias("seen")
-        ).first()
-        seen = span["seen"]
-        if span["lo"] is None:
-            timed = usable.withColumn(W.ST, F.lit(None).cast("long"))
-        else:
-            timed = with_stream_time(usable, blocks=blocks_for_span(span["lo"], span["hi"]))
-        if st_prev is not None:
-            timed = timed.withColumn(W.ST, F.greatest(W.ST, F.lit(st_prev).cast("long")))
-        partials = self._partials(timed)
-
-        state = self.store.read_previous(spark, "state", STATE_SCHEMA, batch_id)
-        # One pass: the batch's partials are merged into the state and mark the
-        # windows that gained a member or came to life in this batch.
-        merged = (
-            state.withColumn("touched", F.lit(False)).withColumn("was_live", self._live())
-            .unionByName(partials.withColumn("touched", F.lit(True)).withColumn("was_live", F.lit(False)))
-            .groupBy("key", W.START)
-            .agg(
-                F.min("def_seq").alias("def_seq"),
-                F.min("def_st").alias("def_st"),
-                F.min("mem_seq").alias("mem_seq"),
-                F.min("mem_st").alias("mem_st"),
-                F.sum("cnt").cast("long").alias("cnt"),
-                F.min_by("first_value", "first_seq").alias("first_value"),
-                F.min("first_seq").alias("first_seq"),
-                F.max(F.col("touched") & (F.col("cnt") > 0)).alias("joined"),
-                F.max("was_live").alias("was_live"),
-            )
-            .withColumn("touched", self._live() & (F.col("joined") | ~F.coalesce("was_live", F.lit(False))))
-            .drop("joined", "was_live")
-        )
-        known = [v for v in (st_prev, seen) if v is not None]
-        st_now = max(known) if known else None
-        # Windows of this batch stay one more batch so their updates publish;
-        # the next batch drops them once they are past retention.
-        keep = merged if st_now is None else merged.where(
-            F.col("touched") | (F.col(W.START) > F.lit(st_now - self.retention).cast("long"))
-        )
-        self.store.write(keep, "state", batch_id)
-
-        current = self.store.read_one(spark, "state", STATE_SCHEMA, batch_id)
+        self._publish(batch.sparkSession, batch_id)
+
+    def _publish(self, spark: SparkSession, batch_id: int) -> None:
+        """Publish the windows that gained a member or came to life in this micro-batch."""
+        new = self.store.read_one(spark, "parts", PARTS_SCHEMA, batch_id)
+        span = new.agg(F.min(W.START).alias("lo"), F.max(W.START).alias("hi")).first()
+        lo, hi = span["lo"] or 0, span["hi"] or 0
+        stretch = floor_to(F.col(W.START), 1 + (hi - lo) // _STRETCHES).alias("stretch")
+        old = self.store.read(spark, "parts", PARTS_SCHEMA, before=batch_id).drop("batch_id").where(F.col(W.START).between(lo, hi))
+        old = old.withColumn("stretch", stretch).join(F.broadcast(new.select(stretch).distinct()), "stretch", "left_semi").drop("stretch")
+        is_new, limit = F.col("new"), F.col(W.START) + F.lit(self.size + self.grace).cast("long")
+        merged = self._merged(
+            old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True))),
+            F.max(is_new & (F.col("cnt") > 0)).alias("joined"), F.max("new").alias("new"),
+            F.min(F.when(~is_new, F.col("def_st"))).alias("old_def_st"), F.min(F.when(~is_new, F.col("mem_st"))).alias("old_mem_st"),
+            F.sum(F.when(~is_new, F.col("cnt"))).alias("old_cnt"))
+        existed = (F.col("old_cnt") > 0) & F.col("old_def_st").isNotNull() & (F.greatest("old_def_st", "old_mem_st") < limit)
         value = F.col("first_value") if self.measure == "first" else F.col("cnt")
-        updates = current.where("touched").select(
-            "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), value.alias("value")
-        )
+        updates = merged.where(F.col("new") & (F.col("joined") | ~F.coalesce(existed, F.lit(False)))).select(
+            "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), value.alias("value"))
         self.store.write(updates, "updates", batch_id)
-
-        total = total_prev
         if self.running_total:
-            published = self.store.read_one(spark, "updates", UPDATE_SCHEMA, batch_id)
-            subtotal = published.agg(F.sum("value")).first()[0] or 0
-            total = total_prev + subtotal
-            row = {"batch_total": int(subtotal), "running_total": int(total)}
-            self.store.write(
-                spark.createDataFrame([row], "batch_total long, running_total long"), "totals", batch_id
-            )
-        self.store.commit(spark, batch_id, stream_time_ms=st_now, total=total, last_seq=span["hi"] if span["hi"] is not None else last_seq)
+            before = self.store.read_previous(spark, "totals", TOTALS_SCHEMA, batch_id).first()
+            total = self.store.read_one(spark, "updates", UPDATE_SCHEMA, batch_id).agg(F.sum("value")).first()[0] or 0
+            row = (total, total + (before["running_total"] if before else 0))
+            self.store.write(spark.createDataFrame([row], TOTALS_SCHEMA), "totals", batch_id)
 
 
 def final_windows(spark, root: str) -> DataFrame:
@@ -201,5 +165,5 @@ def published_updates(spark, root: str) -> DataFrame:
 
 def running_totals(spark, root: str) -> DataFrame:
     """Per micro-batch: sum of published values and the running total."""
-    return BatchStore(root).read(spark, "totals", "batch_total long, running_total long")
+    return BatchStore(root).read(spark, "totals", TOTALS_SCHEMA)
 
