@@ -132,42 +132,6 @@ def with_running_sum(
     )
 
 
-def with_grouped_running_count(
-    df: DataFrame,
-    by: list[str],
-    flag: Column,
-    blocks: Blocks,
-    out: str,
-    folder: str,
-    seq: str = "seq",
-) -> DataFrame:
-    """Add ``out`` = rows with ``flag`` among this row and earlier ones of its group.
-
-    Rows of a group ``by`` are ordered by ``seq``. As for stream time, the
-    count runs in two levels (arrival blocks within the group, then rows
-    within a block), so one very large group is spread over its blocks
-    instead of landing in a single task. The rows are written to the new folder
-    ``folder`` in between: both levels read them, and neither inherits a
-    partitioning by group.
-    """
-    df.withColumn("_blk", blocks.index(F.col(seq))).withColumn(
-        "_one", F.when(flag, F.lit(1)).otherwise(F.lit(0))
-    ).write.parquet(folder)
-    tagged = df.sparkSession.read.parquet(folder)
-    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        tagged.groupBy(*by, "_blk")
-        .agg(F.sum("_one").alias("_n"))
-        .select(*by, "_blk", F.sum("_n").over(before).alias("_carry"))
-    )
-    upto = Window.partitionBy(*by, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        tagged.join(carry, [*by, "_blk"])
-        .withColumn(out, (F.sum("_one").over(upto) + F.coalesce("_carry", F.lit(0))).cast("long"))
-        .drop("_blk", "_one", "_carry")
-    )
-
-
 def with_position(df: DataFrame, order: list[str], folder: str, out: str = "seq") -> DataFrame:
     """Add ``out`` = position of the row, from 1, when rows are sorted by ``order``.
 

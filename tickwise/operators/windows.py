@@ -28,8 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import floor_to
-from tickwise.operators.ordered import Blocks, plan_blocks, with_grouped_running_count
-from tickwise.sources.sinks import new_run_folder
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -141,14 +139,20 @@ def sliding_pairs(records: DataFrame, diff: int) -> DataFrame:
     """One row per record and candidate start ``s`` in ``[t - diff, t + 1]``.
 
     ``member`` marks ``s <= t`` (the record lies in ``[s, s + diff]``) and
-    ``defines`` marks the two starts the record creates. Each record yields
-    ``diff + 2`` rows, a fixed factor for a given window length.
+    ``defines`` marks the two starts the record creates. Records are brought
+    together by key and bucket of starts, at most two for each record, and
+    spread only there. All rows of a window share a ``place``, by which they
+    are partitioned.
     """
-    t = F.col("ts_ms")
+    t, length = F.col("ts_ms"), max(BUCKET_MS, diff + 2)
+    buckets = F.array_distinct(F.array(floor_to(t - _ms(diff), length), floor_to(t + _ms(1), length)))
+    # One column places a key's bucket, as a constant key can't be part of a partitioning.
+    placed = records.withColumn("bucket", F.explode(buckets)).withColumn("place", F.xxhash64("key", "bucket")).repartition("place")
+    starts = F.sequence(F.greatest(t - _ms(diff), F.col("bucket")), F.least(t + _ms(1), F.col("bucket") + _ms(length - 1)))
     return (
-        records.withColumn(START, F.explode(F.sequence(t - _ms(diff), t + _ms(1))))
+        placed.withColumn(START, F.explode(starts))
         .withColumn("member", F.col(START) <= t)
-        .withColumn("defines", (F.col(START) == t - _ms(diff)) | (F.col(START) == t + _ms(1)))
+        .withColumn("defines", F.col(START).isin(t - _ms(diff), t + _ms(1)))
     )
 
 
@@ -170,18 +174,12 @@ def sliding_partials(records: DataFrame, diff: int, grace: int) -> DataFrame:
     records it had, and these go to at most two buckets of window starts. Only
     there are they spread over their ``diff + 2`` candidate starts.
     """
-    t, length = F.col("ts_ms"), max(BUCKET_MS, diff + 2)
+    t = F.col("ts_ms")
     ahead = F.least(F.col(ST) - t, _ms(diff + grace + 1)).alias("ahead")
     combined = records.groupBy("key", "ts_ms", ahead).agg(
         F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"), F.count(F.lit(1)).alias("n"))
-    buckets = F.array_distinct(F.array(floor_to(t - _ms(diff), length), floor_to(t + _ms(1), length)))
-    # One column places a key's bucket, as a constant key can't be part of a partitioning.
-    placed = combined.withColumn("bucket", F.explode(buckets)).withColumn("place", F.xxhash64("key", "bucket")).repartition("place")
-    starts = F.sequence(F.greatest(t - _ms(diff), F.col("bucket")), F.least(t + _ms(1), F.col("bucket") + _ms(length - 1)))
-    pairs = placed.withColumn(START, F.explode(starts))
-
-    time, member = t + F.col("ahead"), F.col(START) <= t
-    defines = F.col(START).isin(t - _ms(diff), t + _ms(1))
+    pairs = sliding_pairs(combined, diff)
+    time, member, defines = t + F.col("ahead"), F.col("member"), F.col("defines")
     counted = member & (time < _limit(diff, grace))
     return pairs.groupBy("key", "place", START).agg(
         F.min(F.when(defines, F.col("seq"))).alias("def_seq"),
@@ -229,45 +227,32 @@ def sliding_count(records: DataFrame, diff: int = 9, grace: int = 1) -> DataFram
     )
 
 
-def sliding_changelog(
-    records: DataFrame, diff: int = 9, grace: int = 1, how: str = "count", blocks: Blocks | None = None
-) -> DataFrame:
+def sliding_changelog(records: DataFrame, diff: int = 9, grace: int = 1, how: str = "count") -> DataFrame:
     """Every update of every sliding window, unmerged.
 
     A window updates at its birth and at each later member's arrival while
     stream time allows; ``how`` is ``count`` (members so far) or ``first``
-    (value of the earliest member so far, which is the window's earliest
-    member at every update, since that member arrives no later than birth).
-    Birth comes from a hash aggregate joined back to the candidate rows, and
-    member counts from a two-level running count, so a hot window is split
-    over tasks.
+    (value of the earliest member so far). Records are shuffled once, before
+    they are spread over their windows. A window is worked out in one task, in
+    order of arrival; it holds no more than arrived for ``diff`` milliseconds
+    of one key, and spills where that is too much for memory.
     """
     if how not in ("count", "first"):
         raise ValueError(f"unknown measure {how!r}")
     pairs = sliding_pairs(records, diff)
-    windows = (
-        pairs.groupBy("key", START)
-        .agg(
-            F.min(F.when(F.col("defines"), F.col("seq"))).alias("_def"),
-            F.min(F.when(F.col("member"), F.col("seq"))).alias("_mem"),
-            F.min_by("value", F.when(F.col("member"), F.col("seq"))).alias("_first"),
-        )
-        .where(F.col("_def").isNotNull() & F.col("_mem").isNotNull())
-        .select("key", START, F.greatest("_def", "_mem").alias("_born"), "_first")
-    )
-    # Members and the birth row of each window count, while the window is open;
-    # stream time never decreases, so what comes later can't change earlier counts.
-    rows = pairs.join(windows, ["key", START]).where(
-        (F.col("member") | (F.col("seq") == F.col("_born"))) & (F.col(ST) < _limit(diff, grace)))
-    if how == "count":
-        blocks = blocks or plan_blocks(records) or Blocks(0, 1)
-        folder = new_run_folder(records.sparkSession, "sliding_changelog")
-        rows = with_grouped_running_count(
-            rows.select("seq", "key", START, "member", "_born"), ["key", START], F.col("member"), blocks, "_value", folder)
-    else:
-        rows = rows.withColumn("_value", F.col("_first"))
-    updates = rows.where((F.col("seq") == F.col("_born")) | (F.col("member") & (F.col("seq") > F.col("_born"))))
-    return _with_end(updates, diff).select("seq", "key", START, END, F.col("_value").cast("long").alias("value"))
+    arrived = Window.partitionBy("place", "key", START).orderBy("seq")
+    whole = arrived.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = arrived.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    member, seq = F.col("member"), F.col("seq")
+    value = F.count(F.when(member, seq)) if how == "count" else F.first(F.when(member, F.col("value")), ignorenulls=True)
+    rows = pairs.select(
+        "seq", "key", START, ST, "member", value.over(so_far).alias("value"),
+        F.min(F.when(F.col("defines"), seq)).over(whole).alias("defined"), F.min(F.when(member, seq)).over(whole).alias("joined"))
+    born = F.greatest("defined", "joined")
+    updates = rows.where(
+        F.col("defined").isNotNull() & F.col("joined").isNotNull() & (F.col(ST) < _limit(diff, grace))
+        & ((seq == born) | (member & (seq > born))))
+    return _with_end(updates, diff).select("seq", "key", START, END, "value")
 
 
 def retained(windows: DataFrame, as_of: Column, retention: int = 300_000) -> DataFrame:

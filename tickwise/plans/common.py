@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators.ordered import Blocks, plan_blocks, with_stream_time
+from tickwise.operators.ordered import plan_blocks, with_stream_time
 from tickwise.operators.records import accepted_records, decode_records, rekey
 from tickwise.sources.topics import read_topic_records
 
@@ -55,16 +55,11 @@ def timed_records(spark: SparkSession, folder: str, per_key: bool) -> DataFrame:
     refused; otherwise every record, keyless ones included, is re-keyed to
     the constant ``'1'`` as the window topologies do.
     """
-    return timed_records_and_blocks(spark, folder, per_key)[0]
-
-
-def timed_records_and_blocks(spark: SparkSession, folder: str, per_key: bool) -> tuple[DataFrame, Blocks | None]:
-    """:func:`timed_records` and the arrival blocks it used, for later prefix steps."""
     records = accepted_records(topic(spark, folder), keyed=per_key).select("seq", "key", "ts_ms", "value")
     # The span of all offsets bounds that of the usable ones and reads one column only.
     blocks = plan_blocks(read_topic_records(spark, folder), "log_offset")
     timed = with_stream_time(records, blocks=blocks)
-    return (timed if per_key else rekey(timed)), blocks
+    return timed if per_key else rekey(timed)
 
 
 def latest_time(spark: SparkSession, folder: str) -> F.Column:

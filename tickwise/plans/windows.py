@@ -29,7 +29,6 @@ from tickwise.plans.common import (
     keyed_records,
     latest_time,
     timed_records,
-    timed_records_and_blocks,
     topic,
 )
 from tickwise.functions.codecs import floor_to
@@ -119,14 +118,12 @@ def hopping_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of the sliding-window counts, unmerged."""
-    timed, blocks = timed_records_and_blocks(spark, folder, False)
-    return W.sliding_changelog(timed, SLIDING_DIFF_MS, GRACE_MS, "count", blocks)
+    return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS)
 
 
 def sliding_count_changelog_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of the sliding-window counts of each record key, unmerged."""
-    timed, blocks = timed_records_and_blocks(spark, folder, True)
-    return W.sliding_changelog(timed, SLIDING_DIFF_MS, GRACE_MS, "count", blocks)
+    return W.sliding_changelog(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS)
 
 
 def sliding_first_changelog(spark: SparkSession, folder: str) -> DataFrame:
