@@ -140,6 +140,27 @@ def release_audit(kept: DataFrame, first_tick: int, last_tick: int, tick: int =
     )
 
 
+def release_history(kept: DataFrame, first_tick: int, last_tick: int, tick: int = TICK_MS) -> DataFrame:
+    """:func:`release_audit` over a long range: for each key and decision, its first and last tick and their number.
+
+    A stored record is skipped until it is due and accepted from then on, so each
+    decision is one unbroken run of ticks, however long the range.
+    """
+    after = _ms(last_tick + tick)
+    # Times outside the range are moved next to it, clear of the limits of 64 bits.
+    arrived = F.greatest(ceil_to(F.least("ts_ms", after), tick), _ms(first_tick))
+    due = F.greatest(ceil_to(F.greatest(F.least("value", after), _ms(0)), tick), arrived)
+    runs = F.array(
+        F.struct(F.lit("skipped").alias("decision"), arrived.alias("first_tick_ms"), (F.least(due, after) - _ms(tick)).alias("last_tick_ms")),
+        F.struct(F.lit("accepted").alias("decision"), due.alias("first_tick_ms"), _ms(last_tick).alias("last_tick_ms")))
+    return (
+        kept.select("key", "value", F.explode(runs).alias("run"))
+        .select("key", "run.decision", "value", "run.first_tick_ms", "run.last_tick_ms")
+        .where(F.col("first_tick_ms") <= F.col("last_tick_ms"))
+        .withColumn("ticks", F.expr(f"(last_tick_ms - first_tick_ms) div {tick} + 1"))
+    )
+
+
 def due_filter(kept: DataFrame, as_of: int) -> DataFrame:
     """Stored records due at ``as_of``, stamped with it. Only values are read."""
     return kept.where(F.col("value") <= _ms(as_of)).select(

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import floor_to
+from tickwise.operators.ordered import plan_blocks, with_running_sum
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -255,6 +256,22 @@ def sliding_changelog(records: DataFrame, diff: int = 9, grace: int = 1, how: st
     return _with_end(updates, diff).select("seq", "key", START, END, "value")
 
 
+def trailing_counts(times: DataFrame, length: int) -> DataFrame:
+    """For every time in ``ts_ms``: the number of rows from ``length`` ms before it through itself.
+
+    Each row enters the count at its own time and leaves it ``length + 1`` ms
+    later. A running sum over these steps takes time in proportion to the rows,
+    however long the window.
+    """
+    t, one = F.col("ts_ms"), _ms(1)
+    steps = times.select(F.explode(F.array(
+        F.struct(t.alias("ts_ms"), one.alias("step"), one.alias("rows")),
+        F.struct((t + _ms(length + 1)).alias("ts_ms"), (-one).alias("step"), _ms(0).alias("rows")))).alias("s")).select("s.*")
+    combined = steps.groupBy("ts_ms").agg(F.sum("step").alias("step"), F.sum("rows").alias("rows"))
+    blocks = plan_blocks(times, "ts_ms", max_blocks=1 << 14)
+    return with_running_sum(combined, "step", ["ts_ms"], "records", blocks).where("rows > 0").select("ts_ms", "records")
+
+
 def retained(windows: DataFrame, as_of: Column, retention: int = 300_000) -> DataFrame:
     """Windows a store keeps at ``as_of``: start after ``as_of - retention``."""
     return windows.where(F.col(START) > as_of - _ms(retention))

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import be_long, epoch_ms, floor_to, utf8_text
+from tickwise.operators import checksums as C
 from tickwise.operators import release as R
 from tickwise.operators import windows as W
 from tickwise.operators.ordered import with_running_sum
-from tickwise.operators.records import one_per_offset
-from tickwise.plans.common import TICK_MS, UNTIL_MS, WINDOW_MS
+from tickwise.operators.records import accepted_records, distinct_records, one_per_offset
+from tickwise.plans.common import (
+    BACKLOG_FIRST_MS, DECODED_TOPIC_CTE, KEPT_CTE, RETENTION_MS, TICK_MS, UNTIL_MS, USABLE_CTE, USABLE_KEYED_CTE, WINDOW_MS,
+    keyed_records, topic, with_ctes,
+)
 from tickwise.plans.events import RESULT_REPLAY_SQL
-from tickwise.plans.records import RELEASE_DUE_ONCE_SQL, release_due_once
+from tickwise.plans.records import RELEASE_DUE_ONCE_SQL, kept_records, release_due_once
 from tickwise.plans.windows import GRACE_FILTER_SQL, grace_filter
 from tickwise.sources.sinks import ensure_checkpoint_dir
 from tickwise.sources.topics import read_sink_records
@@ -46,6 +50,27 @@ def grace_tuning(spark: SparkSession, folder: str) -> DataFrame:
         "grace_ms", "records", "accepted_records", (total - F.col("accepted_records")).alias("late_records"))
 
 
+def release_audit_history(
+    spark: SparkSession, folder: str, first_tick: int = BACKLOG_FIRST_MS, last_tick: int = UNTIL_MS
+) -> DataFrame:
+    """For each stored key, from when to when the release job skipped it and accepted it, over four weeks of ticks."""
+    return R.release_history(kept_records(spark, folder), first_tick, last_tick, TICK_MS)
+
+
+def traffic_peaks(spark: SparkSession, folder: str, length: int = RETENTION_MS) -> DataFrame:
+    """For each day, the ``length`` ms in which most records arrived; the earliest of equally full ones."""
+    times = distinct_records(accepted_records(topic(spark, folder), keyed=False).select("seq", "ts_ms")).select("ts_ms")
+    end = F.col("ts_ms")
+    day = F.to_date(F.timestamp_millis(end)).alias("day")
+    fullest = W.trailing_counts(times, length).groupBy(day).agg(F.max(F.struct("records", (-end).alias("before"))).alias("top"))
+    return fullest.select("day", (-F.col("top.before") - F.lit(length)).alias(W.START), (-F.col("top.before")).alias(W.END), "top.records")
+
+
+def key_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """One checksum of each key's values in arrival order, to compare two copies of a topic."""
+    return C.key_checksums(keyed_records(spark, folder))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 RELEASE_RECONCILIATION_SQL = f"""
@@ -70,3 +95,25 @@ SELECT DISTINCT grace_ms, (SELECT count(*) FROM g b WHERE b.grace_ms = a.grace_m
        (SELECT count(*) FROM g b WHERE b.grace_ms <= a.grace_ms) AS accepted_records,
        (SELECT count(*) FROM g b WHERE b.grace_ms > a.grace_ms) AS late_records
 FROM g a"""
+
+# Each stretch of ticks is found by its ends; no tick is written out.
+RELEASE_AUDIT_HISTORY_SQL = with_ctes(DECODED_TOPIC_CTE, USABLE_KEYED_CTE, KEPT_CTE, """
+r AS (SELECT key, value, greatest(ts_ms, 1772409600000)::HUGEINT AS a, greatest(value, ts_ms, 1772409600000)::HUGEINT AS d FROM kept),
+t AS (SELECT key, value, (a + 999) // 1000 * 1000 AS a, (d + 999) // 1000 * 1000 AS d FROM r),
+runs AS (SELECT key, 'skipped' AS decision, value, a AS lo, least(d - 1000, 1774828800000) AS hi FROM t
+         UNION ALL SELECT key, 'accepted', value, d, 1774828800000 FROM t)""", body="""
+SELECT key, decision, value, lo::BIGINT AS first_tick_ms, hi::BIGINT AS last_tick_ms, ((hi - lo) // 1000 + 1)::BIGINT AS ticks
+FROM runs WHERE lo <= hi""")
+
+TRAFFIC_PEAKS_SQL = with_ctes(DECODED_TOPIC_CTE, USABLE_CTE, """
+w AS (SELECT ts_ms, count(*) OVER (ORDER BY ts_ms RANGE BETWEEN 300000 PRECEDING AND CURRENT ROW) AS records FROM acc)""", body="""
+SELECT day, t - 300000 AS window_start_ms, t AS window_end_ms, records
+FROM (SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, max(records) AS records, arg_max(ts_ms, (records, -ts_ms)) AS t
+      FROM w GROUP BY day)""")
+
+KEY_CHECKSUMS_SQL = with_ctes(DECODED_TOPIC_CTE, USABLE_KEYED_CTE, """
+r AS (SELECT key, count(*) AS records,
+             list_reduce(list(value::HUGEINT ORDER BY seq), lambda c, v: (31 * c + v) % 18446744073709551616) AS c
+      FROM acc GROUP BY key),
+m AS (SELECT key, records, (c % 18446744073709551616 + 18446744073709551616) % 18446744073709551616 AS c FROM r)""", body="""
+SELECT key, records, CAST(CASE WHEN c >= 9223372036854775808 THEN c - 18446744073709551616 ELSE c END AS BIGINT) AS checksum FROM m""")
