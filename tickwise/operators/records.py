@@ -181,3 +181,13 @@ def topic_quarantine(decoded: DataFrame, keyed: bool) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .distinct()
     )
+
+
+def latest_per_key(records: DataFrame) -> DataFrame:
+    """Raw records of a topic that compaction keeps: the last one of each key, unless its value is null.
+
+    Records without a key aren't kept. Only keys and offsets are grouped; whole
+    records are picked by their offset afterwards.
+    """
+    last = records.where(F.col("key").isNotNull()).groupBy("key").agg(F.max("log_offset").alias("log_offset"))
+    return one_per_offset(records.join(last.select("log_offset"), "log_offset", "left_semi")).where(F.col("value").isNotNull())

@@ -16,10 +16,12 @@ from tickwise.plans.common import (
     keyed_records, topic, with_ctes,
 )
 from tickwise.plans.events import RESULT_REPLAY_SQL
-from tickwise.plans.records import RELEASE_DUE_ONCE_SQL, kept_records, release_due_once
+from tickwise.plans.records import (
+    REJECTED_RECORDS_SQL, RELEASE_DUE_ONCE_SQL, kept_records, rejected_records, release_due_once,
+)
 from tickwise.plans.windows import GRACE_FILTER_SQL, grace_filter
 from tickwise.sources.sinks import ensure_checkpoint_dir
-from tickwise.sources.topics import read_sink_records
+from tickwise.sources.topics import read_sink_records, read_topic_records
 
 
 def release_reconciliation(spark: SparkSession, folder: str, until: int = UNTIL_MS) -> DataFrame:
@@ -66,6 +68,18 @@ def traffic_peaks(spark: SparkSession, folder: str, length: int = RETENTION_MS)
     return fullest.select("day", (-F.col("top.before") - F.lit(length)).alias(W.START), (-F.col("top.before")).alias(W.END), "top.records")
 
 
+def producer_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each producer named in the record headers: its records, how many are unusable or late, and the largest lag."""
+    named = F.filter("headers", lambda h: h["key"] == "producer")
+    producer = utf8_text(F.when(F.size(named) > 0, F.element_at(named, -1)["value"])).alias("producer")
+    records = read_topic_records(spark, folder).select(F.col("log_offset").alias("seq"), producer).distinct()
+    unusable = rejected_records(spark, folder).select("seq", F.lit(1).alias("unusable"))
+    judged = grace_filter(spark, folder).select("seq", "late", (F.col(W.ST) - F.col("ts_ms")).alias("lag"))
+    return records.join(unusable, "seq", "left").join(judged, "seq", "left").groupBy("producer").agg(
+        F.count(F.lit(1)).alias("records"), F.count("unusable").alias("unusable_records"),
+        F.count_if("late").alias("late_records"), F.max("lag").alias("max_lag_ms"))
+
+
 def key_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """One checksum of each key's values in arrival order, to compare two copies of a topic."""
     return C.key_checksums(keyed_records(spark, folder))
@@ -117,3 +131,11 @@ r AS (SELECT key, count(*) AS records,
       FROM acc GROUP BY key),
 m AS (SELECT key, records, (c % 18446744073709551616 + 18446744073709551616) % 18446744073709551616 AS c FROM r)""", body="""
 SELECT key, records, CAST(CASE WHEN c >= 9223372036854775808 THEN c - 18446744073709551616 ELSE c END AS BIGINT) AS checksum FROM m""")
+
+PRODUCER_HEALTH_REPORT_SQL = f"""
+WITH r AS (SELECT log_offset AS seq, any_value(headers) AS h FROM topic_records GROUP BY log_offset),
+p AS (SELECT seq, try(decode(list_filter(h, lambda x: x.key = 'producer')[-1].value)) AS producer FROM r)
+SELECT producer, count(*) AS records, count(u.seq) AS unusable_records,
+       count(*) FILTER (WHERE g.late) AS late_records, max(g.stream_time_ms - g.ts_ms) AS max_lag_ms
+FROM p LEFT JOIN ({REJECTED_RECORDS_SQL}) u ON u.seq = p.seq LEFT JOIN ({GRACE_FILTER_SQL}) g ON g.seq = p.seq
+GROUP BY producer"""

@@ -18,7 +18,7 @@ from tickwise.functions.codecs import be_bytes, epoch_ms, ms_to_timestamp
 from tickwise.functions.json_event import parse_event_payloads
 from tickwise.operators import events as E
 from tickwise.operators.ordered import plan_blocks
-from tickwise.operators.records import accepted_records, decode_records, topic_quarantine
+from tickwise.operators.records import accepted_records, decode_records, latest_per_key, one_per_offset, topic_quarantine
 from tickwise.plans import events as event_queries
 from tickwise.plans import records as record_queries
 from tickwise.plans import windows as window_queries
@@ -36,8 +36,10 @@ from tickwise.plans.common import (
 )
 from tickwise.sources.sinks import BATCH, new_run_folder, read_batches, write_batch
 from tickwise.sources.topics import (
+    SINK_RECORDS_SCHEMA,
     read_event_models,
     read_kafka_topic,
+    read_sink_records,
     read_table_stream,
     read_topic_records,
     read_topic_stream,
@@ -249,6 +251,19 @@ def record_publish(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, out, "key binary, value binary, record_ts timestamp").drop(BATCH)
 
 
+def output_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the output topic with the last record of every key only.
+
+    The compacted topic is a new folder, to which readers can switch once it is
+    complete; the old one stays as it is. Records without a key are set aside.
+    """
+    out = new_run_folder(spark, "output_compaction")
+    records = read_sink_records(spark, folder)
+    write_batch(one_per_offset(records.where(F.col("key").isNull())), f"{out}/keyless", 0)
+    write_batch(latest_per_key(records), f"{out}/topic", 0)
+    return read_batches(spark, f"{out}/topic", SINK_RECORDS_SCHEMA).drop(BATCH)
+
+
 def event_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events to the input topic folder; events without a time are quarantined."""
     out = new_run_folder(spark, "event_publish")
@@ -346,6 +361,10 @@ RECORD_PUBLISH_SQL = f"""
 SELECT encode(key) AS key, {_BE_BYTES.format(c='value')} AS value, make_timestamp(tick_ms * 1000) AS record_ts
 FROM ({record_queries.RELEASE_DUE_ONCE_SQL})"""
 
+OUTPUT_COMPACTION_JOB_SQL = """
+SELECT log_offset, key, value, record_ts FROM (SELECT DISTINCT * FROM sink_records WHERE key IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY log_offset DESC) = 1 AND value IS NOT NULL"""
+
 EVENT_PUBLISH_JOB_SQL = f"""
 SELECT event_id, encode(key) AS key, {_BE_BYTES.format(c='value')} AS value
 FROM ({event_queries.TO_KEYED_SQL})"""
