@@ -12,6 +12,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -25,10 +26,13 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _HINTS = ("passw", "secret", "token", "apikey", "api_key")
 
 # A name, an assignment sign, and a quoted literal, another name or a bare value.
+# Literals in three quotes may span lines; others may be joined to more by "+".
 # All may have any length; they never give back what they took, so the scan stays linear.
 _PAIR = re.compile(
     r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=](?!=))[ \t]*"""
-    r"""(?:(?P<quote>["'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)++)(?P=quote)|(?P<bare>[^\s"',;(){}\[\]]++))""", re.A)
+    r"""(?:(?P<fence>"{3}|'{3})(?P<lines>(?:(?!(?P=fence)).|\n)++)(?P=fence)"""
+    r"""|(?P<quote>["'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)++)(?P=quote)|(?P<bare>[^\s"',;(){}\[\]]++))""", re.A)
+_JOINED = re.compile(r"""\s*\+\s*(?P<quote>["'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)*+)(?P=quote)""")
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.-]*", re.A)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 # How sensitive the parts of a name are; a name counts as the sum of its parts.
@@ -51,27 +55,42 @@ def literal_score(literal: str) -> float:
     return min(1.0, bits / 2.5)
 
 
+def best_scores(names: Iterable[str], sources: dict[str, set[str]]) -> dict[str, float]:
+    """The score of the most sensitive name that the value of each name reaches.
+
+    ``sources`` has the names whose values are assigned to a name. Going back
+    from the most sensitive names on visits every name once.
+    """
+    best: dict[str, float] = {}
+    for score, name in sorted(((name_score(n), n) for n in {*names, *sources}), reverse=True):
+        todo = [name]
+        while todo:
+            if (reached := todo.pop()) not in best:
+                best[reached] = score
+                todo += sources.get(reached, ())
+    return best
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals whose value ends up under a sensitive name."""
-    literals: dict[str, set[tuple[int, int]]] = {}
-    aliases: dict[str, set[str]] = {}
+    """Spans of the literals whose value ends up under a sensitive name; joined literals have one span."""
+    literals: list[tuple[str, int, int, str]] = []
+    sources: dict[str, set[str]] = {}
     for match in _PAIR.finditer(text):
-        name, quoted = match["name"], match["quoted"] is not None
-        value = match["quoted"] if quoted else match["bare"]
-        if not quoted and _IDENTIFIER.fullmatch(value):
-            aliases.setdefault(value, set()).add(name)
-        if quoted or any(c.isdigit() for c in value):
-            literals.setdefault(name, set()).add(match.span("quoted" if quoted else "bare"))
-    found = []
-    for name, spans in literals.items():
-        reached, todo = {name}, [name]
-        while todo:
-            more = aliases.get(todo.pop(), set()) - reached
-            reached |= more
-            todo += more
-        named = max(map(name_score, reached))
-        found += [(a, b) for a, b in spans if named and b - a >= LEAST_LENGTH and named * literal_score(text[a:b]) >= LEAST_SCORE]
-    return sorted(found)
+        name, kind = match["name"], next(k for k in ("lines", "quoted", "bare") if match[k] is not None)
+        value, (start, end) = match[kind], match.span(kind)
+        if kind == "bare" and _IDENTIFIER.fullmatch(value):
+            sources.setdefault(name, set()).add(value)
+        if kind == "quoted":
+            pieces, more = [value], _JOINED.match(text, match.end())
+            while more:
+                pieces.append(more["quoted"])
+                end, more = more.end("quoted"), _JOINED.match(text, more.end())
+            value = "".join(pieces)
+        if kind != "bare" or any(c.isdigit() for c in value):
+            literals.append((name, start, end, value))
+    best = best_scores((name for name, *_ in literals), sources)
+    return sorted({(a, b) for name, a, b, value in literals
+                   if best[name] and len(value) >= LEAST_LENGTH and best[name] * literal_score(value) >= LEAST_SCORE})
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
