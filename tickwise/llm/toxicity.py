@@ -49,16 +49,49 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(y, -40, 40))))
 
 
+def presence(docs: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    """A row for each document, with 1 for each of the sorted ``terms`` that it has."""
+    x = np.zeros((len(docs), len(terms)), np.float32)
+    for i, d in enumerate(docs):
+        x[i, np.isin(terms, d, assume_unique=True)] = 1
+    return x
+
+
+def telling_terms(docs: list[np.ndarray], y: np.ndarray, terms: int, least_chi_square: float, least_pair_effect: float) -> np.ndarray:
+    """Sorted terms that tell the labels apart, alone or in pairs.
+
+    Up to ``terms`` are chosen for themselves, by chi-square. Of the ``terms``
+    that most documents have, those are added that stand out in a pair: the
+    label goes with having both or neither (1: always, 0: never) by more than
+    ``least_pair_effect``. A weaker pair of terms that are harmless alone isn't learned.
+    """
+    toxic, other = (np.bincount(np.concatenate([d for d, label in zip(docs, y) if label == k]), minlength=1 << _BITS) for k in (1, 0))
+    a, b = toxic / y.sum(), other / (len(y) - y.sum())
+    mean = (a * y.sum() + b * (len(y) - y.sum())) / len(y)
+    chi_square = (a - b) ** 2 / np.maximum(mean * (1 - mean), 1e-9) * y.sum() * (len(y) - y.sum()) / len(y)
+    alone = np.argsort(-chi_square, kind="stable")[:terms]
+    alone = alone[chi_square[alone] > least_chi_square]
+
+    common = np.sort(np.argsort(-mean * (1 - mean), kind="stable")[:terms])
+    common = common[(mean * (1 - mean))[common] > 0]
+    x = presence(docs, common)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    label = ((y - y.mean()) / y.std())[:, None]
+    together = np.abs(x.T @ (x * label)) / np.sqrt((x**2).T @ ((x * label) ** 2) * len(y) + 1e-6)
+    np.fill_diagonal(together, 0)
+    return np.union1d(alone, common[(together > least_pair_effect).any(axis=0)])
+
+
 def fit_toxicity_model(
     labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, terms: int = TERMS, width: int = 8,
-    least_chi_square: float = 12.0,
+    least_chi_square: float = 12.0, least_pair_effect: float = 0.35,
     epochs: int = 30, rate: float = 0.05, decay: float = 1e-4, seed: int = 7,
 ) -> FactorizationMachine:
     """Fit on about ``per_label`` toxic and as many other documents.
 
     ``labelled`` has doc_id, text and toxic (0 or 1); rows without text or
-    label are ignored. The ``terms`` whose presence tells the labels apart best
-    are kept, if their chi-square statistic is above ``least_chi_square``. The bias makes up for the different shares sampled of each label.
+    label are ignored. :func:`telling_terms` says which terms are learned. The
+    bias makes up for the different shares sampled of each label.
     Without rows of both labels the scores are constant.
     """
     sample, shares = sample_by_label(labelled.select("doc_id", "text", "toxic"), "toxic", per_label)
@@ -71,15 +104,8 @@ def fit_toxicity_model(
     if len(set(y.tolist())) < 2:
         return FactorizationMachine(np.zeros(0, np.uint32), 20.0 if y.any() else -20.0, np.zeros(0), np.zeros((0, width)))
     docs = [np.frombuffer(t, np.uint32) for _, t in rows]
-    toxic, other = (np.bincount(np.concatenate([d for d, label in zip(docs, y) if label == k]), minlength=1 << _BITS) for k in (1, 0))
-    a, b = toxic / y.sum(), other / (len(y) - y.sum())
-    mean = (a * y.sum() + b * (len(y) - y.sum())) / len(y)
-    chi_square = (a - b) ** 2 / np.maximum(mean * (1 - mean), 1e-9) * y.sum() * (len(y) - y.sum()) / len(y)
-    chosen = np.sort(np.argsort(-chi_square, kind="stable")[:terms])
-    chosen = chosen[chi_square[chosen] > least_chi_square]
-    x = np.zeros((len(docs), len(chosen)), np.float32)
-    for i, d in enumerate(docs):
-        x[i, np.flatnonzero(np.isin(chosen, d, assume_unique=True))] = 1
+    chosen = telling_terms(docs, y, terms, least_chi_square, least_pair_effect)
+    x = presence(docs, chosen)
     rng = np.random.default_rng(seed)
     w, v, bias = np.zeros(len(chosen), np.float32), rng.normal(0, 0.01, (len(chosen), width)).astype(np.float32), 0.0
     seen_w, seen_v = np.full_like(w, 1e-6), np.full_like(v, 1e-6)
