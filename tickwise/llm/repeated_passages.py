@@ -7,17 +7,19 @@ string belongs to the cut that has the smallest hash near its start. Only cuts
 that are followed by the same text elsewhere go on; whole phrases that recur
 with all their surroundings are settled by their digest, and just the distinct
 surroundings that remain are compared byte string by byte string. One task
-compares those of a rare cut; the strings of a common cut are counted by their
-hashes across all tasks, as its surroundings grow with the corpus.
+compares those of a rare cut. Those of a common cut grow with the corpus, so
+all tasks share them: its strings are split into ever smaller ranges, and only
+ranges that are partly repeated are split again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import map_texts, mix, prefix_sums, span_hashes
@@ -29,15 +31,12 @@ _REACH = 192  # a string's cut lies among its first so many positions
 _COMMON = LENGTH - _REACH  # bytes from a cut on that all of its strings hold
 _PLACE_BITS = np.uint64(30)
 _TOGETHER = 1000  # distinct surroundings of a cut that one task may compare
+_WIDTHS = (48, 12, 3, 1)  # starts in a range of strings, each time it is split
 
 
-def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of the strings of every cut, and digests of their common part and of all they cover."""
+def cut_positions(data: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Where the cut of every string of ``data`` lies; ``sums`` are the prefix sums of ``data``."""
     last = len(data) - LENGTH
-    if last < 0:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
-    sums = prefix_sums(data)
     at = np.arange(len(data) - _GRAM + 1)
     place = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
     least = span_hashes(sums, at, at + _GRAM) & ~place | at.astype(np.uint64)
@@ -46,8 +45,17 @@ def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     rest = _REACH - width
-    least = np.minimum(least[: last + 1], least[rest : rest + last + 1])
-    cut = (least & place).astype(np.int64)
+    return (np.minimum(least[: last + 1], least[rest : rest + last + 1]) & place).astype(np.int64)
+
+
+def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of the strings of every cut, and digests of their common part and of all they cover."""
+    last = len(data) - LENGTH
+    if last < 0:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
+    sums = prefix_sums(data)
+    cut = cut_positions(data, sums)
     first = np.flatnonzero(np.diff(cut, prepend=-1))
     final = np.append(first[1:] - 1, last)
     cut = cut[first]
@@ -98,19 +106,37 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield close()
 
 
-def _counted(contexts: DataFrame, folder: str) -> DataFrame:
-    """What :func:`_compared` finds, from counts of all strings, so that no task holds the surroundings of a cut."""
-    def hashed(columns: list[list], texts: list[bytes | None]) -> dict:
-        owner, offset, hashes = string_hashes(texts)
-        return {"common": np.array(columns[0])[owner], "whole": np.array(columns[1])[owner], "at": offset, "string": hashes.view(np.int64)}
+def _narrowed(contexts: DataFrame, folder: str) -> DataFrame:
+    """What :func:`_compared` finds, without a task that holds all surroundings of a cut.
 
-    map_texts(contexts, ["common", "whole", "context"], "common long, whole long, at long, string long", hashed).write.parquet(f"{folder}/strings")
-    strings = contexts.sparkSession.read.parquet(f"{folder}/strings")
-    # Written first, so that Spark can split the join where a string is very common.
-    strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string").write.parquet(f"{folder}/shared")
-    again = strings.join(contexts.sparkSession.read.parquet(f"{folder}/shared"), "string")
-    run = F.col("at") - F.row_number().over(Window.partitionBy("common", "whole").orderBy("at"))
-    return again.withColumn("run", run).groupBy("common", "whole", "run").agg(F.min("at").alias("a"), F.max("at").alias("b")).drop("run")
+    Strings are grouped by their distance to the cut. All strings of a range
+    share a core of bytes. A range whose core occurs once holds no repeated
+    string; one that occurs again as a whole is repeated throughout. Where only
+    the core recurs, the range is split, down to single strings.
+    """
+    spark, found = contexts.sparkSession, []
+    parts = contexts.select("common", "whole", F.lit(0).alias("at"), "lead", F.col("context").alias("piece"))
+    for width in _WIDTHS:
+        last = F.octet_length("piece") - LENGTH
+        ranges = F.sequence(F.floor((F.col("lead") - last) / width).cast("int"), F.floor(F.col("lead") / width).cast("int"))
+        split = parts.withColumn("range", F.explode(ranges))
+        near = F.col("lead") - F.col("range") * width  # the start next to the cut, were the range complete
+        a, b = F.greatest(F.lit(0), near - (width - 1)), F.least(last, near)
+        split = split.select(
+            "common", "whole", (F.col("at") + a).alias("at"), (F.col("lead") - a).alias("lead"),
+            F.substring("piece", a + 1, b - a + LENGTH).alias("piece"),
+            F.xxhash64(F.substring("piece", near + 1, F.lit(LENGTH + 1 - width)), "range").alias("core"))
+        split.withColumn("all", F.xxhash64("piece", "lead")).write.parquet(f"{folder}/split{width}")
+        split = spark.read.parquet(f"{folder}/split{width}")
+        split.groupBy("core", "all").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("common", "whole", "at", "lead", "piece")).alias("one"),
+        ).write.parquet(f"{folder}/ranges{width}")
+        kinds = spark.read.parquet(f"{folder}/ranges{width}")
+        found.append(split.join(kinds.where("n > 1").select("core", "all"), ["core", "all"]).select(
+            "common", "whole", F.col("at").alias("a"), (F.col("at") + F.octet_length("piece") - LENGTH).alias("b")))
+        partly = kinds.groupBy("core").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("kinds")).where("least = 1 and kinds > 1")
+        parts = kinds.join(partly.select("core"), "core").select("one.*")
+    return reduce(DataFrame.union, found)
 
 
 def covered(marks: list[dict] | None) -> list[tuple[int, int]]:
@@ -155,20 +181,26 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     wanted = kinds.join(spark.read.parquet(f"{folder}/open"), "common").groupBy("at.doc_id", "at.seal").agg(
         F.collect_list(F.struct("common", "whole", "many", "at.a", "at.b")).alias("cuts"))
 
+    def lead(piece: bytes) -> int:
+        """Bytes before the cut that all strings of ``piece`` belong to."""
+        data = np.frombuffer(piece, np.uint8)
+        return int(cut_positions(data, prefix_sums(data))[0])
+
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
+                pieces = [text[c["a"] : c["b"] + LENGTH] for c in cuts]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([c["common"] for c in cuts], pa.int64()), pa.array([c["whole"] for c in cuts], pa.int64()),
-                    pa.array([c["many"] for c in cuts], pa.bool_()),
-                    pa.array([text[c["a"] : c["b"] + LENGTH] for c in cuts], pa.binary())], ["common", "whole", "many", "context"])
+                    pa.array([lead(p) if c["many"] else None for c, p in zip(cuts, pieces)], pa.int32()),
+                    pa.array(pieces, pa.binary())], ["common", "whole", "lead", "context"])
 
     same = keyed.alias("d").join(wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.seal") == F.col("w.seal")))
-    contexts = same.select("text", "cuts").mapInArrow(cut_out, "common long, whole long, many boolean, context binary")
+    contexts = same.select("text", "cuts").mapInArrow(cut_out, "common long, whole long, lead int, context binary")
     contexts.dropDuplicates(["common", "whole"]).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
-    few = contexts.where("not many").select("common", "whole", "context").repartition("common").sortWithinPartitions("common")
-    found = few.mapInArrow(_compared, "common long, whole long, a long, b long").union(_counted(contexts.where("many"), folder))
+    few = contexts.where("lead is null").select("common", "whole", "context").repartition("common").sortWithinPartitions("common")
+    found = few.mapInArrow(_compared, "common long, whole long, a long, b long").union(_narrowed(contexts.where("lead is not null"), folder))
 
     settled = cuts.where("not mixed").select("doc_id", "seal", "a", "b")
     mixed = cuts.where("mixed").select("doc_id", "seal", "a", "b", "common", "whole")
