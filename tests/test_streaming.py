@@ -11,10 +11,11 @@ from pyspark.errors import AnalysisException
 from tickwise.sources.sinks import new_run_folder
 from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
 from tickwise.streaming.first_wins import released
+from tickwise.streaming.history import DueTimeHistory
 from tickwise.streaming.microbatch import BatchStore, run_available
 from tickwise.streaming.window_jobs import WindowJob, final_windows, published_updates, running_totals
 from compare import duckdb_rows, same_rows, spark_rows
-from tickwise.plans.jobs import BROKER_WINDOW_COUNTS_SQL, arrival_stream, broker_window_job, clock_release, release_job
+from tickwise.plans.jobs import BROKER_WINDOW_COUNTS_SQL, arrival_stream, broker_window_job, clock_release, release_job, topic_repartition_job
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -167,3 +168,27 @@ def test_wall_clock_needs_no_new_record(spark):
     finally:
         query.stop()
     assert [r["key"] for r in released(spark, root).collect()] == ["soon"]
+
+
+def test_value_history_over_restarts(spark):
+    root = new_run_folder(spark, "history")
+    # The second batch repeats a record of the first and continues its version; its last record comes twice.
+    first, second = [(0, "a", 5, 0), (1, "b", 7, 0), (2, "a", 6, 0), (3, None, 1, 0)], [(2, "a", 6, 0), (4, "a", 6, 0), (70_000, "a", 5, 0), (70_000, "a", 5, 0)]
+    for _ in range(2):  # a batch that is run again changes nothing
+        DueTimeHistory(root)(raw(spark, first), 0)
+    for _ in range(2):
+        DueTimeHistory(root)(raw(spark, second), 1)
+    assert sorted(map(tuple, DueTimeHistory(root).versions(spark).collect())) == [
+        ("a", 1, 5, 0, 2, 1), ("a", 2, 6, 2, 70_000, 2), ("a", 3, 5, 70_000, None, 1), ("b", 1, 7, 1, None, 1)]
+
+
+def test_repartitioned_topic(spark, small):
+    rows = topic_repartition_job(spark, small).collect()
+    old = duckdb_rows(small, "SELECT DISTINCT topic_partition, log_offset, key, value FROM partitioned_records")
+    assert sorted((r.topic_partition, r.log_offset) for r in rows) == sorted((r[0], r[1]) for r in old)
+    assert len({(r.new_partition, r.position) for r in rows}) == len(rows)
+    assert len({(r.key, r.new_partition) for r in rows if r.key is not None}) == len({r.key for r in rows if r.key is not None})
+    last = {}
+    for r in sorted(rows, key=lambda r: (r.topic_partition, r.log_offset)):
+        assert r.position > last.get((r.key, r.topic_partition), -1)
+        last[r.key, r.topic_partition] = r.position

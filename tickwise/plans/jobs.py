@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.codecs import be_bytes, epoch_ms, ms_to_timestamp
+from tickwise.functions.codecs import be_bytes, epoch_ms, ms_to_timestamp, render_ms
 from tickwise.functions.json_event import parse_event_payloads
 from tickwise.operators import events as E
 from tickwise.operators.ordered import plan_blocks
@@ -39,6 +39,7 @@ from tickwise.sources.topics import (
     SINK_RECORDS_SCHEMA,
     read_event_models,
     read_kafka_topic,
+    read_partitioned_records,
     read_sink_records,
     read_table_stream,
     read_topic_records,
@@ -47,6 +48,7 @@ from tickwise.sources.topics import (
 )
 from tickwise.streaming.arrivals import STREAM_TIME, ArrivalLog
 from tickwise.streaming.first_wins import FirstWinsJob, released
+from tickwise.streaming.history import DueTimeHistory
 from tickwise.streaming.microbatch import replay_segments, run_available
 from tickwise.streaming.window_jobs import (
     WindowJob,
@@ -156,6 +158,42 @@ def clock_release_job(spark: SparkSession, folder: str, until: int = CLOCK_UNTIL
     return released(spark, root).select("key", "value", F.col("ts_ms").alias("arrival_ms"), "tick_ms")
 
 
+def event_release_job(spark: SparkSession, folder: str) -> DataFrame:
+    """New events from creation to release: stamped, published to the input topic, released when due.
+
+    Events without a creation time, or created before 1970, are quarantined. Events
+    due in the same millisecond share a key and are released as one; ``events`` counts them.
+    The clock runs until no record is waiting.
+    """
+    root = new_run_folder(spark, "event_release")
+    events = read_event_models(spark, folder).withColumn("created", F.col("date_time"))
+    usable = F.coalesce(epoch_ms("created") >= 0, F.lit(False))
+    reason = F.when(F.col("created").isNull(), "no creation time").otherwise("created before 1970")
+    write_batch(events.where(~usable).select("event_id", "name", "date_time", "number", reason.alias("reason")), f"{root}/rejected", 0)
+    stamped = E.stamp_due(events.where(usable))
+    write_batch(stamped.select(
+        F.col("event_id").alias("log_offset"), F.col("name").cast("binary").alias("key"),
+        be_bytes(epoch_ms("date_time")).alias("value"), F.col("created").alias("record_ts")), f"{root}/topic", 0)
+
+    job = FirstWinsJob(f"{root}/release", _topic_for_release, "ts_ms long, value long", release="clock")
+    job.run_available(read_topic_stream(spark, f"{root}/topic", f"{SINK_RECORDS_SCHEMA}, {BATCH} long", None))
+    last_due = job.state(spark).agg(F.max("due_ms")).first()[0]
+    job.tick(spark, None if last_due is None else last_due + job.tick_ms, 0)
+
+    topic = read_batches(spark, f"{root}/topic", SINK_RECORDS_SCHEMA)
+    events_per_key = topic.groupBy(F.col("key").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("events"))
+    return released(spark, f"{root}/release").join(events_per_key, "key").select(
+        "key", "value", "tick_ms", render_ms("value").alias("value_text"), "events")
+
+
+def due_time_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every due time that each key has had, with the offsets from and up to which it was the latest."""
+    root = new_run_folder(spark, "due_time_history")
+    history = DueTimeHistory(root)
+    run_available(read_table_stream(spark, folder, "topic_records"), history, f"{root}/checkpoint")
+    return history.versions(spark)
+
+
 def streaming_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """First-write-wins state kept by a streaming job, read as a table."""
     job = release_job(new_run_folder(spark, "streaming_first_per_key"), None)
@@ -264,6 +302,25 @@ def output_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{out}/topic", SINK_RECORDS_SCHEMA).drop(BATCH)
 
 
+def topic_repartition_job(spark: SparkSession, folder: str, partitions: int = 12) -> DataFrame:
+    """Rewrite a topic so that all records of a key lie in one of ``partitions`` partitions again.
+
+    A record's position follows from its old place, so no partition has to be
+    sorted as a whole and a record that is sent twice takes the same position.
+    Positions ascend with gaps. Keyless records are spread over all partitions.
+    """
+    out = new_run_folder(spark, "topic_repartition")
+    records = one_per_offset(read_partitioned_records(spark, folder))
+    old = F.coalesce(records.agg(F.max("topic_partition") + 1).scalar(), F.lit(1))
+    place = F.when(F.col("key").isNull(), F.xxhash64("topic_partition", "log_offset")).otherwise(F.xxhash64("key"))
+    moved = records.select(
+        "topic_partition", "log_offset", F.pmod(place, F.lit(partitions).cast("long")).alias("new_partition"),
+        (F.col("log_offset") * old + F.col("topic_partition")).alias("position"), "key", "value", "record_ts")
+    write_batch(moved.sortWithinPartitions("new_partition", "position"), out, 0)
+    schema = "topic_partition long, log_offset long, new_partition long, position long, key binary, value binary, record_ts timestamp"
+    return read_batches(spark, out, schema).drop(BATCH)
+
+
 def event_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events to the input topic folder; events without a time are quarantined."""
     out = new_run_folder(spark, "event_publish")
@@ -325,6 +382,17 @@ CLOCK_RELEASE_JOB_SQL = with_ctes(DECODED_TOPIC_CTE, USABLE_KEYED_CTE, STREAM_TI
 kept AS (SELECT key, arg_min(value, seq) AS value, arg_min(stream_time_ms, seq) AS arrival_ms FROM st GROUP BY key)""", body="""
 SELECT key, value, arrival_ms, ((greatest(arrival_ms, value) + 999) // 1000) * 1000 AS tick_ms
 FROM kept WHERE greatest(arrival_ms, value) <= 1775088000000""")
+EVENT_RELEASE_JOB_SQL = """
+WITH e AS (SELECT CAST(floor(epoch_us(date_time) / 1000) AS BIGINT) + 60000 AS value FROM event_models WHERE epoch_us(date_time) >= 0)
+SELECT 'T' || value AS key, value, (value + 999) // 1000 * 1000 AS tick_ms,
+       strftime(make_timestamp(value * 1000), '%a %b %d %H:%M:%S UTC %Y') AS value_text, count(*) AS events
+FROM e GROUP BY value"""
+DUE_TIME_HISTORY_JOB_SQL = with_ctes(DECODED_TOPIC_CTE, USABLE_KEYED_CTE, """
+marked AS (SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY key ORDER BY seq) AS starts FROM acc),
+numbered AS (SELECT *, sum(CAST(starts AS BIGINT)) OVER (PARTITION BY key ORDER BY seq) AS version FROM marked),
+versions AS (SELECT key, CAST(version AS BIGINT) AS version, min(value) AS value, min(seq) AS valid_from, count(*) AS records
+             FROM numbered GROUP BY ALL)""", body="""
+SELECT key, version, value, valid_from, lead(valid_from) OVER (PARTITION BY key ORDER BY version) AS valid_to, records FROM versions""")
 _PARTITIONED_CTES = """
 WITH raw AS (SELECT topic_partition, log_offset, decode(key) AS key,
                     CAST(floor(epoch_us(record_ts) / 1000) AS BIGINT) AS ts_ms,
