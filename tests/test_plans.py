@@ -40,3 +40,14 @@ def test_sliding_windows_shuffle_records_before_they_are_spread_over_starts(spar
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert any("(place" in line for line in exchanges)
     assert not any("window_start_ms" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("fn", [
+    windows.hopping_changelog, windows.hopping_first_per_key, windows.hopping_count_per_key, windows.sliding_count_per_key,
+    windows.window_changelog], ids=lambda f: f.__name__)
+def test_overlapping_windows_are_made_in_tasks_of_fixed_size(spark, small, fn):
+    exchanges = [line for line in plan(fn(spark, small)).splitlines() if "Exchange" in line]
+    assert any("(place" in line and "REPARTITION_BY_NUM" in line for line in exchanges)
+    # Windows are neither shuffled nor broadcast.
+    assert not any("window_start_ms" in line or "BroadcastExchange" in line and "_first" in line for line in exchanges)
+    assert "BroadcastHashJoin [key" not in plan(fn(spark, small))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.ordered import plan_blocks, with_stream_time
 from tickwise.operators.records import accepted_records, decode_records, rekey
+from tickwise.operators.windows import window_tasks
 from tickwise.sources.topics import read_topic_records
 
 # Window settings of the service, in milliseconds.
@@ -62,6 +63,11 @@ def timed_records(spark: SparkSession, folder: str, per_key: bool) -> DataFrame:
     return timed if per_key else rekey(timed)
 
 
+def topic_tasks(spark: SparkSession, folder: str) -> int:
+    """Number of tasks for work that copies every record of the input topic to its windows."""
+    return window_tasks(read_topic_records(spark, folder).count())
+
+
 def latest_time(spark: SparkSession, folder: str) -> F.Column:
     """Scalar subquery: the largest record time of the usable records, keyless ones included."""
     return accepted_records(topic(spark, folder), keyed=False).agg(F.max("ts_ms")).scalar()

@@ -30,6 +30,7 @@ from tickwise.plans.common import (
     latest_time,
     timed_records,
     topic,
+    topic_tasks,
 )
 from tickwise.functions.codecs import floor_to
 from tickwise.sources.sinks import ensure_checkpoint_dir
@@ -53,35 +54,35 @@ def tumbling_count_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hopping_first(spark: SparkSession, folder: str) -> DataFrame:
-    return W.hopping_first(timed_records(spark, folder, False), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS)
+    return W.hopping_first(timed_records(spark, folder, False), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS, topic_tasks(spark, folder))
 
 
 def hopping_count(spark: SparkSession, folder: str) -> DataFrame:
-    return W.hopping_count(timed_records(spark, folder, False), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS)
+    return W.hopping_count(timed_records(spark, folder, False), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS, topic_tasks(spark, folder))
 
 
 def hopping_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    return W.hopping_first(timed_records(spark, folder, True), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS)
+    return W.hopping_first(timed_records(spark, folder, True), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS, topic_tasks(spark, folder))
 
 
 def hopping_count_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    return W.hopping_count(timed_records(spark, folder, True), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS)
+    return W.hopping_count(timed_records(spark, folder, True), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS, topic_tasks(spark, folder))
 
 
 def sliding_first(spark: SparkSession, folder: str) -> DataFrame:
-    return W.sliding_first(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS)
+    return W.sliding_first(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, topic_tasks(spark, folder))
 
 
 def sliding_count(spark: SparkSession, folder: str) -> DataFrame:
-    return W.sliding_count(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS)
+    return W.sliding_count(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, topic_tasks(spark, folder))
 
 
 def sliding_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    return W.sliding_first(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS)
+    return W.sliding_first(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS, topic_tasks(spark, folder))
 
 
 def sliding_count_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    return W.sliding_count(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS)
+    return W.sliding_count(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS, topic_tasks(spark, folder))
 
 
 def grace_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,22 +113,21 @@ def tumbling_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hopping_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    members = W.hopping_members(timed_records(spark, folder, False), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS)
-    return W.first_changelog(members, WINDOW_MS)
+    return W.hopping_changelog(timed_records(spark, folder, False), WINDOW_MS, HOP_ADVANCE_MS, HOP_GRACE_MS, topic_tasks(spark, folder))
 
 
 def window_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of the sliding-window counts, unmerged."""
-    return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS)
+    return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, tasks=topic_tasks(spark, folder))
 
 
 def sliding_count_changelog_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of the sliding-window counts of each record key, unmerged."""
-    return W.sliding_changelog(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS)
+    return W.sliding_changelog(timed_records(spark, folder, True), SLIDING_DIFF_MS, GRACE_MS, tasks=topic_tasks(spark, folder))
 
 
 def sliding_first_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, "first")
+    return W.sliding_changelog(timed_records(spark, folder, False), SLIDING_DIFF_MS, GRACE_MS, "first", topic_tasks(spark, folder))
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +149,7 @@ def retained_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def retained_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     timed = timed_records(spark, folder, False)
-    return W.retained(W.sliding_count(timed, SLIDING_DIFF_MS, GRACE_MS), latest_time(spark, folder), RETENTION_MS)
+    return W.retained(W.sliding_count(timed, SLIDING_DIFF_MS, GRACE_MS, topic_tasks(spark, folder)), latest_time(spark, folder), RETENTION_MS)
 
 
 def group_by_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Streaming window jobs that publish window updates per micro-batch.
 
-Window state is a table of mergeable partial aggregates per ``(key, start)``:
-the earliest member (``first``), the member count, and for sliding windows the
-earliest defining record and earliest member with their stream times. Each
-micro-batch appends the partials of its own records and merges them with
-earlier ones of the same windows, read by their range of starts; windows that
-got no record are neither read nor written again. Late records never change a
+Window state is a table of the records themselves, with those of one key and
+millisecond combined (see :func:`tickwise.operators.windows.combined_records`).
+That is much smaller than a table of overlapping windows. Each micro-batch
+appends its own records and works out the windows they touch, together with
+earlier records close enough to share one; other windows are neither read nor
+written again. Late records never change a
 window, even when they share a micro-batch with newer records, because each
 record is judged by stream time at its own arrival.
 
@@ -26,12 +26,9 @@ from tickwise.operators.records import accepted_records, decode_records, rekey,
 from tickwise.streaming.arrivals import MARKS_SCHEMA, PARTITION, stamp_arrivals, with_partition
 from tickwise.streaming.microbatch import BatchStore
 
-PARTS_SCHEMA = (
-    "key string, window_start_ms bigint, def_seq bigint, def_st bigint, mem_seq bigint, mem_st bigint, "
-    "cnt bigint, first_value bigint, first_seq bigint"
-)
+PARTS_SCHEMA = "key string, ts_ms long, ahead long, seq long, value long, n long"
 TOTALS_SCHEMA = "batch_total long, running_total long"
-# At most so many stretches of time tell which earlier partials a micro-batch needs.
+# At most so many stretches of time tell which records or updates can concern the same windows.
 _STRETCHES = 4096
 UPDATE_SCHEMA = "key string, window_start_ms bigint, window_end_ms bigint, value bigint"
 
@@ -64,34 +61,14 @@ class WindowJob:
         self.per_key = per_key
         self.running_total = running_total
 
-    # -- partial aggregates ---------------------------------------------------
-
-    def _partials(self, timed: DataFrame) -> DataFrame:
+    def _merged(self, parts: DataFrame, *more: F.Column) -> DataFrame:
+        """The windows that exist, from the combined records ``parts``."""
+        tasks = W.window_tasks(parts.count())
         if self.kind == "sliding":
-            return W.sliding_partials(timed, self.size, self.grace)
-        if self.kind == "tumbling":
-            members = W.tumbling_members(timed, self.size, self.grace)
+            pairs = W.sliding_pairs(parts, self.size, tasks)
         else:
-            members = W.hopping_members(timed, self.size, self.advance, self.grace)
-        nothing = F.lit(None).cast("long")
-        return members.groupBy("key", W.START).agg(
-            nothing.alias("def_seq"),
-            nothing.alias("def_st"),
-            nothing.alias("mem_seq"),
-            nothing.alias("mem_st"),
-            F.count(F.lit(1)).alias("cnt"),
-            F.min_by("value", "seq").alias("first_value"),
-            F.min("seq").alias("first_seq"),
-        )
-
-    def _merged(self, parts: DataFrame, *more: F.Column) -> DataFrame:
-        """All partials of each window as one, where the window exists."""
-        limit = F.col(W.START) + F.lit(self.size + self.grace).cast("long")
-        merged = parts.groupBy("key", W.START).agg(
-            F.min("def_seq").alias("def_seq"), F.min("def_st").alias("def_st"),
-            F.min("mem_seq").alias("mem_seq"), F.min("mem_st").alias("mem_st"),
-            F.sum("cnt").cast("long").alias("cnt"), F.min_by("first_value", "first_seq").alias("first_value"), *more)
-        return merged.where(W.sliding_live(limit) if self.kind == "sliding" else F.col("cnt") > 0)
+            pairs = W.hopping_pairs(parts, self.size, self.size if self.kind == "tumbling" else self.advance, tasks)
+        return W.window_aggregates(pairs, self.size, self.grace, *more).where(W.window_live(self.size, self.grace))
 
     def windows(self, spark: SparkSession) -> DataFrame:
         """Every window so far: key, start, end, records and first_value.
@@ -117,8 +94,8 @@ class WindowJob:
         # Several actions read the batch; keep its decoded rows for them.
         usable = usable.persist()
         try:
-            partials = self._partials(stamp_arrivals(self.store, usable, batch_id))
-            self.store.write(partials.select(*(c.split()[0] for c in PARTS_SCHEMA.split(", "))), "parts", batch_id)
+            stamped = stamp_arrivals(self.store, usable, batch_id)
+            self.store.write(W.combined_records(stamped, self.size + self.grace), "parts", batch_id)
         finally:
             usable.unpersist()
         self._publish(batch.sparkSession, batch_id)
@@ -126,22 +103,25 @@ class WindowJob:
     def _publish(self, spark: SparkSession, batch_id: int) -> None:
         """Publish the windows that gained a member or came to life in this micro-batch."""
         new = self.store.read_one(spark, "parts", PARTS_SCHEMA, batch_id)
-        span = new.agg(F.min(W.START).alias("lo"), F.max(W.START).alias("hi")).first()
+        t, reach = F.col("ts_ms"), self.size + 1  # records further apart share no window
+        span = new.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
         lo, hi = span["lo"] or 0, span["hi"] or 0
-        stretch = floor_to(F.col(W.START), 1 + (hi - lo) // _STRETCHES).alias("stretch")
-        old = self.store.read(spark, "parts", PARTS_SCHEMA, before=batch_id).drop("batch_id").where(F.col(W.START).between(lo, hi))
-        old = old.withColumn("stretch", stretch).join(F.broadcast(new.select(stretch).distinct()), "stretch", "left_semi").drop("stretch")
-        is_new, limit = F.col("new"), F.col(W.START) + F.lit(self.size + self.grace).cast("long")
+        width = max(reach, 1 + (hi - lo) // _STRETCHES)
+        near = new.select(F.explode(F.array(*(floor_to(t + F.lit(d), width) for d in (-reach, 0, reach)))).alias("stretch")).distinct()
+        old = self.store.read(spark, "parts", PARTS_SCHEMA, before=batch_id).drop("batch_id").where(t.between(lo - reach, hi + reach))
+        old = old.withColumn("stretch", floor_to(t, width)).join(F.broadcast(near), "stretch", "left_semi").drop("stretch")
+        is_new, time, counted = F.col("new"), F.col("time"), F.col("counted")
         merged = self._merged(
             old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True))),
-            F.max(is_new & (F.col("cnt") > 0)).alias("joined"), F.max("new").alias("new"),
-            F.min(F.when(~is_new, F.col("def_st"))).alias("old_def_st"), F.min(F.when(~is_new, F.col("mem_st"))).alias("old_mem_st"),
-            F.sum(F.when(~is_new, F.col("cnt"))).alias("old_cnt"))
-        existed = (F.col("old_cnt") > 0) & F.col("old_def_st").isNotNull() & (F.greatest("old_def_st", "old_mem_st") < limit)
+            F.max(is_new & counted).alias("joined"), F.max("new").alias("new"),
+            F.min(F.when(~is_new & F.col("defines"), time)).alias("old_def_st"), F.min(F.when(~is_new & F.col("member"), time)).alias("old_mem_st"),
+            F.sum(F.when(~is_new & counted, F.col("n"))).alias("old_cnt"))
+        existed = W.window_live(self.size, self.grace, "old_")
         value = F.col("first_value") if self.measure == "first" else F.col("cnt")
         updates = merged.where(F.col("new") & (F.col("joined") | ~F.coalesce(existed, F.lit(False)))).select(
             "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), value.alias("value"))
-        self.store.write(updates, "updates", batch_id)
+        # Neighbouring windows often have the same value, so they take less space in order.
+        self.store.write(updates.sortWithinPartitions(W.START), "updates", batch_id)
         if self.running_total:
             before = self.store.read_previous(spark, "totals", TOTALS_SCHEMA, batch_id).first()
             total = self.store.read_one(spark, "updates", UPDATE_SCHEMA, batch_id).agg(F.sum("value")).first()[0] or 0
@@ -149,13 +129,19 @@ class WindowJob:
             self.store.write(spark.createDataFrame([row], TOTALS_SCHEMA), "totals", batch_id)
 
 
-def final_windows(spark, root: str) -> DataFrame:
-    """Last published update of every window."""
+def final_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Last published update of every window.
+
+    Where only one micro-batch published updates for a stretch of time, these are
+    the last ones; only the others are compared.
+    """
     updates = BatchStore(root).read(spark, "updates", UPDATE_SCHEMA)
-    last = F.max_by(F.struct(W.END, "value"), "batch_id").alias("_u")
-    return updates.groupBy("key", W.START).agg(last).select(
-        "key", W.START, F.col(f"_u.{W.END}").alias(W.END), F.col("_u.value").alias("value")
-    )
+    span = updates.agg(F.min(W.START).alias("lo"), F.max(W.START).alias("hi")).first()
+    stretch = floor_to(W.START, 1 + ((span["hi"] or 0) - (span["lo"] or 0)) // _STRETCHES)
+    shared = updates.groupBy(stretch.alias("stretch")).agg((F.min("batch_id") < F.max("batch_id")).alias("shared"))
+    tagged = updates.withColumn("stretch", stretch).join(F.broadcast(shared), "stretch")
+    last = tagged.where("shared").groupBy("key", W.START, W.END).agg(F.max_by("value", "batch_id").alias("value"))
+    return tagged.where("not shared").select("key", W.START, W.END, "value").unionByName(last)
 
 
 def published_updates(spark, root: str) -> DataFrame:
