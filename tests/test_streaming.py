@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 
 from tickwise.sources.sinks import new_run_folder
 from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
-from tickwise.streaming.first_wins import released
+from tickwise.streaming.first_wins import RECORDS_PER_PART, released, state_on_disk
 from tickwise.streaming.history import DueTimeHistory
 from tickwise.streaming.microbatch import BatchStore, run_available
 from tickwise.streaming.window_jobs import WindowJob, final_windows, published_updates, running_totals
 from compare import duckdb_rows, same_rows, spark_rows
+from test_plans import plan
 from tickwise.plans.jobs import BROKER_WINDOW_COUNTS_SQL, arrival_stream, broker_window_job, clock_release, release_job, topic_repartition_job
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -182,6 +183,31 @@ def test_value_history_over_restarts(spark):
         ("a", 1, 5, 0, 2, 1), ("a", 2, 6, 2, 70_000, 2), ("a", 3, 5, 70_000, None, 1), ("b", 1, 7, 1, None, 1)]
 
 
+def test_new_keys_are_not_brought_together(spark):
+    job, plans = release_job(new_run_folder(spark, "test-keys"), None), {}
+    write = job.store.write
+    job.store.write = lambda df, name, batch_id: (plans.update({name: plan(df)}), write(df, name, batch_id))
+    schema = "topic_partition long, key string, seq long, ts_ms long, value long, last_seq long, last_ts_ms long"
+    job.keep(spark.createDataFrame([(0, "a", 0, 100, 2000, 0, 100)], schema), 0)
+    assert "hashpartitioning(topic_partition" not in plans["state"]
+
+
+def test_state_has_parts_for_all_records(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with state_on_disk(spark, 100 * RECORDS_PER_PART - 1):
+        assert spark.conf.get(name) == "100"
+    assert spark.conf.get(name) == before
+
+
+def test_final_windows_take_the_last_update(spark):
+    root = new_run_folder(spark, "test-final")
+    for batch_id, at in enumerate([[0, 900_000], [5, 400_000]]):
+        WindowJob(root, kind="sliding", measure="count", grace=10**6)(raw(spark, [(2 * batch_id + i, "x", 1, t + 100) for i, t in enumerate(at)]), batch_id)
+    got = {r["window_start_ms"]: r["value"] for r in final_windows(spark, root).collect()}
+    assert got == {91: 1, 96: 2, 101: 1, 900_091: 1, 400_091: 1}
+
+
 def test_repartitioned_topic(spark, small):
     rows = topic_repartition_job(spark, small).collect()
     old = duckdb_rows(small, "SELECT DISTINCT topic_partition, log_offset, key, value FROM partitioned_records")

@@ -76,14 +76,17 @@ def _payloads_for_event_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, E.json_split(raw)[1]
 
 
-def release_job(root: str, mode: str | None = "once", publish: Callable[[DataFrame], None] | None = None) -> FirstWinsJob:
+def release_job(
+    root: str, mode: str | None = "once", publish: Callable[[DataFrame], None] | None = None, records: int = 0
+) -> FirstWinsJob:
     """The release job over an input topic.
 
     ``mode`` is ``once``, ``repeat`` or None (keep first-write-wins state
     only). ``root`` is a folder every executor can reach; the job keeps its
-    checkpoint, outputs and quarantine there.
+    checkpoint, outputs and quarantine there. ``records`` is the size of the
+    largest micro-batch, if known.
     """
-    return FirstWinsJob(root, _topic_for_release, "ts_ms long, value long", release=mode, publish=publish)
+    return FirstWinsJob(root, _topic_for_release, "ts_ms long, value long", release=mode, publish=publish, records=records)
 
 
 def window_handler(root: str, **settings) -> WindowJob:
@@ -94,14 +97,16 @@ def window_handler(root: str, **settings) -> WindowJob:
 def delayed_release_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming release: each key's first record, released once when due."""
     root = new_run_folder(spark, "delayed_release")
-    release_job(root).run_available(read_table_stream(spark, folder, "topic_records"))
+    release_job(root, records=read_topic_records(spark, folder).count()).run_available(read_table_stream(spark, folder, "topic_records"))
     return released(spark, root).drop("topic_partition", "ts_ms")
 
 
 def delayed_release_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The release job stopped at the median offset and restarted from its checkpoint."""
     root = new_run_folder(spark, "delayed_release_restart")
-    replay_segments(read_topic_records(spark, folder), f"{root}/source", lambda stream: release_job(root).run_available(stream), 2)
+    topic = read_topic_records(spark, folder)
+    records = topic.count() // 2
+    replay_segments(topic, f"{root}/source", lambda stream: release_job(root, records=records).run_available(stream), 2)
     return released(spark, root).drop("topic_partition", "ts_ms")
 
 
@@ -130,7 +135,7 @@ def broker_release_job(
     return released(spark, root).drop("ts_ms")
 
 
-def clock_release(root: str) -> tuple[ArrivalLog, FirstWinsJob]:
+def clock_release(root: str, records: int = 0) -> tuple[ArrivalLog, FirstWinsJob]:
     """The release job driven by a clock, in two parts that share the folder ``root``.
 
     The first is a ``foreachBatch`` handler for the input topic. It logs records with
@@ -140,7 +145,7 @@ def clock_release(root: str) -> tuple[ArrivalLog, FirstWinsJob]:
     def stamped(log: DataFrame) -> tuple[DataFrame, None]:
         return log.select("topic_partition", "seq", "key", F.col(STREAM_TIME).alias("ts_ms"), "value"), None
 
-    return ArrivalLog(f"{root}/arrivals"), FirstWinsJob(root, stamped, "ts_ms long, value long", release="clock")
+    return ArrivalLog(f"{root}/arrivals"), FirstWinsJob(root, stamped, "ts_ms long, value long", release="clock", records=records)
 
 
 def arrival_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +156,7 @@ def arrival_stream(spark: SparkSession, root: str) -> DataFrame:
 def clock_release_job(spark: SparkSession, folder: str, until: int = CLOCK_UNTIL_MS) -> DataFrame:
     """Release each key's first record on time after the topic has gone quiet, up to ``until`` (epoch ms)."""
     root = new_run_folder(spark, "clock_release")
-    log, job = clock_release(root)
+    log, job = clock_release(root, read_topic_records(spark, folder).count())
     run_available(read_table_stream(spark, folder, "topic_records"), log, f"{root}/arrivals/checkpoint")
     job.run_available(arrival_stream(spark, root))
     job.tick(spark, until, 0)
@@ -196,7 +201,7 @@ def due_time_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """First-write-wins state kept by a streaming job, read as a table."""
-    job = release_job(new_run_folder(spark, "streaming_first_per_key"), None)
+    job = release_job(new_run_folder(spark, "streaming_first_per_key"), None, records=read_topic_records(spark, folder).count())
     job.run_available(read_table_stream(spark, folder, "topic_records"))
     return job.state(spark).select("seq", "key", "ts_ms", "value")
 
