@@ -7,11 +7,12 @@ import time
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tickwise.sources.sinks import new_run_folder
 from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
 from tickwise.streaming.first_wins import RECORDS_PER_PART, released, state_on_disk
-from tickwise.streaming.history import DueTimeHistory
+from tickwise.streaming.history import BLOCK, DueTimeHistory, numbered_versions
 from tickwise.streaming.microbatch import BatchStore, run_available
 from tickwise.streaming.window_jobs import WindowJob, final_windows, published_updates, running_totals
 from compare import duckdb_rows, same_rows, spark_rows
@@ -183,6 +184,14 @@ def test_value_history_over_restarts(spark):
         ("a", 1, 5, 0, 2, 1), ("a", 2, 6, 2, 70_000, 2), ("a", 3, 5, 70_000, None, 1), ("b", 1, 7, 1, None, 1)]
 
 
+def test_versions_across_blocks_of_offsets(spark):
+    # 5 goes on over three blocks, 6 starts in the middle of one and 7 with one.
+    runs = [("a", 5, 1, 2), ("a", 5, BLOCK + 1, 1), ("a", 5, 2 * BLOCK, 1), ("a", 6, 2 * BLOCK + 9, 3), ("a", 7, 9 * BLOCK, 1), ("b", 5, 2, 1)]
+    got = numbered_versions(spark.createDataFrame(runs, "key string, value long, valid_from long, records long"))
+    assert rows(got.select("key", "version", "value", "valid_from", F.coalesce("valid_to", F.lit(-1)), "records")) == [
+        ("a", 1, 5, 1, 2 * BLOCK + 9, 4), ("a", 2, 6, 2 * BLOCK + 9, 9 * BLOCK, 3), ("a", 3, 7, 9 * BLOCK, -1, 1), ("b", 1, 5, 2, -1, 1)]
+
+
 def test_new_keys_are_not_brought_together(spark):
     job, plans = release_job(new_run_folder(spark, "test-keys"), None), {}
     write = job.store.write
