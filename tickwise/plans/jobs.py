@@ -349,8 +349,9 @@ def changelog_publish(spark: SparkSession, folder: str) -> DataFrame:
         batched = changes.withColumn(BATCH, F.lit(0).cast("long"))
     else:
         batched = changes.withColumn(BATCH, blocks.index(F.col("seq")))
+    # A task's windows have updates in every batch. Brought together by batch, they make few files and small sorts.
     (
-        batched.write.mode("overwrite")
+        batched.hint("rebalance", BATCH).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
         .parquet(out)
