@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tickwise.operators.ordered import ROWS_PER_TASK, blocks_for_span
 from tickwise.plans import events, records, windows
 
 QUERIES = [
@@ -51,3 +52,16 @@ def test_overlapping_windows_are_made_in_tasks_of_fixed_size(spark, small, fn):
     # Windows are neither shuffled nor broadcast.
     assert not any("window_start_ms" in line or "BroadcastExchange" in line and "_first" in line for line in exchanges)
     assert "BroadcastHashJoin [key" not in plan(fn(spark, small))
+
+
+@pytest.mark.parametrize("fn", [windows.tumbling_first, windows.sliding_first_per_key, windows.hopping_count, windows.running_total], ids=lambda f: f.__name__)
+def test_records_are_dealt_by_their_number(spark, small, fn):
+    exchanges = [line for line in plan(fn(spark, small)).splitlines() if "Exchange hashpartitioning" in line]
+    assert any("(_blk" in line and "REPARTITION_BY_NUM" in line for line in exchanges)
+    # What the session's partitions hold is one row for each block and task, or one for each window.
+    others = [line for line in exchanges if "REPARTITION_BY_NUM" not in line]
+    assert all("(_blk" in line or "window_start_ms" in line for line in others)
+
+
+def test_blocks_are_dealt_to_more_tasks_for_more_rows():
+    assert blocks_for_span(0, 10**9, rows=100 * ROWS_PER_TASK).tasks == 100

@@ -12,6 +12,9 @@ the whole table would run in one task, so both are computed in two levels:
    which is safe because its row count is capped by ``max_blocks``.
 3. Inside each block a window partitioned by block finishes the prefix and
    adds the carry of the blocks before it.
+
+Blocks are dealt to as many tasks as their rows need, so the memory of a task
+doesn't depend on the size of the topic or on the session's shuffle partitions.
 """
 
 from __future__ import annotations
@@ -26,14 +29,24 @@ from pyspark.sql import functions as F
 MAX_BLOCKS = 1 << 18
 # Narrower blocks would cost more in carries than they save in a task.
 MIN_WIDTH = 1 << 14
+# Rows that one task sorts by arrival.
+ROWS_PER_TASK = 1 << 19
+# Column with the block of a row.
+BLOCK = "_blk"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cut of an ordered ``seq`` span into contiguous equal-width ranges."""
+    """Cut of an ordered ``seq`` span, with so many ``rows``, into contiguous equal-width ranges."""
 
     low: int
     width: int
+    rows: int = 0
+
+    @property
+    def tasks(self) -> int:
+        """Number of tasks among which to deal the blocks; two even for few rows."""
+        return max(2, -(-self.rows // ROWS_PER_TASK))
 
     def index(self, seq: Column) -> Column:
         return F.floor((seq - F.lit(self.low)) / F.lit(self.width)).cast("long")
@@ -44,27 +57,27 @@ def plan_blocks(df: DataFrame, seq: str = "seq", max_blocks: int = MAX_BLOCKS) -
 
     Runs one small aggregate over the ``seq`` column.
     """
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
+    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
     if row["lo"] is None:
         return None
-    return blocks_for_span(int(row["lo"]), int(row["hi"]), max_blocks)
+    return blocks_for_span(int(row["lo"]), int(row["hi"]), max_blocks, row["rows"])
 
 
-def blocks_for_span(lo: int, hi: int, max_blocks: int = MAX_BLOCKS) -> Blocks:
-    """Blocks over the ``seq`` span ``[lo, hi]``, at most ``max_blocks`` of them.
+def blocks_for_span(lo: int, hi: int, max_blocks: int = MAX_BLOCKS, rows: int = 0) -> Blocks:
+    """Blocks over the ``seq`` span ``[lo, hi]`` of so many ``rows``, at most ``max_blocks`` of them.
 
     A block is :data:`MIN_WIDTH` wide, or wider where that many don't suffice.
     """
-    return Blocks(lo, max(MIN_WIDTH, -(-(hi - lo + 1) // max_blocks)))
+    return Blocks(lo, max(MIN_WIDTH, -(-(hi - lo + 1) // max_blocks)), rows)
 
 
 def _carry(tagged: DataFrame, value: str, how: str, by: list[str] | None = None) -> DataFrame:
     agg, by = F.max if how == "max" else F.sum, by or []
-    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        tagged.groupBy(*by, "_blk")
+        tagged.groupBy(*by, BLOCK)
         .agg(agg(value).alias("_part"))
-        .select(*by, "_blk", agg("_part").over(before).alias("_carry"))
+        .select(*by, BLOCK, agg("_part").over(before).alias("_carry"))
     )
 
 
@@ -75,6 +88,7 @@ def with_stream_time(
     ts: str = "ts_ms",
     blocks: Blocks | None = None,
     by: list[str] | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add ``out`` = largest ``ts`` over rows with ``seq`` up to this row's.
 
@@ -82,23 +96,25 @@ def with_stream_time(
     its own; the ``blocks`` of all groups together must stay below :data:`MAX_BLOCKS`.
 
     Rows with equal ``seq`` must be copies of one record, equal in every
-    column; one copy is kept. Copies are dropped by an aggregate that combines
-    them map-side, so even a record replayed into a large share of the input
-    never reaches one task whole.
+    column; one copy is kept. Copies from one part of the input are dropped
+    first, in tasks chosen by record and part, so even a record replayed into a
+    large share of the input never reaches one task whole.
     The input should hold only the records that advance stream time.
+    With ``keep_block``, the result keeps the column :data:`BLOCK`; its rows are
+    partitioned by ``by`` and that column.
     """
     blocks, by = blocks or plan_blocks(records, seq), by or []
     if blocks is None:
         return records.withColumn(out, F.lit(None).cast("long"))
-    # Copies are equal in every column, so distinct rows are one per offset;
-    # this groups by the columns (a hash aggregate, combined map-side).
-    tagged = records.distinct().withColumn("_blk", blocks.index(F.col(seq)))
-    carry = _carry(records.withColumn("_blk", blocks.index(F.col(seq))), ts, "max", by)
-    upto = Window.partitionBy(*by, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Copies are equal in every column, so distinct rows are one per offset.
+    once = records.withColumn("_part", F.spark_partition_id()).repartition(blocks.tasks, *by, seq, "_part").distinct().drop("_part")
+    tagged = once.withColumn(BLOCK, blocks.index(F.col(seq))).repartition(blocks.tasks, *by, BLOCK).distinct()
+    carry = _carry(records.withColumn(BLOCK, blocks.index(F.col(seq))), ts, "max", by)
+    upto = Window.partitionBy(*by, BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        tagged.join(F.broadcast(carry), [*by, "_blk"], "left")
+        tagged.join(F.broadcast(carry), [*by, BLOCK], "left")
         .withColumn(out, F.greatest(F.max(ts).over(upto), F.col("_carry")))
-        .drop("_blk", "_carry")
+        .drop("_carry", *([] if keep_block else [BLOCK]))
     )
 
 
@@ -118,17 +134,17 @@ def with_running_sum(
     blocks = blocks or plan_blocks(df, seq)
     if blocks is None:
         return df.withColumn(out, F.lit(None).cast("long"))
-    tagged = df.withColumn("_blk", blocks.index(F.col(seq)))
+    tagged = df.withColumn(BLOCK, blocks.index(F.col(seq)))
     carry = _carry(tagged, value, "sum")
     upto = (
-        Window.partitionBy("_blk")
+        Window.partitionBy(BLOCK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        tagged.join(F.broadcast(carry), "_blk", "left")
+        tagged.repartition(blocks.tasks, BLOCK).join(F.broadcast(carry), BLOCK, "left")
         .withColumn(out, (F.sum(value).over(upto) + F.coalesce("_carry", F.lit(0))).cast("long"))
-        .drop("_blk", "_carry")
+        .drop(BLOCK, "_carry")
     )
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import floor_to
-from tickwise.operators.ordered import plan_blocks, with_running_sum
+from tickwise.operators.ordered import BLOCK, plan_blocks, with_running_sum
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -77,10 +77,13 @@ def combined_records(records: DataFrame, length: int) -> DataFrame:
     Beyond ``length``, the span in which windows take a record, the distance no
     longer matters. So a millisecond has few rows however many records it had.
     Rows have the first offset ``seq`` with its ``value``, and the number ``n`` of records.
+    Records that still have their block of arrival, by which they are partitioned, are
+    combined within it, without a shuffle.
     """
+    placed = [c for c in ("topic_partition", BLOCK) if BLOCK in records.columns and c in records.columns]
     ahead = F.least(F.col(ST) - F.col("ts_ms"), _ms(length + 1)).alias("ahead")
-    return records.groupBy("key", "ts_ms", ahead).agg(
-        F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"), F.count(F.lit(1)).alias("n"))
+    return records.groupBy(*placed, "key", "ts_ms", ahead).agg(
+        F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"), F.count(F.lit(1)).alias("n")).drop(*placed)
 
 
 def tumbling_members(records: DataFrame, size: int, grace: int) -> DataFrame:

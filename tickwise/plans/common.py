@@ -59,7 +59,7 @@ def timed_records(spark: SparkSession, folder: str, per_key: bool) -> DataFrame:
     records = accepted_records(topic(spark, folder), keyed=per_key).select("seq", "key", "ts_ms", "value")
     # The span of all offsets bounds that of the usable ones and reads one column only.
     blocks = plan_blocks(read_topic_records(spark, folder), "log_offset")
-    timed = with_stream_time(records, blocks=blocks)
+    timed = with_stream_time(records, blocks=blocks, keep_block=True)
     return timed if per_key else rekey(timed)
 
 

@@ -24,25 +24,25 @@ def with_partition(records: DataFrame) -> DataFrame:
     return records if PARTITION in records.columns else records.withColumn(PARTITION, F.lit(0).cast("long"))
 
 
-def stamp_arrivals(store: BatchStore, records: DataFrame, batch_id: int) -> DataFrame:
+def stamp_arrivals(store: BatchStore, records: DataFrame, batch_id: int, keep_block: bool = False) -> DataFrame:
     """Records of a micro-batch that are new in their partition, once each, with stream time at their arrival.
 
     ``records`` (``topic_partition``, ``seq``, ``ts_ms`` and others) are read several
     times, so they should be persisted. Marks go to the ``marks`` of ``store``, one row
-    for each partition.
+    for each partition. ``keep_block`` is that of :func:`with_stream_time`.
     """
     marks = store.read_previous(records.sparkSession, "marks", MARKS_SCHEMA, batch_id)
-    seen = records.groupBy(PARTITION).agg(F.min("seq").alias("lo"), F.max("seq").alias("last_seq"), F.max("ts_ms").alias(STREAM_TIME))
-    store.write(marks.unionByName(seen.drop("lo")).groupBy(PARTITION).agg(
+    seen = records.groupBy(PARTITION).agg(F.min("seq").alias("lo"), F.max("seq").alias("last_seq"), F.max("ts_ms").alias(STREAM_TIME), F.count(F.lit(1)).alias("rows"))
+    store.write(marks.unionByName(seen.drop("lo", "rows")).groupBy(PARTITION).agg(
         F.max("last_seq").alias("last_seq"), F.max(STREAM_TIME).alias(STREAM_TIME)), "marks", batch_id)
-    span = seen.agg(F.min("lo").alias("lo"), F.max("last_seq").alias("hi"), F.count(F.lit(1)).alias("partitions")).first()
+    span = seen.agg(F.min("lo").alias("lo"), F.max("last_seq").alias("hi"), F.count(F.lit(1)).alias("partitions"), F.sum("rows").alias("rows")).first()
     if not span["partitions"]:
         return records.withColumn(STREAM_TIME, F.lit(None).cast("long"))
     # One row for each partition, so the marks can be broadcast.
     before = marks.select(PARTITION, F.col("last_seq").alias("_done"), F.col(STREAM_TIME).alias("_before"))
     fresh = records.join(F.broadcast(before), PARTITION, "left").where(F.col("_done").isNull() | (F.col("seq") > F.col("_done")))
-    blocks = blocks_for_span(span["lo"], span["hi"], max(1, MAX_BLOCKS // span["partitions"]))
-    return with_stream_time(fresh, blocks=blocks, by=[PARTITION]).withColumn(
+    blocks = blocks_for_span(span["lo"], span["hi"], max(1, MAX_BLOCKS // span["partitions"]), span["rows"])
+    return with_stream_time(fresh, blocks=blocks, by=[PARTITION], keep_block=keep_block).withColumn(
         STREAM_TIME, F.greatest(STREAM_TIME, "_before")).drop("_done", "_before")
 
 

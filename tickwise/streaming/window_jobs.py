@@ -94,7 +94,7 @@ class WindowJob:
         # Several actions read the batch; keep its decoded rows for them.
         usable = usable.persist()
         try:
-            stamped = stamp_arrivals(self.store, usable, batch_id)
+            stamped = stamp_arrivals(self.store, usable, batch_id, keep_block=True)
             self.store.write(W.combined_records(stamped, self.size + self.grace), "parts", batch_id)
         finally:
             usable.unpersist()
