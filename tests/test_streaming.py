@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.sources.sinks import new_run_folder
 from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
+from tickwise.streaming import first_wins
 from tickwise.streaming.first_wins import RECORDS_PER_PART, released, state_on_disk
 from tickwise.streaming.history import BLOCK, DueTimeHistory, numbered_versions
 from tickwise.streaming.microbatch import BatchStore, run_available
@@ -201,6 +202,16 @@ def test_new_keys_are_not_brought_together(spark):
     assert "hashpartitioning(topic_partition" not in plans["state"]
 
 
+def test_keys_are_sorted_in_tasks_of_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(first_wins, "KEYS_PER_TASK", 2)
+    job, plans = release_job(new_run_folder(spark, "test-sorted")), {}
+    write = job.store.write
+    job.store.write = lambda df, name, batch_id: (plans.update({name: plan(df)}), write(df, name, batch_id))
+    schema = "topic_partition long, key string, seq long, ts_ms long, value long, last_seq long, last_ts_ms long"
+    job.keep(spark.createDataFrame([(0, str(i), i, 100, 2000, i, 100) for i in range(5)], schema), 0)
+    assert "NULLS FIRST, 3), REPARTITION_BY_NUM" in plans["state"]
+
+
 def test_state_has_parts_for_all_records(spark):
     name = "spark.sql.shuffle.partitions"
     before = spark.conf.get(name)
