@@ -33,7 +33,7 @@ from tickwise.plans.common import (
     topic_tasks,
 )
 from tickwise.functions.codecs import floor_to
-from tickwise.sources.sinks import ensure_checkpoint_dir
+from tickwise.sources.sinks import new_run_folder, write_table
 from tickwise.sources.topics import read_topic_records
 
 
@@ -133,9 +133,11 @@ def sliding_first_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative sum of all sliding-count updates in changelog order."""
     # The prefix sum reads the changelog three times (block sizes, block
-    # sums, final pass); a reliable checkpoint computes it once.
-    ensure_checkpoint_dir(spark)
-    changes = window_changelog(spark, folder).select("seq", W.START, W.END, "value").checkpoint()
+    # sums, final pass); it is worked out once and stored as a table, whose
+    # columns take far less space than the rows of a checkpoint.
+    stored = new_run_folder(spark, "running_total")
+    write_table(window_changelog(spark, folder).select("seq", W.START, W.END, "value"), stored)
+    changes = spark.read.schema(f"seq long, {W.START} long, {W.END} long, value long").parquet(stored)
     return with_running_sum(changes, "value", ["seq", W.START]).select(
         "seq", W.START, W.END, "value", "running_total"
     )
