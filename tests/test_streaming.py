@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tickwise.sources.sinks import new_run_folder
-from tickwise.sources.topics import TOPIC_RECORDS_SCHEMA, read_topic_stream
+from tickwise.sources.topics import EVENT_PAYLOADS_SCHEMA, TOPIC_RECORDS_SCHEMA, read_topic_stream
 from tickwise.streaming import first_wins
 from tickwise.streaming.first_wins import RECORDS_PER_PART, released, state_on_disk
 from tickwise.streaming.history import BLOCK, DueTimeHistory, numbered_versions
@@ -18,6 +18,7 @@ from tickwise.streaming.microbatch import BatchStore, run_available
 from tickwise.streaming.window_jobs import WindowJob, final_windows, published_updates, running_totals
 from compare import duckdb_rows, same_rows, spark_rows
 from test_plans import plan
+from tickwise.plans import jobs
 from tickwise.plans.jobs import BROKER_WINDOW_COUNTS_SQL, arrival_stream, broker_window_job, clock_release, release_job, topic_repartition_job
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -65,6 +66,32 @@ def test_release_over_restarts(spark):
     assert rows(quarantine.select("seq", "reason")) == [(2, "null_key")]
 
 
+def event_job(root):
+    return first_wins.FirstWinsJob(root, jobs._payloads_for_event_table, "date_time timestamp, number int")
+
+
+def test_event_table_keeps_named_events_over_restarts(spark):
+    root = new_run_folder(spark, "test-events")
+    # Payloads made up for this test; some are broken on purpose.
+    for payloads in (
+        [(0, '{"name": "a", "number": 1}'), (1, '{"name": null, "number": 2}'), (2, '{"name": "b"'), (3, None), (4, "null"), (0, '{"name": "a", "number": 1}')],
+        [(5, '{"name": "x", "other": 1}'), (6, None)],
+        [(7, '{"name": "a", "number": 3}'), (8, '{"name": "", "number": 4}'), (9, '{"name": "A"}')],
+    ):
+        data = [(o, None, None if p is None else p.encode(), EPOCH) for o, p in payloads]
+        spark.createDataFrame(data, EVENT_PAYLOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        event_job(root).run_available(read_topic_stream(spark, f"{root}/source", EVENT_PAYLOADS_SCHEMA, None))
+    assert rows(event_job(root).state(spark).select("key", "seq", "number")) == [("", 8, 4), ("A", 9, 0), ("a", 0, 1)]
+    quarantine = BatchStore(root).read(spark, "quarantine", "log_offset long, reason string")
+    assert rows(quarantine.select("log_offset", "reason")) == [(2, "malformed"), (5, "unknown_field")]
+
+
+def test_event_table_parses_a_payload_once(spark):
+    usable, _ = jobs._payloads_for_event_table(spark.createDataFrame([(0, None, b"{}", EPOCH)], EVENT_PAYLOADS_SCHEMA))
+    grouped = first_wins.first_records(usable.withColumn("topic_partition", F.lit(0)), ["date_time", "number"])
+    assert plan(grouped).count("parseJson") == 1
+
+
 def test_batch_that_runs_again_releases_once(spark):
     root = new_run_folder(spark, "test-retry")
     job = release_job(root)

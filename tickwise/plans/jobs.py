json_event_load_job: parse each payload once

Symptom: loading events from the JSON topic took far more CPU than reading and parsing the payloads needs.
Evidence: over 515,151 payloads the stage that finds first events took 142 s of JVM CPU, the one that parses the same payloads for the quarantine 7 s. Spark moved the filter on the name below the parse and evaluated the parse again for every part of the condition.
Fix: payloads without a usable name now reach the aggregate, where each task combines them into one row, and the job drops that row before it stores new keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2785 -> 762 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 197 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 14779 -> 2305 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 654 -> 41 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 3009 -> 680 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 218 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -69,8 +69,9 @@ def _topic_for_release(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _payloads_for_event_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = parse_event_payloads(raw)
-    usable = parsed.where(F.col("reason").isNull() & F.col("name").isNotNull()).select(
+    # Payloads that give no name are left to the job, which drops null keys. Spark would move a filter
+    # on the name below the parse, and parse a payload again for every part of the condition.
+    usable = parse_event_payloads(raw).select(
         F.col("name").alias("key"), F.col("log_offset").alias("seq"), epoch_ms("record_ts").alias("ts_ms"), "date_time", "number"
     )
     return usable, E.json_split(raw)[1]

@@ -28,7 +28,7 @@ from tickwise.operators.release import TICK_MS
 from tickwise.streaming.microbatch import BatchStore, finish, start_stream
 
 # prepare(rows) -> (usable rows with key, seq, ts_ms and payload columns; quarantine rows).
-# The usable rows come from a stream, so they must not need state of their own.
+# The usable rows come from a stream, so they must not need state of their own. Those with a null key are not kept.
 # None in place of the quarantine if the stream holds usable rows only.
 Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
 
@@ -131,7 +131,7 @@ class FirstWinsJob:
     def keep(self, touched: DataFrame, batch_id: int) -> None:
         """Store the new keys among ``touched`` (see :func:`first_records`) and release what fell due."""
         spark = touched.sparkSession
-        touched = touched.persist()
+        touched = touched.where(F.col("key").isNotNull()).persist()
         try:
             marks = self.store.read_previous(spark, "marks", MARKS_SCHEMA, batch_id)
             seen = marks.unionByName(touched.select(marks.columns)).groupBy(PARTITION).agg(
