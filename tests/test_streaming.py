@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.sources.sinks import new_run_folder
 from tickwise.sources.topics import EVENT_PAYLOADS_SCHEMA, TOPIC_RECORDS_SCHEMA, read_topic_stream
 from tickwise.streaming import first_wins
+from tickwise.streaming.arrivals import MARKS_SCHEMA, ArrivalLog
 from tickwise.streaming.first_wins import RECORDS_PER_PART, released, state_on_disk
 from tickwise.streaming.history import BLOCK, DueTimeHistory, numbered_versions
 from tickwise.streaming.microbatch import BatchStore, run_available
@@ -184,6 +185,38 @@ def test_clock_releases_while_the_topic_is_quiet(spark):
     assert rows(released(spark, root).drop("topic_partition"))[-1] == ("d", 6000, 7000, 6100)
 
 
+def written_plans(job):
+    """Plans of what ``job`` writes from now on, by the name of the folder."""
+    plans, write = {}, job.store.write
+    job.store.write = lambda df, name, batch_id: (plans.update({name: plan(df)}), write(df, name, batch_id))
+    return plans
+
+
+def test_arrival_log_reads_a_batch_once(spark):
+    root = new_run_folder(spark, "test-log")
+    raw(spark, [(0, "a", 1, 100), (1, None, 1, 200), (2, "b", 1, -5), (3, "a", 1, 50), (3, "a", 1, 50)]).write.parquet(f"{root}/source")
+    log = ArrivalLog(root)
+    plans = written_plans(log)
+    log(spark.read.schema(TOPIC_RECORDS_SCHEMA).parquet(f"{root}/source"), 0)
+    for name in ("quarantine", "records"):
+        assert "InMemoryTableScan" in plans[name]
+    assert "FileScan" not in plans["marks"]
+    # Records that lie by partition and block are not shuffled again for their stream time.
+    assert "hashpartitioning(topic_partition" in plans["records"]
+    assert rows(log.store.read(spark, "records", ArrivalLog.SCHEMA.removesuffix(", batch_id long")).select("seq", "key", "stream_time_ms")) == [(0, "a", 100), (3, "a", 100)]
+    assert rows(log.store.read(spark, "quarantine", "seq long, reason string").select("seq", "reason")) == [(1, "null_key"), (2, "bad_time")]
+    assert rows(log.store.read(spark, "marks", MARKS_SCHEMA)) == [(0, 3, 100, 0)]
+
+
+def test_arrival_log_of_unusable_records(spark):
+    log = ArrivalLog(new_run_folder(spark, "test-log-empty"))
+    log(raw(spark, [(0, "a", 1, 100)]), 0)
+    log(raw(spark, [(1, None, 1, 200)]), 1)
+    log(raw(spark, []), 2)
+    log(raw(spark, [(0, "a", 1, 100), (2, "b", 1, 50)]), 3)
+    assert rows(log.store.read(spark, "records", ArrivalLog.SCHEMA.removesuffix(", batch_id long")).select("seq", "stream_time_ms")) == [(0, 100), (2, 100)]
+
+
 def test_wall_clock_needs_no_new_record(spark):
     root = new_run_folder(spark, "test-wall-clock")
     log, job = clock_release(root)

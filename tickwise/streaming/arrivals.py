@@ -28,20 +28,24 @@ def stamp_arrivals(store: BatchStore, records: DataFrame, batch_id: int, keep_bl
     """Records of a micro-batch that are new in their partition, once each, with stream time at their arrival.
 
     ``records`` (``topic_partition``, ``seq``, ``ts_ms`` and others) are read several
-    times, so they should be persisted. Marks go to the ``marks`` of ``store``, one row
+    times, so they should come from persisted rows. Marks go to the ``marks`` of ``store``, one row
     for each partition. ``keep_block`` is that of :func:`with_stream_time`.
     """
-    marks = store.read_previous(records.sparkSession, "marks", MARKS_SCHEMA, batch_id)
-    seen = records.groupBy(PARTITION).agg(F.min("seq").alias("lo"), F.max("seq").alias("last_seq"), F.max("ts_ms").alias(STREAM_TIME), F.count(F.lit(1)).alias("rows"))
-    store.write(marks.unionByName(seen.drop("lo", "rows")).groupBy(PARTITION).agg(
+    spark = records.sparkSession
+    marks = store.read_previous(spark, "marks", MARKS_SCHEMA, batch_id)
+    # One row for each partition of the topic.
+    seen = records.groupBy(PARTITION).agg(
+        F.max("seq").alias("last_seq"), F.max("ts_ms").alias(STREAM_TIME), F.min("seq").alias("lo"), F.count(F.lit(1)).alias("rows")).collect()
+    latest = spark.createDataFrame([row[:3] for row in seen], MARKS_SCHEMA)
+    store.write(marks.unionByName(latest).groupBy(PARTITION).agg(
         F.max("last_seq").alias("last_seq"), F.max(STREAM_TIME).alias(STREAM_TIME)), "marks", batch_id)
-    span = seen.agg(F.min("lo").alias("lo"), F.max("last_seq").alias("hi"), F.count(F.lit(1)).alias("partitions"), F.sum("rows").alias("rows")).first()
-    if not span["partitions"]:
+    if not seen:
         return records.withColumn(STREAM_TIME, F.lit(None).cast("long"))
     # One row for each partition, so the marks can be broadcast.
     before = marks.select(PARTITION, F.col("last_seq").alias("_done"), F.col(STREAM_TIME).alias("_before"))
     fresh = records.join(F.broadcast(before), PARTITION, "left").where(F.col("_done").isNull() | (F.col("seq") > F.col("_done")))
-    blocks = blocks_for_span(span["lo"], span["hi"], max(1, MAX_BLOCKS // span["partitions"]), span["rows"])
+    blocks = blocks_for_span(
+        min(row["lo"] for row in seen), max(row["last_seq"] for row in seen), max(1, MAX_BLOCKS // len(seen)), sum(row["rows"] for row in seen))
     return with_stream_time(fresh, blocks=blocks, by=[PARTITION], keep_block=keep_block).withColumn(
         STREAM_TIME, F.greatest(STREAM_TIME, "_before")).drop("_done", "_before")
 
@@ -59,10 +63,13 @@ class ArrivalLog:
         self.store = BatchStore(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch)
-        self.store.write(topic_quarantine(decoded, keyed=True), "quarantine", batch_id)
-        usable = with_partition(accepted_records(decoded, keyed=True)).select(PARTITION, "seq", "key", "ts_ms", "value").persist()
+        decoded = decode_records(batch).drop("key_utf8")
+        # Several actions read the batch; keep its decoded rows for them. The partition is kept with
+        # them, as Spark can't partition by a column that it knows to be constant.
+        records = with_partition(decoded).persist()
         try:
+            self.store.write(topic_quarantine(records.select(decoded.columns), keyed=True), "quarantine", batch_id)
+            usable = accepted_records(records, keyed=True).select(PARTITION, "seq", "key", "ts_ms", "value")
             self.store.write(stamp_arrivals(self.store, usable, batch_id), "records", batch_id)
         finally:
-            usable.unpersist()
+            records.unpersist()
