@@ -288,6 +288,28 @@ def test_final_windows_take_the_last_update(spark):
     assert got == {91: 1, 96: 2, 101: 1, 900_091: 1, 400_091: 1}
 
 
+def test_first_batch_of_windows_is_read_once(spark):
+    root = new_run_folder(spark, "test-first-batch")
+    raw(spark, [(0, "a", 7, 100), (1, None, 8, 200), (2, "b", 9, -5), (3, "a", 6, 199), (3, "a", 6, 199)]).write.parquet(f"{root}/source")
+    job = WindowJob(root, kind="tumbling", measure="first")
+    plans = written_plans(job)
+    job(spark.read.schema(TOPIC_RECORDS_SCHEMA).parquet(f"{root}/source"), 0)
+    for name in ("quarantine", "parts"):
+        assert "InMemoryTableScan" in plans[name]
+    # No earlier records are looked up, and no updates compared.
+    assert "Join" not in plans["updates"] and plans["updates"].count("FileScan") == 1
+    final = final_windows(spark, root)
+    assert "Join" not in plan(final) and plan(final).count("FileScan") == 1
+    assert rows(final) == [("1", 99, 108, 7), ("1", 198, 207, 8)]
+    assert rows(job.store.read(spark, "quarantine", "seq long, reason string").select("seq", "reason")) == [(2, "bad_time")]
+    # A second batch changes a window, and only its last value counts.
+    counts = WindowJob(f"{root}/counts", kind="tumbling", measure="count")
+    counts(raw(spark, []), 0)
+    counts(raw(spark, [(0, None, 1, 100), (1, "a", 1, 200)]), 1)
+    counts(raw(spark, [(2, "a", 1, 201)]), 2)
+    assert rows(final_windows(spark, f"{root}/counts")) == [("1", 99, 108, 1), ("1", 198, 207, 2)]
+
+
 def test_repartitioned_topic(spark, small):
     rows = topic_repartition_job(spark, small).collect()
     old = duckdb_rows(small, "SELECT DISTINCT topic_partition, log_offset, key, value FROM partitioned_records")

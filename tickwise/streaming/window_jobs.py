@@ -61,9 +61,9 @@ class WindowJob:
         self.per_key = per_key
         self.running_total = running_total
 
-    def _merged(self, parts: DataFrame, *more: F.Column) -> DataFrame:
-        """The windows that exist, from the combined records ``parts``."""
-        tasks = W.window_tasks(parts.count())
+    def _merged(self, parts: DataFrame, rows: int, *more: F.Column) -> DataFrame:
+        """The windows that exist, from the combined records ``parts``, of which there are ``rows``."""
+        tasks = W.window_tasks(rows)
         if self.kind == "sliding":
             pairs = W.sliding_pairs(parts, self.size, tasks)
         else:
@@ -75,7 +75,8 @@ class WindowJob:
 
         Of records that have the same offset in different partitions, either may count as the first.
         """
-        return self._merged(self.store.read(spark, "parts", PARTS_SCHEMA)).select(
+        parts = self.store.read(spark, "parts", PARTS_SCHEMA)
+        return self._merged(parts, parts.count()).select(
             "key", W.START, (F.col(W.START) + F.lit(self.size)).alias(W.END), F.col("cnt").alias("records"), "first_value")
 
     def open_windows(self, spark: SparkSession, batch_id: int, retention: int = 300_000) -> DataFrame:
@@ -86,25 +87,26 @@ class WindowJob:
     # -- one micro-batch ----------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch)
-        self.store.write(topic_quarantine(decoded, self.per_key), "quarantine", batch_id)
-        usable = with_partition(accepted_records(decoded, keyed=self.per_key)).select(PARTITION, "seq", "key", "ts_ms", "value")
+        decoded = decode_records(batch).drop("key_utf8")
         if not self.per_key:
-            usable = rekey(usable)
-        # Several actions read the batch; keep its decoded rows for them.
-        usable = usable.persist()
+            decoded = rekey(decoded)
+        # Several actions read the batch; keep its decoded rows for them. The partition is kept with
+        # them, as Spark can't partition by a column that it knows to be constant.
+        records = with_partition(decoded).persist()
         try:
+            self.store.write(topic_quarantine(records.select(decoded.columns), self.per_key), "quarantine", batch_id)
+            usable = accepted_records(records, keyed=self.per_key).select(PARTITION, "seq", "key", "ts_ms", "value")
             stamped = stamp_arrivals(self.store, usable, batch_id, keep_block=True)
             self.store.write(W.combined_records(stamped, self.size + self.grace), "parts", batch_id)
         finally:
-            usable.unpersist()
+            records.unpersist()
         self._publish(batch.sparkSession, batch_id)
 
     def _publish(self, spark: SparkSession, batch_id: int) -> None:
         """Publish the windows that gained a member or came to life in this micro-batch."""
         new = self.store.read_one(spark, "parts", PARTS_SCHEMA, batch_id)
         t, reach = F.col("ts_ms"), self.size + 1  # records further apart share no window
-        span = new.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+        span = new.agg(F.min(t).alias("lo"), F.max(t).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
         lo, hi = span["lo"] or 0, span["hi"] or 0
         width = max(reach, 1 + (hi - lo) // _STRETCHES)
         near = new.select(F.explode(F.array(*(floor_to(t + F.lit(d), width) for d in (-reach, 0, reach)))).alias("stretch")).distinct()
@@ -112,7 +114,7 @@ class WindowJob:
         old = old.withColumn("stretch", floor_to(t, width)).join(F.broadcast(near), "stretch", "left_semi").drop("stretch")
         is_new, time, counted = F.col("new"), F.col("time"), F.col("counted")
         merged = self._merged(
-            old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True))),
+            old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True))), old.count() + span["rows"],
             F.max(is_new & counted).alias("joined"), F.max("new").alias("new"),
             F.min(F.when(~is_new & F.col("defines"), time)).alias("old_def_st"), F.min(F.when(~is_new & F.col("member"), time)).alias("old_mem_st"),
             F.sum(F.when(~is_new & counted, F.col("n"))).alias("old_cnt"))
@@ -135,7 +137,11 @@ def final_windows(spark: SparkSession, root: str) -> DataFrame:
     Where only one micro-batch published updates for a stretch of time, these are
     the last ones; only the others are compared.
     """
-    updates = BatchStore(root).read(spark, "updates", UPDATE_SCHEMA)
+    store = BatchStore(root)
+    updates = store.read(spark, "updates", UPDATE_SCHEMA)
+    # Every micro-batch leaves marks, a row for each partition, before it publishes. After a single one nothing is compared.
+    if store.read(spark, "marks", MARKS_SCHEMA).select("batch_id").distinct().count() < 2:
+        return updates.select("key", W.START, W.END, "value")
     span = updates.agg(F.min(W.START).alias("lo"), F.max(W.START).alias("hi")).first()
     stretch = floor_to(W.START, 1 + ((span["hi"] or 0) - (span["lo"] or 0)) // _STRETCHES)
     shared = updates.groupBy(stretch.alias("stretch")).agg((F.min("batch_id") < F.max("batch_id")).alias("shared"))
